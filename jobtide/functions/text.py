@@ -7,6 +7,7 @@ from functools import lru_cache
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobtide.schema import SD
 
@@ -74,9 +75,13 @@ def fold_accents_py(s):
     return "".join(x for x in unicodedata.normalize("NFD", s) if unicodedata.category(x) != "Mn")
 
 
-@F.pandas_udf("string")
-def _fold_accents_udf(s: pd.Series) -> pd.Series:
-    return s.map(fold_accents_py, na_action="ignore")
+def _fold_accents_batch(s: pd.Series) -> pd.Series:
+    return pd.Series([fold_accents_py(x) for x in s], dtype=object)
+
+
+@lru_cache(maxsize=1)
+def _fold_accents_udf():
+    return F.pandas_udf(_fold_accents_batch, T.StringType())
 
 
 def strip_accents(c) -> Column:
@@ -90,4 +95,4 @@ def strip_accents(c) -> Column:
     src, dst, multi_class = _fold_tables()
     jvm = F.regexp_replace(F.translate(col, src, dst), "\\p{Mn}", "")
     needs_python = col.rlike(multi_class)
-    return F.when(needs_python, _fold_accents_udf(F.when(needs_python, col))).otherwise(jvm)
+    return F.when(needs_python, _fold_accents_udf()(F.when(needs_python, col))).otherwise(jvm)

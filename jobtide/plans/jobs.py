@@ -8,9 +8,15 @@ DataFrame. Run-date parameters default to the last day of the data's span.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide import functions as FN
+from jobtide.operators import cards as C
+from jobtide.operators import crawl as CR
 from jobtide.operators import merge, runs
-from jobtide.schema import RETENTION_DAYS, SNAPSHOT_COLUMNS, VALUE_COLUMNS
+from jobtide.operators.extract import PORTAL_CARDS, extract_records as _extract_records
+from jobtide.schema import (OFFER_COLUMNS, RANDSTAD, RETENTION_DAYS, SNAPSHOT_COLUMNS, TECNOEMPLEO, TRABAJOSCOM,
+                            VALUE_COLUMNS)
 from jobtide.sources import drops as D
+from jobtide.sources.pages import read_pages as _read_pages
 from jobtide.sources.tables import read_table
 
 # Default job parameters: the last day of the span and its first day.
@@ -141,3 +147,140 @@ def pending_runs(spark: SparkSession, folder: str, run_date: str = RUN_DATE) ->
 
 def stage_attempts(spark: SparkSession, folder: str) -> DataFrame:
     return runs.stage_attempts(read_table(spark, folder, "run_ledger"))
+
+
+# Cards ------------------------------------------------------------------------------------
+
+def _cards(spark, folder):
+    return read_table(spark, folder, "listing_cards")
+
+
+def _real_cards(spark, folder, platform=None):
+    cards = _cards(spark, folder).filter(F.col("card_pos").isNotNull())
+    return cards if platform is None else cards.filter(F.col("platform") == platform)
+
+
+def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    return _cards(spark, folder).select("card_id", FN.clean_text("title").alias("title_clean"))
+
+
+def strip_accents(spark: SparkSession, folder: str) -> DataFrame:
+    return _cards(spark, folder).select("card_id", FN.strip_accents("title").alias("title_folded"))
+
+
+def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    cols = ["title", "location", "salary", "posted", "logo_src", "company", "summary", "hours", "contract"]
+    return FN.fill_missing(_cards(spark, folder), cols).select("card_id", *cols)
+
+
+def split_location_dash(spark: SparkSession, folder: str) -> DataFrame:
+    loc = FN.split_location_dash("location")
+    return _real_cards(spark, folder, RANDSTAD).select("card_id", loc.Localidad.alias("Localidad"),
+                                                       loc.Provincia.alias("Provincia"))
+
+
+def split_location_comma(spark: SparkSession, folder: str) -> DataFrame:
+    loc = FN.split_location_comma("location")
+    return _real_cards(spark, folder, TRABAJOSCOM).select("card_id", loc.Localidad.alias("Localidad"),
+                                                          loc.Provincia.alias("Provincia"))
+
+
+def parse_summary_line(spark: SparkSession, folder: str) -> DataFrame:
+    s = FN.parse_summary_line("summary", "crawl_date")
+    return (_real_cards(spark, folder, TECNOEMPLEO).filter(F.col("summary").isNotNull())
+            .select("card_id", s.Provincia.alias("Provincia"), s.Modalidad.alias("Modalidad"),
+                    s.posted_date.alias("posted_date"), s.Salario.alias("Salario")))
+
+
+def parse_posted_date(spark: SparkSession, folder: str) -> DataFrame:
+    cards = _real_cards(spark, folder).filter(F.col("posted").isNotNull()
+                                              & F.col("platform").isin(RANDSTAD, TRABAJOSCOM))
+    d = F.when(F.col("platform") == RANDSTAD, FN.parse_posted_date("posted", "randstad")) \
+        .otherwise(FN.parse_posted_date("posted", "trabajoscom"))
+    return cards.select("card_id", d.alias("posted_date"))
+
+
+def company_from_logo(spark: SparkSession, folder: str) -> DataFrame:
+    return _real_cards(spark, folder, RANDSTAD).select("card_id", FN.company_from_logo("logo_src").alias("Empresa"))
+
+
+def join_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    return _real_cards(spark, folder, TECNOEMPLEO).select("card_id", FN.join_requirements("skills").alias("Requisitos"))
+
+
+def page_url(spark: SparkSession, folder: str) -> DataFrame:
+    pages = _cards(spark, folder).select("platform", "page_no").distinct()
+    return pages.select("platform", "page_no", FN.page_url("platform", "page_no").alias("url"))
+
+
+def business_date(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "crawl_pages").select("page_id", FN.business_date("fetched_at").alias("business_date"))
+
+
+def carry_forward_date(spark: SparkSession, folder: str) -> DataFrame:
+    cards = _real_cards(spark, folder, TRABAJOSCOM)
+    return C.carry_forward_date(cards).select("card_id", F.col("carried_date").alias("posted_date"))
+
+
+def accept_today(spark: SparkSession, folder: str) -> DataFrame:
+    return C.accept_today(_cards(spark, folder)).select("card_id", "accepted")
+
+
+def crawl_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    kept = C.crawl_cutoff(C.accept_today(_cards(spark, folder)))
+    return kept.select("card_id", "site_id", "platform", "crawl_date", "page_no", "card_pos")
+
+
+def conform_offers(spark: SparkSession, folder: str) -> DataFrame:
+    return C.conform_offers(_real_cards(spark, folder)).select("card_id", *OFFER_COLUMNS)
+
+
+def batch_status(spark: SparkSession, folder: str) -> DataFrame:
+    cards = _cards(spark, folder)
+    return C.batch_status(cards, C.crawl_cutoff(C.accept_today(cards)))
+
+
+# Pages ------------------------------------------------------------------------------------
+
+def _pages(spark, folder):
+    return read_table(spark, folder, "crawl_pages")
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return _read_pages(_pages(spark, folder))
+
+
+def _extract(spark, folder, platform, fields):
+    cards = CR.page_cards(_read_pages(_pages(spark, folder)), [platform]).filter(F.col("card_pos").isNotNull())
+    return cards.select("page_id", "site_id", "crawl_date", "page_no", "card_pos", *fields)
+
+
+def extract_randstad(spark: SparkSession, folder: str) -> DataFrame:
+    return _extract(spark, folder, RANDSTAD, ["title", "location", "salary", "posted", "logo_src"])
+
+
+def extract_tecnoempleo(spark: SparkSession, folder: str) -> DataFrame:
+    return _extract(spark, folder, TECNOEMPLEO, ["date_block", "title", "company", "summary", "skills"])
+
+
+def extract_trabajoscom(spark: SparkSession, folder: str) -> DataFrame:
+    return _extract(spark, folder, TRABAJOSCOM, ["title", "company", "date_block", "location", "posted",
+                                                 "salary", "hours", "contract"])
+
+
+def extract_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared cutting core run with each portal's spec on its own pages: one row per card
+    with its page, position and title."""
+    pages = _read_pages(_pages(spark, folder))
+    keep = ["page_id", "site_id", "platform", "crawl_date", "page_no"]
+    parts = [_extract_records(pages.filter(F.col("platform") == p), spec, keep).select(*keep, "card_pos", "title")
+             for p, spec in PORTAL_CARDS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.crawl_frontier(_pages(spark, folder))
+
+
+def crawl_health(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.crawl_health(_pages(spark, folder))

@@ -151,3 +151,177 @@ dropped AS (
 SELECT f.drop_path, f.site_id, f.landings, f.first_landed_at, f.last_landed_at, f.first_rows, f.last_rows,
        coalesce(dropped.n, 0) AS dropped_rows
 FROM f LEFT JOIN dropped USING (drop_path)"""
+
+
+# Card functions ---------------------------------------------------------------------------
+
+# The characters Python's str.strip() removes, as a literal for DuckDB's trim(text, chars).
+STRIP_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "    　")
+SD = "'Sin Data'"
+
+
+def strip(x: str) -> str:
+    return f"trim({x}, '{STRIP_CHARS}')"
+
+
+def dmy(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({x}, '%d/%m/%Y') AS DATE) END")
+
+
+CLEAN_TEXT_SQL = f"SELECT card_id, {strip('title')} AS title_clean FROM listing_cards"
+
+FILL_MISSING_SQL = ("SELECT card_id, " + ", ".join(
+    f"coalesce({c}, {SD}) AS {c}" for c in
+    ["title", "location", "salary", "posted", "logo_src", "company", "summary", "hours", "contract"])
+    + " FROM listing_cards")
+
+SPLIT_LOCATION_DASH_SQL = f"""
+SELECT card_id,
+  CASE WHEN s IS NULL OR position('-' IN s) = 0 THEN {SD} ELSE {strip("split_part(s, '-', 1)")} END AS Localidad,
+  CASE WHEN s IS NULL OR position('-' IN s) = 0 THEN {SD} ELSE {strip("split_part(s, '-', 2)")} END AS Provincia
+FROM (SELECT card_id, {strip('location')} AS s FROM listing_cards WHERE platform = 'Randstad' AND card_pos IS NOT NULL)"""
+
+SPLIT_LOCATION_COMMA_SQL = f"""
+SELECT card_id,
+  CASE WHEN location IS NULL THEN {SD} WHEN contains(location, 'Todo') THEN 'Todo ' || {strip("regexp_extract(location, '[^ ]*$')")}
+       WHEN contains(location, ',') THEN {strip("split_part(location, ',', 1)")} ELSE location END AS Localidad,
+  CASE WHEN location IS NULL THEN {SD} WHEN contains(location, 'Todo') THEN {strip("regexp_extract(location, '[^ ]*$')")}
+       WHEN contains(location, ',') THEN {strip("split_part(location, ',', 2)")} ELSE location END AS Provincia
+FROM listing_cards WHERE platform = 'Trabajoscom' AND card_pos IS NOT NULL"""
+
+_RANDSTAD_POSTED = "replace(" + strip("posted") + ", 'desde ', '')"
+PARSE_POSTED_DATE_SQL = f"""
+SELECT card_id, CASE WHEN platform = 'Randstad' THEN {dmy(_RANDSTAD_POSTED)} ELSE {dmy('posted')} END AS posted_date
+FROM listing_cards WHERE platform IN ('Randstad', 'Trabajoscom') AND card_pos IS NOT NULL AND posted IS NOT NULL"""
+
+_LOGO_NAME = "replace(replace(replace(regexp_extract(logo_src, '[^/]*$'), 'logo_', ''), '.svg', ''), '_', ' ')"
+COMPANY_FROM_LOGO_SQL = f"""
+SELECT card_id, CASE WHEN logo_src IS NULL THEN {SD}
+                     ELSE upper(left({_LOGO_NAME}, 1)) || lower(substr({_LOGO_NAME}, 2)) END AS Empresa
+FROM listing_cards WHERE platform = 'Randstad' AND card_pos IS NOT NULL"""
+
+JOIN_REQUIREMENTS_SQL = f"""
+SELECT card_id, CASE WHEN skills IS NULL THEN {SD}
+  ELSE {strip("array_to_string(list_transform(skills, lambda x: " + strip("coalesce(x, '')") + "), ' -')")} END AS Requisitos
+FROM listing_cards WHERE platform = 'Tecnoempleo' AND card_pos IS NOT NULL"""
+
+PAGE_URL_SQL = """
+SELECT platform, page_no, CASE
+  WHEN page_no = 1 AND platform = 'Randstad' THEN 'https://empleo-rd.example/candidatos/ofertas/'
+  WHEN page_no = 1 AND platform = 'Tecnoempleo' THEN 'https://tecno-ofertas.example/ofertas-trabajo/'
+  WHEN page_no = 1 AND platform = 'Trabajoscom' THEN 'https://trabajos-listado.example/ofertas-empleo/'
+  WHEN platform = 'Randstad' THEN 'https://empleo-rd.example/candidatos/ofertas/pg-' || page_no || '/'
+  WHEN platform = 'Tecnoempleo' THEN 'https://tecno-ofertas.example/ofertas-trabajo/?pagina=' || page_no
+  WHEN platform = 'Trabajoscom' THEN 'https://trabajos-listado.example/ofertas-empleo/?CADENA=&IDPAIS=100&ORD=F&DESDE='
+       || ((page_no - 1) * 40 + 1) || '#vignette' END AS url
+FROM (SELECT DISTINCT platform, page_no FROM listing_cards)"""
+
+BUSINESS_DATE_SQL = "SELECT page_id, CAST(fetched_at - INTERVAL 4 HOUR AS DATE) AS business_date FROM crawl_pages"
+
+# The summary split, as a CTE over Tecnoempleo cards with a summary.
+_SUMMARY_CTE = f"""
+s0 AS (SELECT card_id, crawl_date AS R, summary AS s, position('-' IN summary) AS i
+       FROM listing_cards WHERE platform = 'Tecnoempleo' AND card_pos IS NOT NULL AND summary IS NOT NULL),
+s1 AS (SELECT *, CASE WHEN i > 0 THEN left(s, i - 1) WHEN length(s) > 0 THEN left(s, length(s) - 1) ELSE '' END AS head,
+              CASE WHEN i > 0 THEN substr(s, i + 1) ELSE s END AS tail FROM s0),
+s2 AS (SELECT *, left({strip('tail')}, 10) AS d10,
+              {strip("replace(replace(substr(tail, 12), 'Nueva', ''), 'Actualizada', '')")} AS sal,
+              position('(' IN head) AS o, position(')' IN head) AS c FROM s1),
+s3 AS (SELECT *, {dmy('d10')} AS pd FROM s2),
+summ AS (SELECT card_id,
+  CASE WHEN pd IS NULL THEN {SD} WHEN contains(s, '100% remoto') THEN {SD} WHEN o > 0 AND c > 0 THEN left(head, o - 1)
+       ELSE {strip('head')} END AS Provincia,
+  CASE WHEN pd IS NULL THEN {SD} WHEN contains(s, '100% remoto') THEN '100% remoto'
+       WHEN o > 0 AND c > 0 THEN substr(head, o + 1, greatest(c - o - 1, 0)) ELSE {SD} END AS Modalidad,
+  coalesce(pd, R) AS posted_date,
+  CASE WHEN pd IS NULL THEN {SD} WHEN length(sal) > 1 THEN sal ELSE {SD} END AS Salario
+FROM s3)"""
+
+PARSE_SUMMARY_LINE_SQL = "WITH " + _SUMMARY_CTE + " SELECT * FROM summ"
+
+# Posted date and acceptance of every real card, and each crawl's stop page.
+_ACCEPT_CTE = _SUMMARY_CTE + f""",
+real AS (SELECT * FROM listing_cards WHERE card_pos IS NOT NULL),
+tj AS (SELECT *, coalesce(date_block = false, false) AS no_block,
+              NOT coalesce(date_block = false, false) AND posted IS NULL AS inherits FROM real WHERE platform = 'Trabajoscom'),
+carried AS (SELECT card_id, (last_value(CASE WHEN NOT inherits THEN {{'d': CASE WHEN no_block THEN NULL ELSE {dmy('posted')} END}} END
+                              IGNORE NULLS) OVER (PARTITION BY site_id, platform, crawl_date ORDER BY page_no, card_pos
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)).d AS posted_date FROM tj),
+dated AS (
+  SELECT r.*, CASE
+      WHEN r.platform = 'Randstad' THEN {dmy(_RANDSTAD_POSTED.replace('posted', 'r.posted'))}
+      WHEN r.platform = 'Tecnoempleo' THEN CASE WHEN coalesce(r.date_block = false, false) THEN NULL
+                                                WHEN r.summary IS NULL THEN r.crawl_date ELSE summ.posted_date END
+      WHEN r.platform = 'Trabajoscom' THEN carried.posted_date END AS posted_date
+  FROM real r LEFT JOIN summ USING (card_id) LEFT JOIN carried USING (card_id)),
+accepted AS (
+  SELECT *, coalesce(tv IS NOT NULL AND tv <> '' AND posted_date = crawl_date, false) AS accepted
+  FROM (SELECT *, CASE WHEN platform = 'Tecnoempleo' THEN coalesce({strip('title')}, {SD}) ELSE {strip('title')} END AS tv
+        FROM dated)),
+pages_last AS (
+  SELECT site_id, platform, crawl_date, page_no, arg_max(accepted, card_pos) AS last_ok
+  FROM accepted WHERE page_no <= 29 GROUP BY ALL),
+stops AS (SELECT site_id, platform, crawl_date, min(page_no) AS stop_page FROM pages_last WHERE NOT last_ok GROUP BY ALL),
+kept AS (
+  SELECT a.* FROM accepted a LEFT JOIN stops s USING (site_id, platform, crawl_date)
+  WHERE a.accepted AND a.page_no <= coalesce(s.stop_page, 29))"""
+
+CARRY_FORWARD_DATE_SQL = "WITH " + _ACCEPT_CTE + " SELECT card_id, posted_date FROM carried"
+
+ACCEPT_TODAY_SQL = "WITH " + _ACCEPT_CTE + " SELECT card_id, accepted FROM accepted"
+
+CRAWL_CUTOFF_SQL = "WITH " + _ACCEPT_CTE + " SELECT card_id, site_id, platform, crawl_date, page_no, card_pos FROM kept"
+
+BATCH_STATUS_SQL = "WITH " + _ACCEPT_CTE + """
+SELECT c.site_id, c.platform, c.crawl_date, coalesce(k.n, 0) AS rows, coalesce(k.n, 0) > 0 AS has_data
+FROM (SELECT DISTINCT site_id, platform, crawl_date FROM listing_cards) c
+LEFT JOIN (SELECT site_id, platform, crawl_date, count(*) AS n FROM kept GROUP BY ALL) k USING (site_id, platform, crawl_date)"""
+
+_DASH_S = strip("location")
+_COMMA_TAIL = strip("regexp_extract(location, '[^ ]*$')")
+CONFORM_OFFERS_SQL = "WITH " + _SUMMARY_CTE + f"""
+SELECT card_id, crawl_date AS Fecha, platform AS Plataforma,
+  CASE platform
+    WHEN 'Randstad' THEN CASE WHEN {_DASH_S} IS NULL OR position('-' IN {_DASH_S}) = 0 THEN {SD}
+                              ELSE {strip("split_part(" + _DASH_S + ", '-', 2)")} END
+    WHEN 'Tecnoempleo' THEN coalesce(summ.Provincia, {SD})
+    ELSE CASE WHEN location IS NULL THEN {SD} WHEN contains(location, 'Todo') THEN {_COMMA_TAIL}
+              WHEN contains(location, ',') THEN {strip("split_part(location, ',', 2)")} ELSE location END END AS Provincia,
+  CASE platform
+    WHEN 'Randstad' THEN CASE WHEN {_DASH_S} IS NULL OR position('-' IN {_DASH_S}) = 0 THEN {SD}
+                              ELSE {strip("split_part(" + _DASH_S + ", '-', 1)")} END
+    WHEN 'Tecnoempleo' THEN {SD}
+    ELSE CASE WHEN location IS NULL THEN {SD} WHEN contains(location, 'Todo') THEN 'Todo ' || {_COMMA_TAIL}
+              WHEN contains(location, ',') THEN {strip("split_part(location, ',', 1)")} ELSE location END END AS Localidad,
+  CASE platform WHEN 'Tecnoempleo' THEN coalesce({strip('title')}, {SD}) ELSE {strip('title')} END AS Oferta_Empleo,
+  CASE platform WHEN 'Randstad' THEN coalesce({strip('salary')}, {SD}) WHEN 'Tecnoempleo' THEN coalesce(summ.Salario, {SD})
+                ELSE coalesce(salary, {SD}) END AS Salario,
+  CASE platform WHEN 'Randstad' THEN 'Sin data' WHEN 'Tecnoempleo' THEN coalesce(summ.Modalidad, {SD}) ELSE {SD} END AS Modalidad,
+  CASE platform WHEN 'Trabajoscom' THEN coalesce(contract, {SD}) ELSE {SD} END AS Tipo_Contrato,
+  CASE platform WHEN 'Trabajoscom' THEN coalesce(hours, {SD}) ELSE {SD} END AS Tipo_Jornada,
+  {SD} AS Experiencia,
+  CASE platform
+    WHEN 'Randstad' THEN CASE WHEN logo_src IS NULL THEN {SD}
+                              ELSE upper(left({_LOGO_NAME}, 1)) || lower(substr({_LOGO_NAME}, 2)) END
+    WHEN 'Tecnoempleo' THEN coalesce({strip('company')}, {SD}) ELSE coalesce(company, {SD}) END AS Empresa,
+  CASE platform WHEN 'Tecnoempleo' THEN CASE WHEN skills IS NULL THEN {SD}
+    ELSE {strip("array_to_string(list_transform(skills, lambda x: " + strip("coalesce(x, '')") + "), ' -')")} END
+    ELSE {SD} END AS Requisitos
+FROM listing_cards LEFT JOIN summ USING (card_id) WHERE card_pos IS NOT NULL"""
+
+READ_PAGES_SQL = """
+SELECT page_id, site_id, platform, crawl_date, page_no, fetched_at, html FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_id, platform, crawl_date, page_no ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM crawl_pages WHERE status = 200) WHERE rn = 1"""
+
+CRAWL_HEALTH_SQL = """
+SELECT site_id, platform, crawl_date, count(*) AS fetches,
+       count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failed,
+       count(DISTINCT page_no) FILTER (WHERE status = 200) AS pages_ok,
+       (SELECT count(*) FROM (SELECT 1 FROM crawl_pages q WHERE q.site_id = p.site_id AND q.platform = p.platform
+          AND q.crawl_date = p.crawl_date AND q.status = 200 GROUP BY q.page_no HAVING count(*) >= 2)) AS refetched,
+       max(page_no) FILTER (WHERE status = 200) AS last_page,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM crawl_pages p GROUP BY site_id, platform, crawl_date"""
