@@ -86,15 +86,18 @@ def merge_daily(drops: DataFrame, run_date, days: int = RETENTION_DAYS) -> DataF
 def merge_batch(base: DataFrame, batch: DataFrame, run_date, days: int = RETENTION_DAYS) -> DataFrame:
     """One daily merge: union a site's base with its batch, keep latest, expire.
 
-    Sites without batch rows keep their base rows untouched, old rows included.
+    Sites without batch rows keep their base rows untouched, old rows included. One hash
+    aggregate over base and batch; expiry is decided after it (a key's max is old exactly when
+    all its rows are), joined to the day's distinct batch sites, a table of at most one row per
+    site that AQE broadcasts when it is small.
     """
     rd = _date(run_date)
     batch = batch.select(*SNAPSHOT_COLUMNS)
-    sites = batch.select("site_id").distinct()
-    untouched = base.join(sites, "site_id", "left_anti")
-    touched = base.join(sites, "site_id", "left_semi").unionByName(batch)
-    merged = retain_recent(touched, rd, days).groupBy(*KEY_COLUMNS).agg(F.max("Fecha").alias("Fecha"))
-    return untouched.select(*SNAPSHOT_COLUMNS).unionByName(merged.select(*SNAPSHOT_COLUMNS))
+    sites = batch.select("site_id").distinct().withColumn("_in_batch", F.lit(True))
+    merged = (base.select(*SNAPSHOT_COLUMNS).unionByName(batch)
+              .groupBy(*KEY_COLUMNS).agg(F.max("Fecha").alias("Fecha")))
+    keep = F.col("_in_batch").isNull() | (F.col("Fecha") >= F.date_sub(rd, days))
+    return merged.join(sites, "site_id", "left").filter(keep).select(*SNAPSHOT_COLUMNS)
 
 
 def snapshot_spans(drops: DataFrame, end_date, days: int = RETENTION_DAYS) -> DataFrame:

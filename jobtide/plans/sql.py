@@ -325,3 +325,16 @@ SELECT site_id, platform, crawl_date, count(*) AS fetches,
        max(page_no) FILTER (WHERE status = 200) AS last_page,
        min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
 FROM crawl_pages p GROUP BY site_id, platform, crawl_date"""
+
+
+# Stored versions and written drops --------------------------------------------------------
+
+DAILY_ETL_SQL = MERGE_DAILY_SQL
+WRITE_SNAPSHOT_SQL = MERGE_DAILY_SQL
+READ_SNAPSHOT_SQL = MERGE_DAILY_SQL
+SNAPSHOT_BACKFILL_SQL = SNAPSHOT_HISTORY_SQL
+
+WRITE_DROPS_SQL = _with(f"""
+SELECT 'sites/' || site_id || '/historico_scraping/' || Plataforma || '_' || strftime(drop_date, '%Y-%m-%d') || '.csv'
+       AS drop_path, site_id, {TEXT_COLS}
+FROM good WHERE drop_date IS NOT NULL AND Plataforma IS NOT NULL""")
