@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.schema import SD
+from jobtide.udf import ship_by_value
 
 # The characters Python's str.strip() removes: ASCII controls TAB..CR and FS..US, space, NEL,
 # no-break space, Ogham space, the U+2000 spaces, line and paragraph separators, narrow no-break,
@@ -81,6 +82,7 @@ def _fold_accents_batch(s: pd.Series) -> pd.Series:
 
 @lru_cache(maxsize=1)
 def _fold_accents_udf():
+    ship_by_value()
     return F.pandas_udf(_fold_accents_batch, T.StringType())
 
 

@@ -83,6 +83,13 @@ def scrape_offers(pages: DataFrame, platform: str, run_date) -> DataFrame:
     return C.conform_offers(kept).select(*SCRAPE_COLUMNS)
 
 
+def scrape_all_days(pages: DataFrame) -> DataFrame:
+    """Kept offers of every crawl of every portal and day in one pass; the batch form of the
+    page stream, as every scrape_<portal> run for each crawl day would give them."""
+    kept = C.crawl_cutoff(C.accept_today(page_cards(read_pages(pages))))
+    return C.conform_offers(kept).select(*SCRAPE_COLUMNS)
+
+
 def scrape_portal(spark: SparkSession, pages: DataFrame, platform: str, run_date, ws: str) -> DataFrame:
     """Scrape one portal's day into drop files and ledger entries; returns the offer rows.
 

@@ -338,3 +338,5 @@ WRITE_DROPS_SQL = _with(f"""
 SELECT 'sites/' || site_id || '/historico_scraping/' || Plataforma || '_' || strftime(drop_date, '%Y-%m-%d') || '.csv'
        AS drop_path, site_id, {TEXT_COLS}
 FROM good WHERE drop_date IS NOT NULL AND Plataforma IS NOT NULL""")
+
+STRIP_ACCENTS_SQL = "SELECT card_id, strip_accents(title) AS title_folded FROM listing_cards"
