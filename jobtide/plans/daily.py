@@ -169,12 +169,14 @@ def daily_etl_run(spark: SparkSession, drops: DataFrame, ws: str, start=SPAN_STA
     """Catch up day by day from the workspace's newest snapshot to `run_date`.
 
     Bad files are listed in a quarantine table and never merged. The day's batches are staged
-    once as a table partitioned by drop date, so each day reads only its own partition.
+    once per requested span as a table partitioned by drop date, so each day reads only its own
+    partition and a later, wider catch-up stages the days it adds.
     """
     start, end = _day(start), _day(run_date)
     _stage_once(bad_drop_files(drops), f"{ws}/quarantine")
     rows = merge.batch_rows(drops).filter(F.col("drop_date").between(F.lit(start), F.lit(end)))
-    staged = _stage_once(rows.select("drop_date", *SNAPSHOT_COLUMNS), f"{ws}/batches", partition_by="drop_date")
+    staged = _stage_once(rows.select("drop_date", *SNAPSHOT_COLUMNS), f"{ws}/batches/{start}_{end}",
+                         partition_by="drop_date")
     pending = staged.select("site_id", "drop_date").distinct().join(
         store.read_ledger(spark, ws).filter((F.col("stage") == "etl") & (F.col("status") == "ok"))
         .select("site_id", F.col("run_date").alias("drop_date")), ["site_id", "drop_date"], "left_anti")
