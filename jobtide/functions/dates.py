@@ -11,17 +11,16 @@ def _c(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_iso_date(c) -> Column:
-    """True when text is exactly YYYY-MM-DD and a real calendar date; NULL text is false."""
+def iso_date(c) -> Column:
+    """The date written as YYYY-MM-DD, or NULL when the text is anything else: the shape is
+    checked first, then the parse rejects days that do not exist."""
     col = _c(c)
-    ok = col.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z") & F.try_to_date(col, "yyyy-MM-dd").isNotNull()
-    return F.coalesce(ok, F.lit(False))
+    return F.when(col.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.try_to_date(col, "yyyy-MM-dd"))
 
 
-def iso_date(c) -> Column:
-    """The date written as YYYY-MM-DD, or NULL when the text is anything else."""
-    col = _c(c)
-    return F.when(is_iso_date(col), F.try_to_date(col, "yyyy-MM-dd"))
+def is_iso_date(c) -> Column:
+    """True when text is exactly YYYY-MM-DD and a real calendar date; NULL text is false."""
+    return iso_date(c).isNotNull()
 
 
 def dmy_date(c) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.schema import KEY_COLUMNS, OFFER_COLUMNS, RETENTION_DAYS, SNAPSHOT_COLUMNS, VALUE_COLUMNS
-from jobtide.sources.drops import good_rows
+from jobtide.functions.dates import iso_date
+from jobtide.sources.drops import batch_files, drop_files, landing_parts
 
 
 def _date(d):
@@ -59,9 +60,14 @@ def dedup_latest_by(df: DataFrame, keys, order_col: str = "Fecha") -> DataFrame:
 
 def batch_rows(drops: DataFrame) -> DataFrame:
     """Every row of every day's batch: current rows of good, dated files that landed on or
-    before their own day (Caracas time). Columns: drop_path, drop_date and the snapshot columns."""
-    rows = good_rows(drops).filter(F.col("on_time") & F.col("drop_date").isNotNull())
-    return rows.select("drop_path", "drop_date", *SNAPSHOT_COLUMNS)
+    before their own day (Caracas time). Columns: drop_path, drop_date and the snapshot columns.
+
+    The rows meet the per-file facts in one join on (drop_path, landed_at); the facts hold one
+    row per file, so AQE broadcasts them while they are small and the row side never shuffles.
+    """
+    files = batch_files(drop_files(drops))
+    return (drops.join(files, ["drop_path", "landed_at"])
+            .select("drop_path", "drop_date", "site_id", iso_date("Fecha").alias("Fecha"), *VALUE_COLUMNS))
 
 
 def batch_days(batches: DataFrame) -> DataFrame:
@@ -72,13 +78,18 @@ def batch_days(batches: DataFrame) -> DataFrame:
 def merge_daily(drops: DataFrame, run_date, days: int = RETENTION_DAYS) -> DataFrame:
     """Snapshot(run_date) per site, folded from an empty store over every daily batch.
 
-    L is each site's latest batch day <= run_date. The expiry filter runs before the aggregate
-    (equivalent, since a key whose max is old has only old rows), so it prunes rows early.
+    L is each site's latest batch day <= run_date, taken from the per-landing counts (one row
+    per landing and site), so the drops are read once for the facts and once for the rows.
+    The expiry filter runs before the aggregate (equivalent, since a key whose max is old has
+    only old rows), so it prunes rows before the shuffle.
     """
     rd = _date(run_date)
-    batches = batch_rows(drops).filter(F.col("drop_date") <= rd)
-    last = batches.groupBy("site_id").agg(F.max("drop_date").alias("_L"))
-    rows = (batches.join(last, "site_id")
+    parts = landing_parts(drops)
+    files = batch_files(drop_files(drops, parts)).filter(F.col("drop_date") <= rd)
+    last = (parts.join(files, ["drop_path", "landed_at"])
+            .groupBy("site_id").agg(F.max("drop_date").alias("_L")))
+    rows = (drops.join(files, ["drop_path", "landed_at"]).join(last, "site_id")
+            .select("site_id", iso_date("Fecha").alias("Fecha"), *VALUE_COLUMNS, "_L")
             .filter(F.col("Fecha") >= F.date_sub(F.col("_L"), days)))
     return rows.groupBy(*KEY_COLUMNS).agg(F.max("Fecha").alias("Fecha")).select(*SNAPSHOT_COLUMNS)
 

@@ -32,22 +32,35 @@ def drop_date_of(path) -> Column:
     return iso_date(field)
 
 
-def landings(drops: DataFrame) -> DataFrame:
+def landing_parts(drops: DataFrame) -> DataFrame:
+    """One row per (drop_path, landed_at, site_id) with its row and bad-row counts."""
+    return (drops.groupBy("drop_path", "landed_at", "site_id")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum((~is_iso_date("Fecha")).cast("long")).alias("bad_rows")))
+
+
+def landings(drops: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """One row per landing (drop_path, landed_at) with its row and bad-row counts."""
-    return (drops.groupBy("drop_path", "landed_at")
+    parts = landing_parts(drops) if parts is None else parts
+    return (parts.groupBy("drop_path", "landed_at")
             .agg(F.first("site_id", ignorenulls=True).alias("site_id"),
-                 F.count(F.lit(1)).alias("rows"),
-                 F.sum((~is_iso_date("Fecha")).cast("long")).alias("bad_rows")))
+                 F.sum("rows").alias("rows"),
+                 F.sum("bad_rows").alias("bad_rows")))
 
 
-def drop_files(drops: DataFrame) -> DataFrame:
+def drop_files(drops: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """One row per drop file: its current landing and whether that landing is good.
 
     Columns: drop_path, site_id, landed_at (current), landings, rows, bad_rows, good,
     drop_date, landed_date (business date of the current landing), on_time.
+
+    The file-name date is read from the aggregate's output (`cur.path`), once per file: a
+    filter on it then stays above the aggregate and is never copied onto the rows of the
+    drops, which it would be if it were written on the grouping column.
     """
-    files = (landings(drops).groupBy("drop_path")
-             .agg(F.max_by(F.struct("landed_at", "site_id", "rows", "bad_rows"), "landed_at").alias("cur"),
+    files = (landings(drops, parts).groupBy("drop_path")
+             .agg(F.max_by(F.struct("landed_at", "site_id", "rows", "bad_rows", F.col("drop_path").alias("path")),
+                           "landed_at").alias("cur"),
                   F.count(F.lit(1)).alias("landings")))
     return (files.select(
         "drop_path",
@@ -55,9 +68,9 @@ def drop_files(drops: DataFrame) -> DataFrame:
         F.col("cur.landed_at").alias("landed_at"),
         "landings",
         F.col("cur.rows").alias("rows"),
-        F.col("cur.bad_rows").alias("bad_rows"))
+        F.col("cur.bad_rows").alias("bad_rows"),
+        drop_date_of(F.col("cur.path")).alias("drop_date"))
         .withColumn("good", F.col("bad_rows") == 0)
-        .withColumn("drop_date", drop_date_of("drop_path"))
         .withColumn("landed_date", business_date("landed_at"))
         .withColumn("on_time", F.coalesce(F.col("landed_date") <= F.col("drop_date"), F.lit(False))))
 
@@ -88,6 +101,13 @@ def good_rows(drops: DataFrame) -> DataFrame:
                        iso_date("Fecha").alias("Fecha"), *VALUE_COLUMNS)
 
 
+def batch_files(files: DataFrame) -> DataFrame:
+    """(drop_path, landed_at, drop_date) of the current landing of every good, dated file that
+    landed on or before its own day: the files a daily batch takes."""
+    return (files.filter(F.col("good") & F.col("on_time") & F.col("drop_date").isNotNull())
+            .select("drop_path", "landed_at", "drop_date"))
+
+
 def bad_drop_files(drops: DataFrame) -> DataFrame:
     """The quarantine list: bad files with their current landing and row counts."""
     return (drop_files(drops).filter(~F.col("good"))
