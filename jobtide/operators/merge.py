@@ -70,6 +70,17 @@ def batch_rows(drops: DataFrame) -> DataFrame:
             .select("drop_path", "drop_date", "site_id", iso_date("Fecha").alias("Fecha"), *VALUE_COLUMNS))
 
 
+def batch_parts(drops: DataFrame, end=None) -> DataFrame:
+    """(site_id, drop_date, rows): row counts of every day's batch per site, from the per-landing
+    counts and file facts alone, so no offer row is read. `end` bounds drop_date."""
+    parts = landing_parts(drops)
+    files = batch_files(drop_files(drops, parts))
+    if end is not None:
+        files = files.filter(F.col("drop_date") <= _date(end))
+    return (parts.join(files, ["drop_path", "landed_at"])
+            .groupBy("site_id", "drop_date").agg(F.sum("rows").alias("rows")))
+
+
 def batch_days(batches: DataFrame) -> DataFrame:
     """Distinct (site_id, drop_date) with a non-empty batch."""
     return batches.select("site_id", "drop_date").distinct()
@@ -133,7 +144,7 @@ def snapshot_spans(drops: DataFrame, end_date, days: int = RETENTION_DAYS) -> Da
     steps = steps.withColumn(
         "hi", F.least(F.coalesce(F.date_sub("next_b", 1), end), F.date_add("M", days), end))
     steps = steps.filter(F.col("hi") >= F.col("drop_date"))
-    out = (steps.join(next_batch_days(batches, end), ["site_id", "hi"], "left")
+    out = (steps.join(next_batch_days(batch_parts(drops, end), end), ["site_id", "hi"], "left")
            .withColumn("valid_to", F.coalesce(F.date_sub("next_batch", 1), end))
            .select(*KEY_COLUMNS, F.col("M").alias("Fecha"), F.col("drop_date").alias("valid_from"), "valid_to"))
     return out.select(*SNAPSHOT_COLUMNS, "valid_from", "valid_to")
@@ -183,10 +194,12 @@ def merge_metrics_history(drops: DataFrame, start_date, end_date, days: int = RE
     end = _date(end_date)
     before = F.date_sub(start, 1)
     spans = snapshot_spans(drops, end, days).filter(F.col("valid_to") >= before)
-    deltas = (spans.select("site_id", F.greatest("valid_from", before).alias("day"), F.lit(1).alias("delta"))
-              .unionByName(spans.filter(F.col("valid_to") < end)
-                           .select("site_id", F.date_add("valid_to", 1).alias("day"), F.lit(-1).alias("delta")))
-              .groupBy("site_id", "day").agg(F.sum("delta").alias("delta")))
+    edges = F.array(
+        F.struct(F.greatest("valid_from", before).alias("day"), F.lit(1).alias("delta")),
+        F.struct(F.when(F.col("valid_to") < end, F.date_add("valid_to", 1)).alias("day"), F.lit(-1).alias("delta")))
+    deltas = (spans.select("site_id", F.explode(edges).alias("e"))
+              .filter(F.col("e.day").isNotNull())
+              .groupBy("site_id", F.col("e.day").alias("day")).agg(F.sum("e.delta").alias("delta")))
     sites = drops.select("site_id").distinct()
     w = Window.partitionBy("site_id").orderBy("day")
     sizes = (site_calendar(sites, before, end).join(deltas, ["site_id", "day"], "left")
@@ -194,9 +207,8 @@ def merge_metrics_history(drops: DataFrame, start_date, end_date, days: int = RE
                          F.sum(F.coalesce("delta", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0))
                          .cast("long")))
     sizes = sizes.withColumn("base_rows", F.coalesce(F.lag("output_rows").over(w), F.lit(0)).cast("long"))
-    batch_counts = (batch_rows(drops).filter(F.col("drop_date").between(start, end))
-                    .groupBy("site_id", F.col("drop_date").alias("day"))
-                    .agg(F.count(F.lit(1)).alias("batch_rows")))
+    batch_counts = (batch_parts(drops, end).filter(F.col("drop_date") >= start)
+                    .select("site_id", F.col("drop_date").alias("day"), F.col("rows").alias("batch_rows")))
     return (sizes.filter(F.col("day") >= start)
             .join(batch_counts, ["site_id", "day"], "left")
             .select("site_id", F.col("day").alias("run_date"), "base_rows",
@@ -204,6 +216,37 @@ def merge_metrics_history(drops: DataFrame, start_date, end_date, days: int = RE
                     "output_rows"))
 
 
+def merge_metrics(drops: DataFrame, run_date, days: int = RETENTION_DAYS) -> DataFrame:
+    """(site_id, base_rows, batch_rows, output_rows) of the merge run on `run_date`, for every
+    site in the drops: |Snapshot(D - 1)|, |Batch(D)| with repeats, |Snapshot(D)|.
+
+    One aggregate per offer key gives both snapshots at once: the greatest Fecha over batches
+    before D and over batches up to D; each is kept when it is within retention of the site's
+    last batch day before D, resp. up to D. Those days and the batch count come from the file
+    facts, so the offer rows are read once.
+    """
+    rd = _date(run_date)
+    counts = batch_parts(drops, rd)
+    lasts = counts.groupBy("site_id").agg(
+        F.max("drop_date").alias("L_out"),
+        F.max(F.when(F.col("drop_date") < rd, F.col("drop_date"))).alias("L_base"),
+        F.sum(F.when(F.col("drop_date") == rd, F.col("rows"))).alias("batch_rows"))
+    per_key = (batch_rows(drops).filter(F.col("drop_date") <= rd)
+               .groupBy(*KEY_COLUMNS)
+               .agg(F.max(F.when(F.col("drop_date") < rd, F.col("Fecha"))).alias("M_base"),
+                    F.max("Fecha").alias("M_out")))
+    sizes = (per_key.join(lasts, "site_id")
+             .groupBy("site_id")
+             .agg(F.count(F.when(F.col("M_base") >= F.date_sub("L_base", days), True)).alias("base_rows"),
+                  F.count(F.when(F.col("M_out") >= F.date_sub("L_out", days), True)).alias("output_rows")))
+    sites = drops.select("site_id").distinct()
+    return (sites.join(sizes, "site_id", "left").join(lasts.select("site_id", "batch_rows"), "site_id", "left")
+            .select("site_id",
+                    F.coalesce("base_rows", F.lit(0)).cast("long").alias("base_rows"),
+                    F.coalesce("batch_rows", F.lit(0)).cast("long").alias("batch_rows"),
+                    F.coalesce("output_rows", F.lit(0)).cast("long").alias("output_rows")))
+
+
 def duplicate_sightings(good: DataFrame) -> DataFrame:
     """(drop_path, offer key, Fecha) seen two or more times among a file's current rows."""
     return (good.groupBy("drop_path", "site_id", *OFFER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -212,6 +255,6 @@ def duplicate_sightings(good: DataFrame) -> DataFrame:
 
 __all__ = [
     "batch_rows", "dedup_latest", "dedup_latest_by", "duplicate_sightings", "merge_batch", "merge_daily",
-    "merge_metrics_history", "retain_recent", "snapshot_history", "snapshot_spans", "union_offers",
+    "merge_metrics", "merge_metrics_history", "retain_recent", "snapshot_history", "snapshot_spans", "union_offers",
     "VALUE_COLUMNS",
 ]

@@ -112,8 +112,7 @@ def merge_metrics_history(spark: SparkSession, folder: str, start: str = SPAN_ST
 def merge_metrics(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
                   days: int = RETENTION_DAYS) -> DataFrame:
     """The three counts a merge run on `run_date` reports, per site."""
-    hist = merge.merge_metrics_history(_drops(spark, folder), run_date, run_date, days)
-    return hist.select("site_id", "base_rows", "batch_rows", "output_rows")
+    return merge.merge_metrics(_drops(spark, folder), run_date, days)
 
 
 def snapshot_history(spark: SparkSession, folder: str, start: str = SPAN_START,

@@ -106,3 +106,12 @@ def test_metrics_history_counts(spark):
     assert hist[(1, "2026-02-10")] == (4, 1, 1)
     assert hist[(2, "2026-02-12")] == (1, 0, 1)
     assert len(hist) == 2 * 39
+
+
+def test_metrics_of_one_day_equal_history(spark):
+    hist = merge.merge_metrics_history(drops(spark), "2026-01-05", "2026-02-12")
+    for day in ["2026-01-05", "2026-01-06", "2026-01-07", "2026-02-10", "2026-02-12"]:
+        want = sorted((r.site_id, r.base_rows, r.batch_rows, r.output_rows)
+                      for r in hist.filter(F.col("run_date") == F.lit(day).cast("date")).collect())
+        got = sorted(tuple(r) for r in merge.merge_metrics(drops(spark), day).collect())
+        assert got == want, day
