@@ -233,7 +233,7 @@ def snapshot_backfill(spark: SparkSession, folder: str, start: str = SPAN_START,
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            hist.repartition("run_date").write.mode("overwrite").partitionBy("run_date").parquet(f"{ws}/history")
+            hist.write.mode("overwrite").partitionBy("run_date").parquet(f"{ws}/history")
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         days_written = spark.range(1).select(
