@@ -87,7 +87,9 @@ def _refresh(spark: SparkSession, ws: str, touched, max_page: int) -> None:
         markers = fetches.select(F.col("platform").alias("portal"), F.col("crawl_date").alias("crawl_day")).distinct()
         rows = (offers.withColumn("portal", F.col("Plataforma")).withColumn("crawl_day", F.col("Fecha"))
                 .unionByName(markers, allowMissingColumns=True))
-        _overwrite_partitions(rows.repartition("portal", "crawl_day"), f"{ws}/offers", ["portal", "crawl_day"])
+        # Each task writes the (portal, day) partitions it holds; dynamic overwrite replaces a
+        # partition with all files this job writes to it, so no day is gathered into one task.
+        _overwrite_partitions(rows, f"{ws}/offers", ["portal", "crawl_day"])
         written = (spark.read.schema(_offers_schema()).parquet(f"{ws}/offers")
                    .filter(F.col("crawl_day").isin(sorted({d for _, d in touched}))
                            & F.col("portal").isin(sorted({p for p, _ in touched}))
