@@ -134,6 +134,35 @@ def province_slug(spark: SparkSession, folder: str) -> DataFrame:
     return seen.join(provinces, "Provincia", "left").select("Provincia", "slug", "search_url")
 
 
+def province_key(c):
+    """Province text as a lookup key: Unicode-stripped, accents folded, lower case."""
+    return F.lower(FN.strip_accents(FN.clean_text(c)))
+
+
+def province_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per portal, how many good drop rows name a known province exactly, only after stripping
+    and folding accents and case, or not at all (NULL included): the size of the province cleanup.
+
+    The 52-row province table is joined twice, by name and by folded key; the folded keys are
+    made distinct first, so neither join can repeat a drop row. Counting is one hash aggregate
+    per portal, combined map-side.
+    """
+    rows = D.skip_bad_drops(_drops(spark, folder)).select("Plataforma", "Provincia")
+    provinces = read_table(spark, folder, "provinces")
+    exact = provinces.select(F.col("name").alias("Provincia"), F.lit(True).alias("_exact")).distinct()
+    folded = provinces.select(province_key("name").alias("_key")).distinct().withColumn("_folded", F.lit(True))
+    matched = (rows.join(exact, "Provincia", "left")
+               .withColumn("_key", province_key("Provincia"))
+               .join(folded, "_key", "left"))
+    is_exact = F.coalesce("_exact", F.lit(False))
+    is_folded = ~is_exact & F.coalesce("_folded", F.lit(False))
+    return (matched.groupBy("Plataforma")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(is_exact, True)).alias("exact_rows"),
+                 F.count(F.when(is_folded, True)).alias("folded_rows"),
+                 F.count(F.when(~is_exact & ~is_folded, True)).alias("unmatched_rows")))
+
+
 # Ledger -----------------------------------------------------------------------------------
 
 def last_success(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,3 +149,35 @@ def test_fill_missing_keeps_empty(spark):
 ])
 def test_is_iso_date(spark, value, expected):
     assert one(spark, value, FN.is_iso_date("s")) is expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_province_coverage_equals_brute_force(spark, data_dir, scale):
+    import duckdb
+
+    from jobtide.functions.text import fold_accents_py
+    from jobtide.plans import jobs
+    from jobtide.sources import drops as D
+    from jobtide.sources.tables import read_table
+
+    folder = f"{data_dir}/{scale}"
+
+    def key(s):
+        return None if s is None else fold_accents_py(s.strip()).lower()
+
+    names = [r[0] for r in duckdb.sql(f"SELECT name FROM read_parquet('{folder}/provinces.parquet')").fetchall()]
+    keys = {key(n) for n in names}
+    good = D.skip_bad_drops(read_table(spark, folder, "offer_drops")).select("Plataforma", "Provincia").collect()
+    want = {}
+    for plat, prov in good:
+        counts = want.setdefault(plat, [0, 0, 0, 0])
+        counts[0] += 1
+        if prov in names:
+            counts[1] += 1
+        elif prov is not None and key(prov) in keys:
+            counts[2] += 1
+        else:
+            counts[3] += 1
+    got = {r.Plataforma: [r.rows, r.exact_rows, r.folded_rows, r.unmatched_rows]
+           for r in jobs.province_coverage(spark, folder).collect()}
+    assert got == want
