@@ -70,7 +70,7 @@ def _char_class(chars):
 
 
 def fold_accents_py(s):
-    """Reference form of the fold for one string: NFD, then drop every Mn character."""
+    """Plain Python form of the fold for one string: NFD, then drop every Mn character."""
     if s is None:
         return None
     return "".join(x for x in unicodedata.normalize("NFD", s) if unicodedata.category(x) != "Mn")

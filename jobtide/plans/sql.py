@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for the jobs whose result SQL can state.
+"""SQL that states each result, in DuckDB's dialect, for the jobs whose result SQL can state.
 
 Each constant reads the input tables as views named after them (offer_drops, run_ledger,
 provinces, listing_cards, crawl_pages) and computes the same rows as the Spark job of the same

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL over the test tables, at sf0.01 and on the odd rows
+"""Each job equals the SQL that states its result, over the test tables, at sf0.01 and on the odd rows
 (nulls, repeated rows and repeated keys)."""
 
 import pytest
