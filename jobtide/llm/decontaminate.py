@@ -10,14 +10,12 @@ The broadcast set is bounded: items are dealt into groups of at most WINDOWS_PER
 a benchmark that needs several groups is scanned for in several passes whose hits are merged.
 """
 
-import re
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.buffers import LOWER, utf8
+from jobtide.llm.words import WORD, WordColumn
 from jobtide.udf import ship_by_value
 
 WINDOW_WORDS = 13
@@ -25,67 +23,9 @@ WINDOW_WORDS = 13
 WINDOWS_PER_SCAN = 500_000
 #: A document is contaminated when hit words times this number reach its words.
 MIN_HIT_SHARE = 20
-#: Words hashed at a time.
-WORDS_PER_BLOCK = 1 << 17
-
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-_IN_WORD = np.array([_WORD.match(bytes([b])) is not None for b in bytes(range(256)).lower()])
-# Odd multipliers have an inverse modulo 2**64, which makes any span's hash a difference of prefix sums.
-_BYTE_STEP, _WORD_STEP = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
-
 _HITS = "n_words: bigint, n_hit: bigint, spans: array<struct<start: bigint, stop: bigint>>, items: array<string>"
 
 
-def _powers(step: int, n: int) -> np.ndarray:
-    powers = np.full(n, step, np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
-
-
-def _span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, step: int) -> np.ndarray:
-    """A polynomial hash of values[start:stop] for every span."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(step, len(values)), out=sums[1:])
-    return (sums[stops] - sums[starts]) * _powers(pow(step, -1, 1 << 64), len(values) + 1)[starts]
-
-
-class WordColumn:
-    """The words of a text column: where each starts and stops, and each row's range of words."""
-
-    def __init__(self, texts: pa.Array):
-        data, offsets = utf8(texts)
-        self.data, self.offsets = LOWER[data], offsets
-        inside = np.concatenate([[False], _IN_WORD[data], [False]])
-        before, after = inside[:-1].copy(), inside[1:].copy()
-        starts, stops = after & ~before, before & ~after
-        edges = np.unique(offsets)  # a word ends with its row
-        both = before[edges] & after[edges]
-        starts[edges[both]] = stops[edges[both]] = True
-        self.starts, self.stops = np.flatnonzero(starts), np.flatnonzero(stops)
-        self.rows = np.searchsorted(self.starts, offsets)
-
-    def hashes(self, first: int, last: int) -> np.ndarray:
-        """A hash for each of the words first to last - 1."""
-        low = self.starts[first]
-        spans = self.starts[first:last] - low, self.stops[first:last] - low
-        values = _span_hashes(self.data[low : self.stops[last - 1]].astype(np.uint64) + np.uint64(1), *spans, _BYTE_STEP)
-        values ^= values >> np.uint64(29)
-        values *= np.uint64(0xBF58476D1CE4E5B9)
-        return values ^ values >> np.uint64(32)
-
-    def blocks(self, window: int):
-        """First word of each block and the hashes of all windows of `window` words that begin in it."""
-        n = len(self.starts)
-        for first in range(0, n, WORDS_PER_BLOCK):
-            last = min(n, first + WORDS_PER_BLOCK + window - 1)
-            if last - first >= window:
-                at = np.arange(last - first - window + 1)
-                yield first, _span_hashes(self.hashes(first, last), at, at + window, _WORD_STEP)
-
-    def words(self, first: int, last: int) -> bytes:
-        return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.starts[first:last], self.stops[first:last], strict=True))
-
-
 class Windows:
     """The windows of some benchmark items: sorted hashes by length in words, and the items that hold each window."""
 
@@ -93,7 +33,7 @@ class Windows:
         self.items: dict[bytes, set[str]] = {}
         lengths: dict[int, set[bytes]] = {}
         for item, text in items:
-            words = _WORD.findall((text or "").encode().lower())
+            words = WORD.findall((text or "").encode().lower())
             size = min(len(words), WINDOW_WORDS)
             for i in range(len(words) - size + 1 if size else 0):
                 window = b" ".join(words[i : i + size])

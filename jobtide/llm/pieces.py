@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as models
 
 from jobtide.llm.buffers import utf8
+from jobtide.llm.words import powers
 from jobtide.udf import ship_by_value
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -182,8 +183,8 @@ class Codec:
         starts = np.flatnonzero(begins)
         sizes = np.diff(np.append(starts, len(data)))
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data + np.uint64(1)) * _powers(step, len(data)), out=sums[1:])
-        keys = (sums[starts + sizes] - sums[starts]) * _powers(pow(step, -1, 1 << 64), len(data))[starts]
+        np.cumsum((data + np.uint64(1)) * powers(step, len(data)), out=sums[1:])
+        keys = (sums[starts + sizes] - sums[starts]) * powers(pow(step, -1, 1 << 64), len(data))[starts]
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
         ids, counts = self._segment(data, starts[first], sizes[first], step)
         begin = np.cumsum(counts) - counts
@@ -268,12 +269,6 @@ class Codec:
         return [t.removeprefix(" ") for t in texts] if self.vocabulary.dummy_prefix else texts
 
 
-def _powers(step: int, n: int) -> np.ndarray:
-    powers = np.full(n, step, np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
-
-
 def _hash(words: np.ndarray, size: int, step: int) -> np.ndarray:
     """A hash of every substring of `size` bytes of each row."""
     n = words.shape[1] - size + 1
