@@ -26,15 +26,17 @@ def _lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def boilerplate_lines(lines: DataFrame, folder: str, min_sites: int = MIN_SITES) -> DataFrame:
     """The lines found on at least `min_sites` distinct sites, with the smallest key that holds each.
 
     `lines` has key, site, and line and check, two hashes that together stand for a line. A null
-    site is not counted as a site.
+    site is not counted as a site. Lines that come near the threshold are kept in `folder` on the
+    way, so that Spark knows their size when it joins them with all lines.
     """
     spread = lines.groupBy(_LINE).agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", LG_BUCKETS)).alias("sites"), F.min("key").alias("first"))
     margin = max(1.0, min_sites * NEAR_ERRORS * 1.04 / 2 ** (LG_BUCKETS / 2))
-    candidates = spread.where(F.col("sites") >= min_sites - margin)
+    spread.where(F.col("sites") >= min_sites - margin).write.parquet(f"{folder}/candidates")
+    candidates = lines.sparkSession.read.parquet(f"{folder}/candidates")
     near = candidates.where(F.col("sites") <= min_sites + margin)
     exact = (lines.join(near.select(_LINE), _LINE, "left_semi").select(*_LINE, "site").distinct()
              .groupBy(_LINE).agg(F.count("site").alias("exact")))
@@ -54,7 +56,7 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text",
      .select("key", "site", "pos", F.xxhash64("col").alias("line"), F.hash("col").alias("check"))
      .write.parquet(f"{folder}/lines"))
     lines = docs.sparkSession.read.parquet(f"{folder}/lines")
-    boilerplate_lines(lines, min_sites).write.parquet(f"{folder}/boilerplate")
+    boilerplate_lines(lines, folder, min_sites).write.parquet(f"{folder}/boilerplate")
     boilerplate = docs.sparkSession.read.parquet(f"{folder}/boilerplate")
     dropped = (lines.join(boilerplate, _LINE).where("key != first").groupBy("key").agg(F.collect_set("pos").alias("_dropped")))
     split = docs.withColumn("_lines", _lines_of(F.col(text))).drop(text).join(dropped, F.col(key) == F.col("key"), "left").drop(dropped["key"])
