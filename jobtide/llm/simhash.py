@@ -144,13 +144,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     without words, null ones too, share fingerprint 0 and so one group.
     """
     spark = docs.sparkSession
-    path = f"{new_workspace(spark, 'simhash')}/fingerprints"
-    docs.select(F.col(key).alias("key"), fingerprint(F.col(text)).alias("fingerprint")).write.parquet(path)
-    prints = spark.read.parquet(path)
+    folder = new_workspace(spark, "simhash")
+    docs.select(F.col(key).alias("key"), fingerprint(F.col(text)).alias("fingerprint")).write.parquet(f"{folder}/fingerprints")
+    prints = spark.read.parquet(f"{folder}/fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("key").alias("first"))
     linked = components(spark, near_fingerprints(nodes)).withColumnRenamed("node", "fingerprint")
     firsts = linked.join(nodes, "fingerprint").groupBy("root").agg(F.min("first").alias("component"))
-    groups = nodes.join(linked.join(firsts, "root"), "fingerprint", "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
+    # Written before the join with all rows, which can then split a fingerprint that very many rows share.
+    (nodes.join(linked.join(firsts, "root"), "fingerprint", "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
+     .write.parquet(f"{folder}/groups"))
+    groups = spark.read.parquet(f"{folder}/groups")
     return prints.join(groups, "fingerprint").select(F.col("key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
