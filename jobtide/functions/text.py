@@ -38,7 +38,8 @@ def _fold_tables():
 
     Every code point whose canonical decomposition, minus its Mn marks, is one character goes
     into a translate() map; the few whose result is several characters (Hangul syllables and
-    some Indic vowel signs) are listed so those rows take the exact Python path.
+    some Indic vowel signs) are listed so those rows take the exact Python path. The marks are
+    listed too, as Java's own Unicode tables are older and miss some.
     """
     src, dst, multi = [], [], []
     for cp in range(sys.maxunicode + 1):
@@ -52,7 +53,8 @@ def _fold_tables():
             dst.append(folded)
         elif len(folded) > 1:
             multi.append(ch)
-    return "".join(src), "".join(dst), _char_class(multi)
+    marks = [chr(cp) for cp in range(sys.maxunicode + 1) if unicodedata.category(chr(cp)) == "Mn"]
+    return "".join(src), "".join(dst), _char_class(multi), _char_class(marks)
 
 
 def _char_class(chars):
@@ -94,7 +96,7 @@ def strip_accents(c) -> Column:
     unicodedata; all other rows reach the Python step as NULL.
     """
     col = F.col(c) if isinstance(c, str) else c
-    src, dst, multi_class = _fold_tables()
-    jvm = F.regexp_replace(F.translate(col, src, dst), "\\p{Mn}", "")
+    src, dst, multi_class, marks_class = _fold_tables()
+    jvm = F.regexp_replace(F.translate(col, src, dst), marks_class, "")
     needs_python = col.rlike(multi_class)
     return F.when(needs_python, _fold_accents_udf()(F.when(needs_python, col))).otherwise(jvm)

@@ -33,10 +33,11 @@ def carry_forward_date(cards: DataFrame) -> DataFrame:
 
     Without the date block the date is NULL. With the block but no span the card takes the
     previous card's date in page and position order across the crawl, even a NULL one, and the
-    crawl's first card gets NULL. Otherwise the span text must parse as it is stored.
+    crawl's first card gets NULL. Otherwise, also where nothing is known of the block, the span
+    text must parse as it is stored.
     """
     no_block = F.coalesce(F.col("date_block") == F.lit(False), F.lit(False))
-    inherits = ~no_block & F.col("posted").isNull()
+    inherits = F.coalesce(F.col("date_block"), F.lit(False)) & F.col("posted").isNull()
     own = F.when(no_block, F.lit(None).cast("date")).otherwise(parse_posted_date("posted", "trabajoscom"))
     carried = F.last(F.when(~inherits, F.struct(own.alias("d"))), ignorenulls=True).over(
         _crawl_order().rowsBetween(Window.unboundedPreceding, 0))
@@ -132,7 +133,3 @@ def batch_status(cards: DataFrame, kept: DataFrame) -> DataFrame:
             .select(*CRAWL, F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
             .withColumn("has_data", F.col("rows") > 0))
 
-
-def offers_of(cards: DataFrame, extra=()) -> DataFrame:
-    """Conformed offer rows of kept cards: site_id, page_no, card_pos, then the 12 columns."""
-    return conform_offers(cards).select("site_id", "page_no", "card_pos", *extra, *OFFER_COLUMNS)

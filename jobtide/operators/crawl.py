@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import page_url
 from jobtide.operators import cards as C
-from jobtide.operators.extract import PORTAL_CARDS, extract_portal
+from jobtide.operators.extract import PORTAL_CARDS, extract_portals
 from jobtide.schema import MAX_PAGE
 from jobtide.sources.pages import read_pages
 
@@ -18,27 +18,8 @@ def page_cards(pages: DataFrame, platforms=None) -> DataFrame:
     Every portal's cards share one layout, the fields a portal lacks being NULL; a page without
     cards keeps one placeholder row with card_pos NULL.
     """
-    parts = []
-    for platform in platforms or PORTAL_CARDS:
-        cut = extract_portal(pages, platform, PAGE_COLUMNS, keep_empty=True)
-        parts.append(cut.select(*PAGE_COLUMNS, "card_pos",
-                                *[F.col(c) if c in cut.columns else F.lit(None).cast(t).alias(c)
-                                  for c, t in CARD_TYPES.items()]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-CARD_TYPES = {"title": "string", "location": "string", "salary": "string", "posted": "string",
-              "date_block": "boolean", "logo_src": "string", "company": "string", "summary": "string",
-              "skills": "array<string>", "hours": "string", "contract": "string"}
-
-
-def kept_offers(cards: DataFrame) -> DataFrame:
-    """Accepted cards up to each crawl's stop page, conformed to the offer layout."""
-    flagged = C.accept_today(cards)
-    return C.conform_offers(C.crawl_cutoff(flagged))
+    known = pages.filter(F.col("platform").isin(*(platforms or PORTAL_CARDS)))
+    return extract_portals(known, PAGE_COLUMNS, keep_empty=True)
 
 
 def crawl_frontier(pages: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:

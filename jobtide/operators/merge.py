@@ -20,14 +20,6 @@ def _date(d):
     return F.lit(d).cast("date") if not hasattr(d, "_jc") else d
 
 
-def union_offers(*dfs: DataFrame) -> DataFrame:
-    """UNION ALL by column name; duplicates stay."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def retain_recent(df: DataFrame, run_date, days: int = RETENTION_DAYS) -> DataFrame:
     """Keep rows with Fecha >= run_date - days: 22 calendar days, no upper bound."""
     return df.filter(F.col("Fecha") >= F.date_sub(_date(run_date), days))
@@ -62,8 +54,8 @@ def batch_rows(drops: DataFrame) -> DataFrame:
     """Every row of every day's batch: current rows of good, dated files that landed on or
     before their own day (Caracas time). Columns: drop_path, drop_date and the snapshot columns.
 
-    The rows meet the per-file facts in one join on (drop_path, landed_at); the facts hold one
-    row per file, so AQE broadcasts them while they are small and the row side never shuffles.
+    The rows meet the per-file facts in one join on (drop_path, landed_at). The facts hold one row
+    per file; beyond the broadcast threshold the join shuffles the rows once.
     """
     files = batch_files(drop_files(drops))
     return (drops.join(files, ["drop_path", "landed_at"])
@@ -89,19 +81,19 @@ def batch_days(batches: DataFrame) -> DataFrame:
 def merge_daily(drops: DataFrame, run_date, days: int = RETENTION_DAYS) -> DataFrame:
     """Snapshot(run_date) per site, folded from an empty store over every daily batch.
 
-    L is each site's latest batch day <= run_date, taken from the per-landing counts (one row
-    per landing and site), so the drops are read once for the facts and once for the rows.
-    The expiry filter runs before the aggregate (equivalent, since a key whose max is old has
-    only old rows), so it prunes rows before the shuffle.
+    L is each site's latest batch day <= run_date. It comes from the per-landing counts, and so does
+    each file's newest Fecha: files with nothing recent enough to keep are left out before their rows
+    are read into the join. The rows meet one table of file facts, then the aggregate. The expiry
+    filter runs before it, which is equivalent, since a key whose greatest date is old has only old rows.
     """
-    rd = _date(run_date)
     parts = landing_parts(drops)
-    files = batch_files(drop_files(drops, parts)).filter(F.col("drop_date") <= rd)
-    last = (parts.join(files, ["drop_path", "landed_at"])
-            .groupBy("site_id").agg(F.max("drop_date").alias("_L")))
-    rows = (drops.join(files, ["drop_path", "landed_at"]).join(last, "site_id")
-            .select("site_id", iso_date("Fecha").alias("Fecha"), *VALUE_COLUMNS, "_L")
-            .filter(F.col("Fecha") >= F.date_sub(F.col("_L"), days)))
+    files = batch_files(drop_files(drops, parts)).filter(F.col("drop_date") <= _date(run_date))
+    batches = parts.join(files, ["drop_path", "landed_at"]).select("drop_path", "landed_at", "site_id", "drop_date", "newest")
+    last = batches.groupBy("site_id").agg(F.date_sub(F.max("drop_date"), days).alias("_oldest"))
+    live = batches.join(last, "site_id").filter(F.col("newest") >= F.col("_oldest")).drop("drop_date", "newest")
+    rows = (drops.join(live, ["drop_path", "landed_at", "site_id"])
+            .select("site_id", iso_date("Fecha").alias("Fecha"), *VALUE_COLUMNS, "_oldest")
+            .filter(F.col("Fecha") >= F.col("_oldest")))
     return rows.groupBy(*KEY_COLUMNS).agg(F.max("Fecha").alias("Fecha")).select(*SNAPSHOT_COLUMNS)
 
 
@@ -112,13 +104,16 @@ def merge_batch(base: DataFrame, batch: DataFrame, run_date, days: int = RETENTI
     aggregate over base and batch; expiry is decided after it (a key's max is old exactly when
     all its rows are), joined to the day's distinct batch sites, a table of at most one row per
     site that AQE broadcasts when it is small.
+
+    Where the batch has a column `merged_to`, its site was already merged up to that day, and rows
+    expire by the later of the two days.
     """
-    rd = _date(run_date)
+    day = F.greatest(_date(run_date), F.col("merged_to")) if "merged_to" in batch.columns else _date(run_date)
+    sites = batch.groupBy("site_id").agg(F.max(day).alias("_day"))
     batch = batch.select(*SNAPSHOT_COLUMNS)
-    sites = batch.select("site_id").distinct().withColumn("_in_batch", F.lit(True))
     merged = (base.select(*SNAPSHOT_COLUMNS).unionByName(batch)
               .groupBy(*KEY_COLUMNS).agg(F.max("Fecha").alias("Fecha")))
-    keep = F.col("_in_batch").isNull() | (F.col("Fecha") >= F.date_sub(rd, days))
+    keep = F.col("_day").isNull() | (F.col("Fecha") >= F.date_sub("_day", days))
     return merged.join(sites, "site_id", "left").filter(keep).select(*SNAPSHOT_COLUMNS)
 
 
@@ -255,6 +250,6 @@ def duplicate_sightings(good: DataFrame) -> DataFrame:
 
 __all__ = [
     "batch_rows", "dedup_latest", "dedup_latest_by", "duplicate_sightings", "merge_batch", "merge_daily",
-    "merge_metrics", "merge_metrics_history", "retain_recent", "snapshot_history", "snapshot_spans", "union_offers",
+    "merge_metrics", "merge_metrics_history", "retain_recent", "snapshot_history", "snapshot_spans",
     "VALUE_COLUMNS",
 ]

@@ -3,10 +3,12 @@
 Every job keeps its state in a workspace folder (see sources.workspace): snapshot versions,
 drop files, the run ledger and per-run metrics. Passing the same workspace again resumes: the
 ledger says which (site, stage, day) already succeeded, and a stage is recorded only after its
-output is complete, so a rerun or a restart after a stop changes nothing.
+output is complete. A rerun does what has become due since, and a restart after a stop goes on
+from the last recorded day.
 """
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from jobtide.operators import merge
 from jobtide.operators.crawl import page_cards
 from jobtide.schema import (OFFER_COLUMNS, PLATFORMS, RETENTION_DAYS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA)
 from jobtide.sources import drop_files, store
-from jobtide.sources.drops import bad_drop_files, skip_bad_drops
+from jobtide.sources.drops import bad_drop_files, drop_date_of, skip_bad_drops
 from jobtide.sources.pages import read_pages
 from jobtide.sources.tables import read_table
 from jobtide.sources.workspace import new_workspace
@@ -26,48 +28,20 @@ RUN_DATE = "2026-03-29"
 SPAN_START = "2026-01-05"
 
 SCRAPE_COLUMNS = ["site_id", "page_no", "card_pos"] + OFFER_COLUMNS
-METRICS_SCHEMA = T.StructType([
-    T.StructField("site_id", T.LongType()), T.StructField("run_date", T.DateType()),
-    T.StructField("base_rows", T.LongType()), T.StructField("batch_rows", T.LongType()),
-    T.StructField("output_rows", T.LongType()),
-])
+# Days merged between two ledger entries of a catch-up; a stop costs at most these.
+DAYS_PER_ENTRY = 14
 
 
 def _day(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def _days(start, end):
-    d, end = _day(start), _day(end)
-    while d <= end:
-        yield d
-        d += dt.timedelta(days=1)
-
-
-def _done(spark, ws, stage, day=None):
-    """(site_id) with an 'ok' ledger entry for `stage` (and `day`) in this workspace."""
-    led = store.read_ledger(spark, ws).filter((F.col("stage") == stage) & (F.col("status") == "ok"))
-    if day is not None:
-        led = led.filter(F.col("run_date") == F.lit(_day(day)))
-    return led.select("site_id").distinct()
-
-
-def _stage_once(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write `df` to `path` unless a complete copy is there, and read it back: a written table
-    cuts the lineage, so later steps never recompute (or re-parse) its inputs."""
-    spark = df.sparkSession
-    if not _complete(spark, path):
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def _complete(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _staged(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Write `df` to a new folder under `folder` and read it back: a written table cuts the
+    lineage, so later steps never recompute (or re-parse) its inputs. Every run stages afresh."""
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Scraping ---------------------------------------------------------------------------------
@@ -98,7 +72,7 @@ def scrape_portal(spark: SparkSession, pages: DataFrame, platform: str, run_date
     """
     day = _day(run_date)
     stage = f"scrape_{platform.lower()}"
-    rows = _stage_once(scrape_offers(pages, platform, day), f"{ws}/scraped/{platform}/{day}")
+    rows = _staged(scrape_offers(pages, platform, day), f"{ws}/scraped/{platform}/{day}")
     if not rows.isEmpty():
         drop_files.write_drops(rows.select("site_id", *OFFER_COLUMNS), f"{ws}/drops")
     crawled = pages.filter((F.col("platform") == platform) & (F.col("crawl_date") == F.lit(day))) \
@@ -128,61 +102,81 @@ scrape_trabajoscom = scrape_job("Trabajoscom")
 
 # Merging ----------------------------------------------------------------------------------
 
-def _record_metrics(base: DataFrame, batch: DataFrame, output: DataFrame, day, ws: str) -> DataFrame:
-    """Append base, batch and output counts per site merged on `day`; returns them as stored."""
-    tagged = (base.select("site_id", F.lit(1).alias("b"), F.lit(0).alias("n"), F.lit(0).alias("o"))
-              .unionByName(batch.select("site_id", F.lit(0).alias("b"), F.lit(1).alias("n"), F.lit(0).alias("o")))
-              .unionByName(output.select("site_id", F.lit(0).alias("b"), F.lit(0).alias("n"), F.lit(1).alias("o"))))
-    counts = (tagged.groupBy("site_id")
-              .agg(F.sum("b").cast("long").alias("base_rows"), F.sum("n").cast("long").alias("batch_rows"),
-                   F.sum("o").cast("long").alias("output_rows"))
-              .filter(F.col("batch_rows") > 0)
-              .select("site_id", F.lit(_day(day)).alias("run_date"), "base_rows", "batch_rows", "output_rows"))
-    path = f"{ws}/metrics/run_date={_day(day).isoformat()}"
-    counts.drop("run_date").write.mode("append").parquet(path)
-    return counts.sparkSession.read.parquet(path).withColumn("run_date", F.lit(_day(day)))
-
-
-def merge_day(spark: SparkSession, ws: str, batch: DataFrame, day, days: int = RETENTION_DAYS,
-              checked: bool = False) -> bool:
-    """Fold one day's batch into the workspace's newest snapshot as a new version.
-
-    Sites already merged for `day` (per the ledger) are left out of the batch; an empty batch
-    writes nothing (`checked` says the caller already knows it is not empty). Order: version,
-    then metrics, then the ledger entry.
+def _merges(spark: SparkSession, ws: str) -> DataFrame:
+    """Ledger entries of successful merges."""
+    return store.read_ledger(spark, ws).filter("stage = 'etl' and status = 'ok'")
+
+
+def merge_metrics(spark: SparkSession, ws: str) -> DataFrame:
+    """Base, batch and output counts of every merge recorded in the workspace."""
+    return _merges(spark, ws).select("site_id", "run_date", "base_rows", "batch_rows", "output_rows")
+
+
+def _recorded_version(spark: SparkSession, ws: str) -> str | None:
+    """The newest version that the ledger knows. A run that was stopped may have left newer ones,
+    which its repetition must not take as its base."""
+    known = {r.version for r in _merges(spark, ws).select("version").distinct().collect()}
+    paths = [path for _, _, path in store.complete_versions(spark, ws) if path.rsplit("/", 1)[-1] in known]
+    return paths[-1] if paths else None
+
+
+def _rows_by_site(spark: SparkSession, paths) -> DataFrame:
+    """(version, site_id, rows) of snapshot versions."""
+    if not paths:
+        return spark.createDataFrame([], "version string, site_id bigint, rows bigint")
+    version = F.regexp_extract(F.col("_metadata.file_path"), r"/(v_[^/]+)/[^/]*$", 1)
+    read = spark.read.schema(SNAPSHOT_SCHEMA).parquet(*paths)
+    return read.select(version.alias("version"), "site_id").groupBy("version", "site_id").agg(F.count("*").alias("rows"))
+
+
+def merge_days(spark: SparkSession, ws: str, batches: DataFrame, due, base: str | None, days: int = RETENTION_DAYS) -> str | None:
+    """Fold the batches of the `due` days, in order, into the version at `base`; returns the newest.
+
+    `batches` has the snapshot columns and drop_date. Each day makes a new version, the only write
+    it costs; then one job counts all versions and records the days in the ledger.
     """
-    day = _day(day)
-    batch = batch.select(*SNAPSHOT_COLUMNS).join(_done(spark, ws, "etl", day), "site_id", "left_anti")
-    if not checked and batch.isEmpty():
-        return False
-    base = store.read_snapshot(spark, ws)
-    path = store.write_snapshot(merge.merge_batch(base, batch, day, days), ws, day)
-    output = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
-    counts = _record_metrics(base, batch, output, day, ws)
-    store.append_ledger(counts.select("site_id", F.lit("etl").alias("stage"), F.lit(day).alias("run_date"),
-                                      F.lit("ok").alias("status")), ws)
-    return True
+    steps = []
+    for day in due:
+        newest = store.newest_version(spark, ws)
+        stamp = max(day, newest[0]) if newest else day  # a day caught up late still makes the newest version
+        merged = merge.merge_batch(store.read_version(spark, base), batches.filter(F.col("drop_date") == F.lit(day)), day, days)
+        path = store.write_snapshot(merged, ws, stamp)
+        steps.append((day, path.rsplit("/", 1)[-1], base and base.rsplit("/", 1)[-1], path, base))
+        base = path
+    if steps:
+        chain = spark.createDataFrame([s[:3] for s in steps], "run_date date, version string, previous string")
+        sizes = _rows_by_site(spark, sorted({p for s in steps for p in s[3:] if p}))
+        counts = batches.groupBy(F.col("drop_date").alias("run_date"), "site_id").agg(F.count("*").alias("batch_rows"))
+        entries = (counts.join(F.broadcast(chain), "run_date")
+                   .join(sizes.withColumnRenamed("rows", "output_rows"), ["version", "site_id"], "left")
+                   .join(sizes.select(F.col("version").alias("previous"), "site_id", F.col("rows").alias("base_rows")), ["previous", "site_id"], "left")
+                   .fillna(0, ["base_rows", "output_rows"])
+                   .withColumns({"stage": F.lit("etl"), "status": F.lit("ok")}))
+        store.append_ledger(entries, ws)
+    return base
 
 
 def daily_etl_run(spark: SparkSession, drops: DataFrame, ws: str, start=SPAN_START, run_date=RUN_DATE,
                   days: int = RETENTION_DAYS) -> DataFrame:
-    """Catch up day by day from the workspace's newest snapshot to `run_date`.
+    """Catch up day by day from the workspace's snapshot to `run_date`.
 
-    Bad files are listed in a quarantine table and never merged. The day's batches are staged
-    once per requested span as a table partitioned by drop date, so each day reads only its own
-    partition and a later, wider catch-up stages the days it adds.
+    Due are the sites and days that have a batch and no ledger entry, so a repetition merges only
+    what landed since. Bad files are listed in the quarantine table, anew in every run, and never merged.
     """
     start, end = _day(start), _day(run_date)
-    _stage_once(bad_drop_files(drops), f"{ws}/quarantine")
-    rows = merge.batch_rows(drops).filter(F.col("drop_date").between(F.lit(start), F.lit(end)))
-    staged = _stage_once(rows.select("drop_date", *SNAPSHOT_COLUMNS), f"{ws}/batches/{start}_{end}",
-                         partition_by="drop_date")
-    pending = staged.select("site_id", "drop_date").distinct().join(
-        store.read_ledger(spark, ws).filter((F.col("stage") == "etl") & (F.col("status") == "ok"))
-        .select("site_id", F.col("run_date").alias("drop_date")), ["site_id", "drop_date"], "left_anti")
-    due_days = sorted(r.drop_date for r in pending.select("drop_date").distinct().collect())
-    for day in due_days:
-        merge_day(spark, ws, staged.filter(F.col("drop_date") == F.lit(day)), day, days, checked=True)
+    store.write_version(bad_drop_files(drops), ws, end, "quarantine")
+    done = _merges(spark, ws).select("site_id", F.col("run_date").alias("drop_date"))
+    due = _staged(merge.batch_parts(drops, end).filter(F.col("drop_date") >= F.lit(start))
+                  .join(done, ["site_id", "drop_date"], "left_anti").select("site_id", "drop_date"), f"{ws}/due")
+    due_days = sorted(r.drop_date for r in due.select("drop_date").distinct().collect())
+    if due_days:
+        merged_to = done.groupBy("site_id").agg(F.max("drop_date").alias("merged_to"))
+        rows = merge.batch_rows(drops).join(due, ["site_id", "drop_date"]).join(merged_to, "site_id", "left")
+        staged = _staged(rows.select("drop_date", "merged_to", *SNAPSHOT_COLUMNS), f"{ws}/batches", partition_by="drop_date")
+        base = _recorded_version(spark, ws)
+        for i in range(0, len(due_days), DAYS_PER_ENTRY):
+            part = due_days[i:i + DAYS_PER_ENTRY]
+            base = merge_days(spark, ws, staged.filter(F.col("drop_date").between(part[0], part[-1])), part, base, days)
     return store.read_snapshot(spark, ws)
 
 
@@ -196,23 +190,25 @@ def daily_etl(spark: SparkSession, folder: str, start: str = SPAN_START, run_dat
 def run_daily(spark: SparkSession, folder: str, run_date: str = RUN_DATE, workspace: str | None = None) -> DataFrame:
     """Production chain for `run_date`: the three portals' pages to drops, then the merge.
 
-    The base is the snapshot of the day before, built from the stored drops; the new batch is
-    what the scrapers just landed, read back from the drop files.
+    The base is the newest version of an earlier day; without one it is built from the stored
+    drops. The new batch is what the scrapers just landed, read back from the drop files. A
+    repetition scrapes and merges the day again, from the same base.
     """
     day = _day(run_date)
     ws = workspace or new_workspace(spark, "run_daily")
     pages = read_table(spark, folder, "crawl_pages")
-    for platform in PLATFORMS:
-        scrape_portal(spark, pages, platform, day, ws)
-    if store.newest_version(spark, ws) is None:
-        base = merge.merge_daily(read_table(spark, folder, "offer_drops"), day - dt.timedelta(days=1))
-        store.write_snapshot(base, ws, day - dt.timedelta(days=1))
-    try:
-        batch = drop_files.read_drop_files(spark, f"{ws}/drops").filter(F.col("Fecha") == F.lit(day))
-    except Exception:
-        batch = spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    merge_day(spark, ws, batch, day)
-    return store.read_snapshot(spark, ws)
+    landed = [scrape_portal(spark, pages, platform, day, ws).select("site_id", "Plataforma").distinct() for platform in PLATFORMS]
+    earlier = [path for stamp, _, path in store.complete_versions(spark, ws) if stamp < day]
+    before = day - dt.timedelta(days=1)
+    base = earlier[-1] if earlier else store.write_snapshot(merge.merge_daily(read_table(spark, folder, "offer_drops"), before), ws, before)
+    if store.exists(spark, f"{ws}/drops"):
+        # A crawl that found nothing this time leaves its earlier file, which no longer counts.
+        batch = (drop_files.read_drop_files(spark, f"{ws}/drops", day=day)
+                 .join(landed[0].union(landed[1]).union(landed[2]), ["site_id", "Plataforma"], "left_semi")
+                 .select(F.lit(day).alias("drop_date"), *SNAPSHOT_COLUMNS))
+        if not batch.isEmpty():
+            return store.read_version(spark, merge_days(spark, ws, batch, [day], base))
+    return store.read_version(spark, base)
 
 
 def snapshot_backfill(spark: SparkSession, folder: str, start: str = SPAN_START, run_date: str = RUN_DATE,
@@ -229,7 +225,8 @@ def snapshot_backfill(spark: SparkSession, folder: str, start: str = SPAN_START,
     last_done = done.agg(F.max("run_date")).first()[0]
     first = start if last_done is None or last_done < start else last_done + dt.timedelta(days=1)
     if first <= end:
-        hist = merge.snapshot_history(read_table(spark, folder, "offer_drops"), first, end)
+        # Rebalancing by day keeps a day's files few and splits only days that are large.
+        hist = merge.snapshot_history(read_table(spark, folder, "offer_drops"), first, end).hint("rebalance", "run_date")
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
@@ -242,10 +239,7 @@ def snapshot_backfill(spark: SparkSession, folder: str, start: str = SPAN_START,
                                                 F.lit("backfill").alias("stage"), "run_date",
                                                 F.lit("ok").alias("status")), ws)
     schema = T.StructType([T.StructField("run_date", T.DateType())] + SNAPSHOT_SCHEMA.fields)
-    try:
-        return spark.read.schema(schema).parquet(f"{ws}/history").select("run_date", *SNAPSHOT_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return store.read_table_or_empty(spark, ws, "history", schema).select("run_date", *SNAPSHOT_COLUMNS)
 
 
 # Snapshot versions ------------------------------------------------------------------------
@@ -270,6 +264,9 @@ LEDGER_STAGE_OF_TARGET = {"api": "enviar_api", "drive": "enviar_gd"}
 def publish(spark: SparkSession, snapshot: DataFrame, ws: str, targets, run_date) -> DataFrame:
     """Write one full copy of `snapshot` per target; a failing target does not stop the others.
 
+    Every attempt writes a new version at the target, so publishing again after a failure or a
+    success works alike and readers take the newest complete one.
+
     Returns (target, ok, rows). Each target gets a ledger entry per site, under the target's
     stage ('enviar_api' for 'api', 'enviar_gd' for 'drive', else 'publish_<target>').
     """
@@ -278,10 +275,8 @@ def publish(spark: SparkSession, snapshot: DataFrame, ws: str, targets, run_date
     sites = snapshot.select("site_id").distinct()
     for target in targets:
         dest = target if "://" in target or target.startswith("/") else f"{ws}/publish/{target}"
-        dest = f"{dest}/v_{day.isoformat()}"
         try:
-            snapshot.write.mode("errorifexists").parquet(dest)
-            rows = spark.read.parquet(dest).count()
+            rows = spark.read.parquet(store.write_version(snapshot, dest, day, "snapshot")).count()
             ok = True
         except Exception:
             ok, rows = False, 0
@@ -304,7 +299,6 @@ def publish_snapshot(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
 
 def write_drops(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """Land good, dated drop rows as one CSV per (site, portal, drop date) and read them back."""
-    from jobtide.sources.drops import drop_date_of
     ws = workspace or new_workspace(spark, "write_drops")
     good = skip_bad_drops(read_table(spark, folder, "offer_drops"))
     rows = (good.withColumn("drop_date", drop_date_of("drop_path"))

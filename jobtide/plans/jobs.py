@@ -12,7 +12,7 @@ from jobtide import functions as FN
 from jobtide.operators import cards as C
 from jobtide.operators import crawl as CR
 from jobtide.operators import merge, runs
-from jobtide.operators.extract import PORTAL_CARDS, extract_records as _extract_records
+from jobtide.operators.extract import extract_portals
 from jobtide.schema import (OFFER_COLUMNS, RANDSTAD, RETENTION_DAYS, SNAPSHOT_COLUMNS, TECNOEMPLEO, TRABAJOSCOM,
                             VALUE_COLUMNS)
 from jobtide.sources import drops as D
@@ -297,13 +297,8 @@ def extract_trabajoscom(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The shared cutting core run with each portal's spec on its own pages: one row per card
-    with its page, position and title."""
-    pages = _read_pages(_pages(spark, folder))
-    keep = ["page_id", "site_id", "platform", "crawl_date", "page_no"]
-    parts = [_extract_records(pages.filter(F.col("platform") == p), spec, keep).select(*keep, "card_pos", "title")
-             for p, spec in PORTAL_CARDS.items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Every page cut by its own portal's spec: one row per card with its page, position and title."""
+    return extract_portals(_read_pages(_pages(spark, folder)), CR.PAGE_COLUMNS).select(*CR.PAGE_COLUMNS, "card_pos", "title")
 
 
 def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:

@@ -245,7 +245,7 @@ PARSE_SUMMARY_LINE_SQL = "WITH " + _SUMMARY_CTE + " SELECT * FROM summ"
 _ACCEPT_CTE = _SUMMARY_CTE + f""",
 real AS (SELECT * FROM listing_cards WHERE card_pos IS NOT NULL),
 tj AS (SELECT *, coalesce(date_block = false, false) AS no_block,
-              NOT coalesce(date_block = false, false) AND posted IS NULL AS inherits FROM real WHERE platform = 'Trabajoscom'),
+              coalesce(date_block, false) AND posted IS NULL AS inherits FROM real WHERE platform = 'Trabajoscom'),
 carried AS (SELECT card_id, (last_value(CASE WHEN NOT inherits THEN {{'d': CASE WHEN no_block THEN NULL ELSE {dmy('posted')} END}} END
                               IGNORE NULLS) OVER (PARTITION BY site_id, platform, crawl_date ORDER BY page_no, card_pos
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)).d AS posted_date FROM tj),

@@ -33,9 +33,10 @@ def drop_date_of(path) -> Column:
 
 
 def landing_parts(drops: DataFrame) -> DataFrame:
-    """One row per (drop_path, landed_at, site_id) with its row and bad-row counts."""
+    """One row per (drop_path, landed_at, site_id) with its row and bad-row counts and latest Fecha."""
     return (drops.groupBy("drop_path", "landed_at", "site_id")
             .agg(F.count(F.lit(1)).alias("rows"),
+                 F.max(iso_date("Fecha")).alias("newest"),
                  F.sum((~is_iso_date("Fecha")).cast("long")).alias("bad_rows")))
 
 
@@ -94,13 +95,6 @@ def skip_bad_drops(drops: DataFrame) -> DataFrame:
     return rows.select("drop_path", "site_id", "line_no", iso_date("Fecha").alias("Fecha"), *VALUE_COLUMNS)
 
 
-def good_rows(drops: DataFrame) -> DataFrame:
-    """Like skip_bad_drops, keeping landed_at, drop_date and on_time for dated jobs."""
-    rows = current_rows(drops).filter("good")
-    return rows.select("drop_path", "site_id", "line_no", "landed_at", "drop_date", "on_time",
-                       iso_date("Fecha").alias("Fecha"), *VALUE_COLUMNS)
-
-
 def batch_files(files: DataFrame) -> DataFrame:
     """(drop_path, landed_at, drop_date) of the current landing of every good, dated file that
     landed on or before its own day: the files a daily batch takes."""

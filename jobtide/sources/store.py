@@ -2,7 +2,8 @@
 
 A snapshot version is a Parquet directory `<root>/snapshot/v_<run_date>_<seq>`; Spark's
 committer writes `_SUCCESS` last, and only versions holding it count, so a reader never sees
-half a version and a writer never overwrites the version it read. The ledger is a Parquet
+half a version and a writer never overwrites the version it read. Other tables that are written
+anew as a whole, such as the quarantine list, are kept the same way. The ledger is a Parquet
 folder that only grows; a stage is recorded after its output is complete.
 """
 
@@ -12,18 +13,22 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from jobtide.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
-_VERSION = re.compile(r"^v_(\d{4}-\d{2}-\d{2})_(\d{4})$")
+_VERSION = re.compile(r"^v_(\d{4}-\d{2}-\d{2})_(\d{4,})$")
 
+# Merge entries also name the version they made and its row counts; other stages leave them NULL.
 LEDGER_SCHEMA = T.StructType([
     T.StructField("site_id", T.LongType()),
     T.StructField("stage", T.StringType()),
     T.StructField("run_date", T.DateType()),
     T.StructField("status", T.StringType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("base_rows", T.LongType()),
+    T.StructField("batch_rows", T.LongType()),
+    T.StructField("output_rows", T.LongType()),
 ])
 
 
@@ -33,9 +38,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def complete_versions(spark: SparkSession, root: str):
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+def complete_versions(spark: SparkSession, root: str, table: str = "snapshot"):
     """(run_date, seq, path) of every complete version, oldest first."""
-    fs, base, jvm = _fs(spark, f"{root}/snapshot")
+    fs, base, jvm = _fs(spark, f"{root}/{table}")
     if not fs.exists(base):
         return []
     out = []
@@ -47,55 +57,56 @@ def complete_versions(spark: SparkSession, root: str):
     return sorted(out)
 
 
-def newest_version(spark: SparkSession, root: str):
-    versions = complete_versions(spark, root)
+def newest_version(spark: SparkSession, root: str, table: str = "snapshot"):
+    versions = complete_versions(spark, root, table)
     return versions[-1] if versions else None
 
 
+def read_version(spark: SparkSession, path: str | None) -> DataFrame:
+    """The snapshot version at `path`; without one, an empty table with the declared schema."""
+    return spark.createDataFrame([], SNAPSHOT_SCHEMA) if path is None else spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete snapshot version, or an empty table with the declared schema."""
     newest = newest_version(spark, root)
-    if newest is None:
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(newest[2])
+    return read_version(spark, newest and newest[2])
 
 
-def write_snapshot(offers: DataFrame, root: str, run_date) -> str:
-    """Write `offers` as a new version stamped `run_date`; returns its path."""
-    spark = offers.sparkSession
+def write_version(rows: DataFrame, root: str, run_date, table: str) -> str:
+    """Write `rows` as a new version of `table` stamped `run_date`; returns its path."""
     day = dt.date.fromisoformat(str(run_date))
-    seq = 1 + max((s for d, s, _ in complete_versions(spark, root) if d == day), default=0)
-    fs, base, jvm = _fs(spark, f"{root}/snapshot")
-    if fs.exists(base):
-        taken = {st.getPath().getName() for st in fs.listStatus(base)}
-        while f"v_{day.isoformat()}_{seq:04d}" in taken:
-            seq += 1
-    path = f"{root}/snapshot/v_{day.isoformat()}_{seq:04d}"
-    offers.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(path)
+    fs, base, _ = _fs(rows.sparkSession, f"{root}/{table}")
+    names = [_VERSION.match(st.getPath().getName()) for st in fs.listStatus(base)] if fs.exists(base) else []
+    # Incomplete versions of a stopped run keep their number, so nothing is written over.
+    seq = 1 + max((int(m.group(2)) for m in names if m and m.group(1) == day.isoformat()), default=0)
+    path = f"{root}/{table}/v_{day.isoformat()}_{seq:04d}"
+    rows.write.mode("errorifexists").parquet(path)
     return path
 
 
+def write_snapshot(offers: DataFrame, root: str, run_date) -> str:
+    """Write `offers` as a new snapshot version stamped `run_date`; returns its path."""
+    return write_version(offers.select(*SNAPSHOT_COLUMNS), root, run_date, "snapshot")
+
+
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger")
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return read_table_or_empty(spark, root, "ledger", LEDGER_SCHEMA)
 
 
 def append_ledger(entries: DataFrame, root: str) -> None:
-    """Append (site_id, stage, run_date, status) rows, stamped with the current time."""
-    rows = entries.select(
-        F.col("site_id").cast("long"), F.col("stage").cast("string"), F.col("run_date").cast("date"),
-        F.col("status").cast("string"), F.localtimestamp().alias("recorded_at"))
-    rows.write.mode("append").parquet(f"{root}/ledger")
-
+    """Append (site_id, stage, run_date, status) rows, stamped with the current time.
 
-def append_table(df: DataFrame, root: str, name: str) -> None:
-    df.write.mode("append").parquet(f"{root}/{name}")
+    Entries are few, so they are written as one file: all of a run's entries appear at once.
+    """
+    known = entries.withColumns({f.name: F.lit(None) for f in LEDGER_SCHEMA if f.name not in entries.columns})
+    rows = known.withColumn("recorded_at", F.localtimestamp())
+    (rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA])
+     .coalesce(1).write.mode("append").parquet(f"{root}/ledger"))
 
 
 def read_table_or_empty(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/{name}")
-    except AnalysisException:
+    """A table of the workspace, empty before its first write; other errors are the caller's to see."""
+    if not exists(spark, f"{root}/{name}"):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{name}")

@@ -12,9 +12,9 @@ files. Each micro-batch, in foreachBatch:
 4. writes the drop file of every touched crawl that is complete: its latest fetch answered 200
    and either read page 29 or a read page stopped it.
 
-Only touched partitions are recomputed, pages are never parsed twice, and replaying a batch
-rewrites the same partitions with the same rows, so a restart from the checkpoint changes
-nothing.
+Only touched partitions are recomputed and pages are never parsed twice. The log and the cards are
+kept by micro-batch: replaying one after a restart replaces what it wrote before, so a restart from
+the checkpoint changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +43,16 @@ def _overwrite_partitions(df: DataFrame, path: str, by) -> None:
 
 
 def _cards_schema(spark) -> T.StructType:
-    probe = page_cards(spark.createDataFrame([], FETCH_SCHEMA))
-    return T.StructType(probe.schema.fields + [T.StructField("fetched_at", T.TimestampNTZType())])
+    return page_cards(spark.createDataFrame([], FETCH_SCHEMA)).schema
 
 
-def fold_fetches(batch: DataFrame, ws: str, max_page: int = MAX_PAGE) -> None:
+def fold_fetches(batch: DataFrame, batch_id: int, ws: str, max_page: int = MAX_PAGE) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        batch.select(*FETCH_LOG_COLUMNS).write.mode("append").parquet(f"{ws}/fetches")
-        latest = read_pages(batch)
-        cut = page_cards(latest).join(latest.select("page_id", "fetched_at"), "page_id")
-        cut.write.mode("append").partitionBy("platform", "crawl_date").parquet(f"{ws}/cards")
+        number = F.lit(batch_id).alias("batch")
+        _overwrite_partitions(batch.select(*FETCH_LOG_COLUMNS, number), f"{ws}/fetches", ["batch", "crawl_date"])
+        _overwrite_partitions(page_cards(read_pages(batch)).select("*", number), f"{ws}/cards", ["batch", "platform", "crawl_date"])
         touched = [(r.platform, r.crawl_date) for r in batch.select("platform", "crawl_date").distinct().collect()]
         if not touched:
             return
@@ -73,12 +71,13 @@ def _prune(touched):
 
 def _refresh(spark: SparkSession, ws: str, touched, max_page: int) -> None:
     prune = _prune(touched)
-    fetches = spark.read.parquet(f"{ws}/fetches").filter(prune)
+    log_schema = T.StructType([FETCH_SCHEMA[c] for c in FETCH_LOG_COLUMNS])
+    fetches = spark.read.schema(log_schema).parquet(f"{ws}/fetches").filter(prune)
     cards = spark.read.schema(_cards_schema(spark)).parquet(f"{ws}/cards").filter(prune)
     current = (fetches.filter(F.col("status") == 200)
                .groupBy(*C.CRAWL, "page_no")
                .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
-    live = cards.join(current.select("page_id"), "page_id", "left_semi").drop("fetched_at")
+    live = cards.join(current.select("page_id"), "page_id", "left_semi")
     flagged = C.accept_today(live).persist()
     try:
         offers = C.conform_offers(C.crawl_cutoff(flagged, max_page=max_page)).select(*OFFER_KEY, *OFFER_COLUMNS)
@@ -121,14 +120,10 @@ def stream_scrape_pages(spark: SparkSession, source: str, ws: str, checkpoint: s
     checkpoint = checkpoint or f"{ws}/_checkpoint"
     fetched = spark.readStream.schema(FETCH_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = (fetched.writeStream
-             .foreachBatch(lambda df, batch_id: fold_fetches(df, ws, max_page))
+             .foreachBatch(lambda df, batch_id: fold_fetches(df, batch_id, ws, max_page))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    schema = _offers_schema()
-    try:
-        out = spark.read.schema(schema).parquet(f"{ws}/offers")
-    except Exception:
-        out = spark.createDataFrame([], schema)
+    out = store.read_table_or_empty(spark, ws, "offers", _offers_schema())
     return out.filter(F.col("site_id").isNotNull()).select(*OFFER_KEY, *OFFER_COLUMNS)

@@ -91,7 +91,7 @@ def test_daily_loop_equals_closed_form_and_resumes(spark):
     again = daily.daily_etl_run(spark, drops(spark), ws, "2026-01-05", "2026-02-12")
     assert titles(again) == titles(full)
     assert len(store.complete_versions(spark, ws)) == after > versions
-    metrics = spark.read.parquet(f"{ws}/metrics").filter("run_date = '2026-02-10'").first()
+    metrics = daily.merge_metrics(spark, ws).filter("run_date = '2026-02-10'").first()
     assert (metrics.base_rows, metrics.batch_rows, metrics.output_rows) == (4, 1, 1)
     etl = store.read_ledger(spark, ws).filter("stage = 'etl'")
     assert etl.count() == etl.select("site_id", "run_date").distinct().count()
