@@ -66,19 +66,23 @@ def accept_today(cards: DataFrame) -> DataFrame:
     return with_dates.withColumn("accepted", F.coalesce(ok, F.lit(False)))
 
 
-def crawl_cutoff(flagged: DataFrame, pages: DataFrame | None = None, max_page: int = MAX_PAGE) -> DataFrame:
-    """Accepted cards up to each crawl's stop page.
+def crawl_cutoff(flagged: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
+    """Accepted cards up to each crawl's stop page."""
+    return mark_kept(flagged.filter(F.col("page_no") <= max_page), max_page).filter("kept").drop("kept")
+
+
+def mark_kept(flagged: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
+    """Adds `kept`: whether a card is accepted and no later than its crawl's stop page.
 
     `flagged` has `accepted` per real card; placeholders never stop a crawl, so they are not
     needed here. The stop page is the first page whose greatest card_pos is not accepted, else
     `max_page`; accepted cards of the stop page itself stay.
     """
-    read = flagged.filter(F.col("page_no") <= max_page)
     last_pos = F.max("card_pos").over(Window.partitionBy(*CRAWL, "page_no"))
-    stops = (F.col("card_pos") == last_pos) & ~F.col("accepted")
-    stop_page = F.min(F.when(stops, F.col("page_no"))).over(Window.partitionBy(*CRAWL))
-    marked = read.withColumn("stop_page", F.coalesce(stop_page, F.lit(max_page)))
-    return marked.filter(F.col("accepted") & (F.col("page_no") <= F.col("stop_page"))).drop("stop_page")
+    marked = flagged.withColumn("stops", (F.col("card_pos") == last_pos) & ~F.col("accepted"))
+    stop_page = F.min(F.when(F.col("stops"), F.col("page_no"))).over(Window.partitionBy(*CRAWL))
+    last_page = F.least(stop_page, F.lit(max_page))
+    return marked.withColumn("kept", F.col("accepted") & (F.col("page_no") <= last_page)).drop("stops")
 
 
 def stop_pages(flagged: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:

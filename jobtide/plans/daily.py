@@ -120,7 +120,7 @@ def _recorded_version(spark: SparkSession, ws: str) -> str | None:
     return paths[-1] if paths else None
 
 
-def _rows_by_site(spark: SparkSession, paths) -> DataFrame:
+def rows_by_site(spark: SparkSession, paths) -> DataFrame:
     """(version, site_id, rows) of snapshot versions."""
     if not paths:
         return spark.createDataFrame([], "version string, site_id bigint, rows bigint")
@@ -145,7 +145,7 @@ def merge_days(spark: SparkSession, ws: str, batches: DataFrame, due, base: str
         base = path
     if steps:
         chain = spark.createDataFrame([s[:3] for s in steps], "run_date date, version string, previous string")
-        sizes = _rows_by_site(spark, sorted({p for s in steps for p in s[3:] if p}))
+        sizes = rows_by_site(spark, sorted({p for s in steps for p in s[3:] if p}))
         counts = batches.groupBy(F.col("drop_date").alias("run_date"), "site_id").agg(F.count("*").alias("batch_rows"))
         entries = (counts.join(F.broadcast(chain), "run_date")
                    .join(sizes.withColumnRenamed("rows", "output_rows"), ["version", "site_id"], "left")
@@ -187,6 +187,19 @@ def daily_etl(spark: SparkSession, folder: str, start: str = SPAN_START, run_dat
     return daily_etl_run(spark, read_table(spark, folder, "offer_drops"), ws, start, run_date)
 
 
+def replay(spark: SparkSession, pages: DataFrame, ws: str, run_date=RUN_DATE) -> DataFrame:
+    """Scrape all crawls up to `run_date` into drop files and merge those day by day, each as landed on its day.
+
+    Repeating it in the same workspace scrapes anew, replaces the drops and merges them from the start.
+    """
+    rows = _staged(scrape_all_days(pages.filter(F.col("crawl_date") <= F.lit(_day(run_date)))), f"{ws}/scraped")
+    root = f"{ws}/replays/{uuid.uuid4().hex[:12]}"
+    if rows.isEmpty():
+        return store.read_version(spark, None)
+    drop_files.write_drops(rows.select("site_id", *OFFER_COLUMNS), f"{root}/drops")
+    return daily_etl_run(spark, drop_files.read_landed_drops(spark, f"{root}/drops", on_own_day=True), root, dt.date(1900, 1, 1), run_date)
+
+
 def run_daily(spark: SparkSession, folder: str, run_date: str = RUN_DATE, workspace: str | None = None) -> DataFrame:
     """Production chain for `run_date`: the three portals' pages to drops, then the merge.
 

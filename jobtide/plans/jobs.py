@@ -143,11 +143,10 @@ def province_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per portal, how many good drop rows name a known province exactly, only after stripping
     and folding accents and case, or not at all (NULL included): the size of the province cleanup.
 
-    The 52-row province table is joined twice, by name and by folded key; the folded keys are
-    made distinct first, so neither join can repeat a drop row. Counting is one hash aggregate
-    per portal, combined map-side.
+    Rows are counted by portal and name first, so that accents are folded once per name. The 52-row
+    province table is joined twice, by name and by folded key, both distinct.
     """
-    rows = D.skip_bad_drops(_drops(spark, folder)).select("Plataforma", "Provincia")
+    rows = D.skip_bad_drops(_drops(spark, folder)).groupBy("Plataforma", "Provincia").agg(F.count("*").alias("n"))
     provinces = read_table(spark, folder, "provinces")
     exact = provinces.select(F.col("name").alias("Provincia"), F.lit(True).alias("_exact")).distinct()
     folded = provinces.select(province_key("name").alias("_key")).distinct().withColumn("_folded", F.lit(True))
@@ -157,10 +156,10 @@ def province_coverage(spark: SparkSession, folder: str) -> DataFrame:
     is_exact = F.coalesce("_exact", F.lit(False))
     is_folded = ~is_exact & F.coalesce("_folded", F.lit(False))
     return (matched.groupBy("Plataforma")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count(F.when(is_exact, True)).alias("exact_rows"),
-                 F.count(F.when(is_folded, True)).alias("folded_rows"),
-                 F.count(F.when(~is_exact & ~is_folded, True)).alias("unmatched_rows")))
+            .agg(F.sum("n").alias("rows"),
+                 F.sum(F.when(is_exact, F.col("n")).otherwise(0)).alias("exact_rows"),
+                 F.sum(F.when(is_folded, F.col("n")).otherwise(0)).alias("folded_rows"),
+                 F.sum(F.when(~is_exact & ~is_folded, F.col("n")).otherwise(0)).alias("unmatched_rows")))
 
 
 # Ledger -----------------------------------------------------------------------------------
