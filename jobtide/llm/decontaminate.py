@@ -150,7 +150,7 @@ def _merged() -> Column:
 
 
 def remove_spans(text: Column, spans: Column) -> Column:
-    """The text without the characters from the first to the last word of each span."""
+    """The text without the words of each span and the signs right before them."""
     # Word number i ends the i-th piece when the text is split after each word.
     pieces = F.regexp_extract_all(text, F.lit(r"([^\x30-\x39A-Za-z\x80-\x{10FFFF}]*[\x30-\x39A-Za-z\x80-\x{10FFFF}]+|[^\x30-\x39A-Za-z\x80-\x{10FFFF}]+$)"), F.lit(1))
     kept = F.filter(pieces, lambda _, i: ~F.exists(spans, lambda s: (i >= s["start"]) & (i < s["stop"])))
@@ -171,5 +171,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops contaminated documents; others keep their text."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    whole = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    return find_contamination(whole, spark.read.parquet(f"{folder}/benchmark.parquet")).where(~F.col("contaminated")).select("_row.*")

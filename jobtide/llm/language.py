@@ -219,4 +219,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without any recognisable language: no text, or no letter in it."""
     net = fit(docs.where(~held_out()))
-    return identify_language(docs, net).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return docs.where(predict(net, F.col("text"))["language"] != UNKNOWN)

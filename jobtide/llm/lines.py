@@ -58,8 +58,8 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lines = docs.sparkSession.read.parquet(f"{folder}/lines")
     boilerplate_lines(lines, folder, min_sites).write.parquet(f"{folder}/boilerplate")
     boilerplate = docs.sparkSession.read.parquet(f"{folder}/boilerplate")
-    dropped = (lines.join(boilerplate, _LINE).where("key != first").groupBy("key").agg(F.collect_set("pos").alias("_dropped")))
-    split = docs.withColumn("_lines", _lines_of(F.col(text))).drop(text).join(dropped, F.col(key) == F.col("key"), "left").drop(dropped["key"])
+    dropped = (lines.join(boilerplate, _LINE).where("key != first").groupBy(F.col("key").alias("_key")).agg(F.collect_set("pos").alias("_dropped")))
+    split = docs.withColumn("_lines", _lines_of(F.col(text))).drop(text).join(dropped, F.col(key) == F.col("_key"), "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     whole = F.array_join("_lines", "\n")
     cut = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
@@ -77,5 +77,6 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops boilerplate lines and brings n_chars up to date; every document stays."""
-    return (remove_boilerplate(docs).withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    whole = docs.select("doc_id", "text", "source", F.struct("*").alias("_row"))
+    size = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("_row.n_chars"))
+    return remove_boilerplate(whole).select(F.col("_row").withField("text", F.col("text")).withField("n_chars", size).alias("_row")).select("_row.*")
