@@ -1,7 +1,10 @@
 """Text columns as numpy byte arrays, without a Python string for each row."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -22,3 +25,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 #: Each byte with A-Z in lower case.
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[pa.Array]:
+    """The column in parts of about `size` bytes; a longer text makes a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, side="right")))
+        yield texts[first:last]
+        first = last

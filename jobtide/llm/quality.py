@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.buffers import utf8
+from jobtide.llm.buffers import slices, utf8
 from jobtide.llm.words import WORDS_PER_BLOCK, WordColumn
 from jobtide.udf import ship_by_value
 
@@ -51,6 +51,13 @@ class Rows:
 
 
 def text_rows(texts: pa.Array) -> Rows:
+    """The features of each whole text, found for some MB of texts at a time."""
+    parts = [_text_rows(part) for part in slices(texts)] or [_text_rows(texts)]
+    sizes = np.concatenate([np.diff(p.offsets) for p in parts])
+    return Rows(np.concatenate([p.features for p in parts]), np.concatenate([[0], np.cumsum(sizes)]))
+
+
+def _text_rows(texts: pa.Array) -> Rows:
     """The distinct words and word beginnings of each text, and its shares of capitals, signs and distinct words, in steps."""
     data, offsets = utf8(texts)
     column = WordColumn(texts)
@@ -73,7 +80,7 @@ def text_rows(texts: pa.Array) -> Rows:
         keys.append(np.arange(len(texts), dtype=np.uint64) << np.uint64(FEATURE_BITS) | steps)
     keys = np.unique(np.concatenate(keys))
     owner = (keys >> np.uint64(FEATURE_BITS)).astype(np.int64)
-    return Rows((keys & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64), np.searchsorted(owner, np.arange(len(texts) + 1)))
+    return Rows((keys & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int32), np.searchsorted(owner, np.arange(len(texts) + 1)))
 
 
 def page_features(source: str = "source", lang: str = "lang", size: str = "n_chars") -> Column:
