@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding by a batched Viterbi search.
 
-A column's texts are cut into words, and each distinct word of a batch is segmented once. Words of
+A column's texts are cut into words, and each distinct word is segmented once for as long as a
+task remembers it. Words of
 equal length advance together: at every length, hashes of all their substrings are looked up among
 the sorted hashes of the vocabulary's pieces, and for every position the best-scoring way to reach
 it is kept with a pointer back. Characters without a piece are spelt in byte pieces, so decoding
@@ -11,6 +12,7 @@ instead. There the same search runs under a constraint: a piece may follow anoth
 would leave the two apart. Exactly one path obeys it, the one that merging builds.
 """
 
+import contextlib
 import os
 from dataclasses import dataclass
 
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as models
 
-from jobtide.llm.buffers import utf8
+from jobtide.llm.buffers import slices, utf8
 from jobtide.llm.words import powers
 from jobtide.udf import ship_by_value
 
@@ -33,6 +35,10 @@ UNKNOWN_PENALTY = 10.0
 PAD = 16
 #: Bytes of words that advance together at most.
 GROUP_BYTES = 1 << 20
+#: Bytes of text whose words are looked up at a time, and the different words that a task remembers.
+SLICE_BYTES, KNOWN_WORDS = 1 << 21, 300_000
+#: Ids that are turned into text at a time.
+SLICE_IDS = 1 << 20
 
 
 @dataclass
@@ -126,6 +132,30 @@ class Merges:
         return out
 
 
+class Collision(Exception):
+    """Two different words had the same hash."""
+
+
+class Known:
+    """Segmented words by their sorted keys: the ids of word i are the counts[i] from begins[i] on."""
+
+    def __init__(self, step: int = HASH_STEPS[0]):
+        self.step = step
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        begins = np.cumsum(counts) - counts + len(self.ids)
+        self.keys, self.ids = np.concatenate([self.keys, keys]), np.concatenate([self.ids, ids])
+        order = np.argsort(self.keys, kind="stable")
+        self.keys = self.keys[order]
+        self.begins, self.counts = np.concatenate([self.begins, begins])[order], np.concatenate([self.counts, counts])[order]
+
+
 class Codec:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = v = vocabulary
@@ -155,18 +185,25 @@ class Codec:
                 first[keys >> np.uint64(48)] = True
                 self.tables[step, size] = keys[order], ids[order], first
         self.lengths = sorted({size for _, size in self.tables})
+        self.known = Known()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the n + 1 offsets of the texts' ids."""
+        parts = [self._encode_part(part) for part in slices(texts)]
+        sizes = np.concatenate([[0], *(np.diff(places) for _, places in parts)])
+        return np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)]), np.cumsum(sizes)
+
+    def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8(texts)
         if self.vocabulary.dummy_prefix:
             filled = np.flatnonzero(np.diff(offsets))
             data = np.insert(data, offsets[filled], 0x20)
             offsets = offsets + np.concatenate([[0], np.cumsum(np.diff(offsets) > 0)])
         for step in HASH_STEPS:
-            ids, places = self._encode(data, offsets, step)
-            if np.array_equal(self.bytes_of(ids), data):
-                return ids, places
+            if step != self.known.step:  # its words are known by other keys
+                self.known = Known(step)
+            with contextlib.suppress(Collision):
+                return self._encode(data, offsets, step)
         raise RuntimeError("encoding this batch doesn't give back its texts")
 
     def bytes_of(self, ids: np.ndarray) -> np.ndarray:
@@ -180,16 +217,33 @@ class Codec:
         begins[1:] &= ~space[:-1] | alone[1:]
         begins[1:] |= alone[:-1]
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
-        starts = np.flatnonzero(begins)
-        sizes = np.diff(np.append(starts, len(data)))
+        starts = np.append(np.flatnonzero(begins), len(data))
+        n, first, parts, counts = len(starts) - 1, 0, [], np.zeros(len(starts), np.int64)
+        while first < n:
+            last = min(n, max(first + 1, int(np.searchsorted(starts, starts[first] + SLICE_BYTES))))
+            ids, counts[first + 1 : last + 1] = self._look_up(data[starts[first] : starts[last]], starts[first : last + 1] - starts[first], step)
+            parts.append(ids)
+            first = last
+        return np.concatenate(parts), np.cumsum(counts)[np.searchsorted(starts, offsets)]
+
+    def _look_up(self, data: np.ndarray, places: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between `places`, and how many each word has."""
+        starts, sizes = places[:-1], np.diff(places)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * powers(step, len(data)), out=sums[1:])
-        keys = (sums[starts + sizes] - sums[starts]) * powers(pow(step, -1, 1 << 64), len(data))[starts]
-        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        ids, counts = self._segment(data, starts[first], sizes[first], step)
-        begin = np.cumsum(counts) - counts
-        places = np.concatenate([[0], np.cumsum(counts[which])])
-        return ids[_ranges(begin[which], counts[which])], places[np.searchsorted(starts, offsets)]
+        keys = (sums[places[1:]] - sums[starts]) * powers(pow(step, -1, 1 << 64), len(data))[starts]
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        new = np.flatnonzero(~self.known.holds(keys))
+        if len(new):
+            self.known.add(keys[new], *self._segment(data, starts[first[new]], sizes[first[new]], step))
+        at = np.searchsorted(self.known.keys, keys)[which]
+        counts = self.known.counts[at]
+        ids = self.known.ids[_ranges(self.known.begins[at], counts)]
+        if not np.array_equal(self.bytes_of(ids), data):
+            raise Collision
+        if len(self.known.keys) > KNOWN_WORDS:
+            self.known = Known(step)
+        return ids, counts
 
     def _segment(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each word, one after the other, and their numbers."""
@@ -230,15 +284,14 @@ class Codec:
         best = np.zeros((length + 1, n), np.float32)
         back = np.zeros((length + 1, n), np.int32)
         for end in range(1, length + 1):
+            if self.merges:
+                back[end] = self._only_piece(words, found, back, end)
+                continue
             byte = words[:, end - 1]
             score, piece = best[end - 1] + self.byte_scores[byte], self.vocabulary.byte_ids[byte]
             for size, pieces in found.items():  # of equal scores, the longest last piece wins
                 if size <= end:
                     own = pieces[end - size]
-                    if self.merges and size < end:
-                        follows = np.flatnonzero(own >= 0)
-                        own = own.copy()
-                        own[follows[~self.merges.apart(back[end - size][follows], own[follows])]] = -1
                     reached = np.where(own >= 0, best[end - size] + self.scores[own], -np.inf).astype(np.float32)
                     better = reached >= score
                     score, piece = np.where(better, reached, score), np.where(better, own, piece)
@@ -253,6 +306,18 @@ class Codec:
             path = self._merge_spaces(words, sizes, path)
         return path[path >= 0], (path >= 0).sum(axis=1)
 
+    def _only_piece(self, words: np.ndarray, found: dict[int, np.ndarray], back: np.ndarray, end: int) -> np.ndarray:
+        """The one piece per word that ends at `end` and stays apart from the piece before it."""
+        chosen, open_ = self.vocabulary.byte_ids[words[:, end - 1]], np.ones(len(words), bool)
+        for size in reversed(found):  # mostly the longest, so few are left to try after it
+            if size <= end:
+                own = found[size][end - size]
+                at = np.flatnonzero((own >= 0) & open_)
+                if size < end and len(at):
+                    at = at[self.merges.apart(back[end - size][at], own[at])]
+                chosen[at], open_[at] = own[at], False
+        return chosen
+
     def _merge_spaces(self, words: np.ndarray, sizes: np.ndarray, path: np.ndarray) -> np.ndarray:
         runs = np.flatnonzero((words[:, :2] == 0x20).sum(axis=1) == 2)
         own = [self.merges.ids_of(words[i, : sizes[i]].tobytes().decode(errors="replace")) for i in runs.tolist()]
@@ -264,7 +329,8 @@ class Codec:
 
     def decode(self, ids: np.ndarray, places: np.ndarray) -> list[str]:
         """The texts of ids[places[i]:places[i + 1]]."""
-        data, ends = self.bytes_of(ids).tobytes(), np.concatenate([[0], np.cumsum(self.sizes[ids])])[places]
+        parts = [self.bytes_of(ids[at : at + SLICE_IDS]).tobytes() for at in range(0, len(ids), SLICE_IDS)]
+        data, ends = b"".join(parts), np.concatenate([[0], np.cumsum(self.sizes[ids])])[places]
         texts = [data[a:b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return [t.removeprefix(" ") for t in texts] if self.vocabulary.dummy_prefix else texts
 
@@ -318,11 +384,28 @@ def decode(ids: Column, codec: Codec) -> Column:
     return of(ids)
 
 
+def round_trip(text: Column, codec: Codec) -> Column:
+    """A struct of each text's ids and `exact`, whether decoding them gives the text back."""
+    ship_by_value()
+
+    @F.arrow_udf("struct<ids: array<int>, exact: boolean>")
+    def of(texts: pa.Array) -> pa.Array:
+        parts = []
+        for part in slices(texts):
+            ids, places = codec.encode(part)
+            exact = [a == (b or "") for a, b in zip(codec.decode(ids, places), part.to_pylist(), strict=True)]
+            lists = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(ids, pa.int32()), mask=part.is_null())
+            parts.append(pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["ids", "exact"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("exact", pa.bool_())]))
+
+    return of(text)
+
+
 def encoded_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Encodes every document and decodes it again: doc_id, ids, n_ids, and whether the text came back."""
     codec = load_codec(model_path)
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").withColumn("ids", encode(F.col("text"), codec))
-    return docs.select("doc_id", "ids", F.size("ids").alias("n_ids"), decode(F.col("ids"), codec).eqNullSafe(F.col("text")).alias("exact"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", round_trip(F.col("text"), codec).alias("trip"))
+    return docs.select("doc_id", "trip.ids", F.size("trip.ids").alias("n_ids"), "trip.exact")
 
 
 def add_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
