@@ -4,13 +4,10 @@ import sys
 import unicodedata
 from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jobtide.schema import SD
-from jobtide.udf import ship_by_value
 
 # The characters Python's str.strip() removes: ASCII controls TAB..CR and FS..US, space, NEL,
 # no-break space, Ogham space, the U+2000 spaces, line and paragraph separators, narrow no-break,
@@ -37,24 +34,26 @@ def _fold_tables():
     """Build the accent-folding tables from the Unicode database.
 
     Every code point whose canonical decomposition, minus its Mn marks, is one character goes
-    into a translate() map; the few whose result is several characters (Hangul syllables and
-    some Indic vowel signs) are listed so those rows take the exact Python path. The marks are
-    listed too, as Java's own Unicode tables are older and miss some.
+    into a translate() map. The others (Hangul syllables and some Indic vowel signs) give several
+    characters: for them there is one map per place in the result, and a class that finds them.
+    The marks are listed too, as Java's own Unicode tables are older and miss some.
     """
-    src, dst, multi = [], [], []
+    src, dst, several, marks = [], [], {}, []
     for cp in range(sys.maxunicode + 1):
         ch = chr(cp)
+        if unicodedata.category(ch) == "Mn":
+            marks.append(ch)
         nfd = unicodedata.normalize("NFD", ch)
-        if nfd == ch:
-            continue
         folded = "".join(x for x in nfd if unicodedata.category(x) != "Mn")
-        if len(folded) == 1:
+        if nfd != ch and len(folded) == 1:
             src.append(ch)
             dst.append(folded)
-        elif len(folded) > 1:
-            multi.append(ch)
-    marks = [chr(cp) for cp in range(sys.maxunicode + 1) if unicodedata.category(chr(cp)) == "Mn"]
-    return "".join(src), "".join(dst), _char_class(multi), _char_class(marks)
+        elif nfd != ch and folded:
+            several[ch] = folded
+    # translate() deletes characters beyond the end of its replacements, so the longest come first.
+    order = sorted(several, key=lambda ch: -len(several[ch]))
+    places = ["".join(several[ch][i:i + 1] for ch in order) for i in range(len(several[order[0]]))]
+    return "".join(src), "".join(dst), "".join(order), places, _char_class(order), _char_class(marks)
 
 
 def _char_class(chars):
@@ -71,32 +70,15 @@ def _char_class(chars):
     return "[" + "".join(ranges) + "]"
 
 
-def fold_accents_py(s):
-    """Plain Python form of the fold for one string: NFD, then drop every Mn character."""
-    if s is None:
-        return None
-    return "".join(x for x in unicodedata.normalize("NFD", s) if unicodedata.category(x) != "Mn")
-
-
-def _fold_accents_batch(s: pd.Series) -> pd.Series:
-    return pd.Series([fold_accents_py(x) for x in s], dtype=object)
-
-
-@lru_cache(maxsize=1)
-def _fold_accents_udf():
-    ship_by_value()
-    return F.pandas_udf(_fold_accents_batch, T.StringType())
-
-
 def strip_accents(c) -> Column:
-    """NFD-decompose and remove combining marks (Mn); nothing is recomposed.
-
-    Runs as translate() plus a regex on the JVM. Only strings holding a character that
-    decomposes into several base characters are sent, through Arrow, to Python's
-    unicodedata; all other rows reach the Python step as NULL.
-    """
+    """NFD-decompose and remove combining marks (Mn); nothing is recomposed."""
     col = F.col(c) if isinstance(c, str) else c
-    src, dst, multi_class, marks_class = _fold_tables()
-    jvm = F.regexp_replace(F.translate(col, src, dst), marks_class, "")
-    needs_python = col.rlike(multi_class)
-    return F.when(needs_python, _fold_accents_udf()(F.when(needs_python, col))).otherwise(jvm)
+    src, dst, order, places, several, marks = _fold_tables()
+    folded = F.translate(col, src, dst)
+
+    def expand(ch: Column) -> Column:
+        return F.when(ch.rlike(several), F.concat(*[F.translate(ch, order, p) for p in places])).otherwise(ch)
+
+    # Only the few texts with such a character are taken apart.
+    expanded = F.when(folded.rlike(several), F.array_join(F.transform(F.split(folded, ""), expand), "")).otherwise(folded)
+    return F.regexp_replace(expanded, marks, "")

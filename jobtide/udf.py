@@ -1,6 +1,6 @@
 """Shipping the package's Python helpers to executors.
 
-The HTML and accent UDFs call code in this package. Registering the package for pickling by
+UDFs call code in this package. Registering the package for pickling by
 value lets executors run them even where the package is not installed; where it is installed
 this is harmless.
 """

@@ -1,6 +1,8 @@
 """Vector tests for the column functions, on rows built here."""
 
 import datetime as dt
+import sys
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,11 +153,27 @@ def test_is_iso_date(spark, value, expected):
     assert one(spark, value, FN.is_iso_date("s")) is expected
 
 
+def fold(s):
+    return "".join(x for x in unicodedata.normalize("NFD", s) if unicodedata.category(x) != "Mn")
+
+
+def test_strip_accents_of_every_character(spark):
+    known = [chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) not in ("Cs", "Cn", "Co")]
+    texts = ["".join(f"{ch}x" for ch in known[i:i + 500]) for i in range(0, len(known), 500)]
+    frame = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert all(r.folded == fold(r.s) for r in frame.select("s", FN.strip_accents("s").alias("folded")).collect())
+
+
+@pytest.mark.parametrize("value, expected", [
+    ("/img/logo_acme_RPO.svg", "Acme rpo"), ("/img/acme.png", "Acme.png"), ("/img/logo_ßeta_ΑΣ.svg", "ßeta ασ"), (None, "Sin Data")])
+def test_company_case_changes_one_character_to_one(spark, value, expected):
+    assert one(spark, value, FN.company_from_logo("s")) == expected
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_province_coverage_equals_brute_force(spark, data_dir, scale):
     import duckdb
 
-    from jobtide.functions.text import fold_accents_py
     from jobtide.plans import jobs
     from jobtide.sources import drops as D
     from jobtide.sources.tables import read_table
@@ -163,7 +181,7 @@ def test_province_coverage_equals_brute_force(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
 
     def key(s):
-        return None if s is None else fold_accents_py(s.strip()).lower()
+        return None if s is None else fold(s.strip()).lower()
 
     names = [r[0] for r in duckdb.sql(f"SELECT name FROM read_parquet('{folder}/provinces.parquet')").fetchall()]
     keys = {key(n) for n in names}
