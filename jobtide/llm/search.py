@@ -2,8 +2,8 @@
 
 Documents are searched in shards. A shard's inverted index cuts its documents into blocks and keeps,
 for each word and block, the most that the word can add to a score there. The sum of these maxima
-bounds all scores in a block, so a query goes through the blocks from the highest bound down and
-stops where no document can enter its results any more. Word weights come from statistics of all
+bounds all scores in a block, so a query first searches the blocks of the highest bounds and then
+only those where a document can still enter its results. Word weights come from statistics of all
 documents, which makes scores comparable between shards and the merged top k exact.
 
 A document's blocks hold neighbours of similar vocabulary and length, which keeps the bounds close.
@@ -23,6 +23,8 @@ from jobtide.udf import ship_by_value
 K = 10
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, BLOCK_DOCUMENTS = 16384, 32
+#: Blocks that are searched before any can be ruled out.
+FIRST_BLOCKS = 8
 #: Queries that are searched for in one pass over the documents.
 QUERIES_PER_PASS = 10_000
 
@@ -99,25 +101,21 @@ class Shard:
         entries = _ranges(self.entries[words], self.entries[words + 1] - self.entries[words])
         blocks = self.blocks[entries]
         bounds = np.bincount(blocks, self.most[entries], self.n_blocks) * (1 + 1e-9)
-        order = np.argsort(-bounds)
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        ids, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        while at < len(order) and bounds[order[at]] > 0 and (len(ids) < k or bounds[order[at]] >= scores[-1]):
-            end = at + step
-            if len(ids) == k:  # no further than where the bounds fall below the worst result
-                end = min(end, int(np.searchsorted(-bounds[order], -scores[-1], side="right")))
-            own = entries[(rank[blocks] >= at) & (rank[blocks] < end)]
-            postings = _ranges(self.starts[own], self.sizes[own])
-            # Documents are numbered by their block's rank, so that only the blocks at hand take room.
-            local = (rank[self.places[postings] // BLOCK_DOCUMENTS] - at) * BLOCK_DOCUMENTS + self.places[postings] % BLOCK_DOCUMENTS
-            sums = np.bincount(local, self.impacts[postings], 1)
-            found = np.flatnonzero(sums > 0 if len(ids) < k else sums >= scores[-1])
-            place = order[at + found // BLOCK_DOCUMENTS] * BLOCK_DOCUMENTS + found % BLOCK_DOCUMENTS
-            ids, scores = np.concatenate([ids, self.ids[place]]), np.concatenate([scores, sums[found]])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, at, step = ids[best], scores[best], end, step * 8
-        return ids, scores
+        # The most promising blocks set a threshold; all blocks that can reach it follow at once.
+        first = np.zeros(self.n_blocks, bool)
+        first[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
+        ids, scores = self._best(entries[first[blocks]], np.zeros(0, np.int64), np.zeros(0), k)
+        reach = ~first & (bounds >= (scores[-1] if len(scores) == k else 0))
+        return self._best(entries[reach[blocks]], ids, scores, k)
+
+    def _best(self, entries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best of the given results and the documents with postings in `entries`."""
+        postings = _ranges(self.starts[entries], self.sizes[entries])
+        sums = np.bincount(self.places[postings], self.impacts[postings])
+        found = np.flatnonzero((sums > 0) & (sums >= (scores[-1] if len(scores) == k else 0)))
+        ids, scores = np.concatenate([ids, self.ids[found]]), np.concatenate([scores, sums[found]])
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best]
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
