@@ -24,7 +24,7 @@ FEATURE_BITS = 18
 #: Bytes of the word beginnings that are features beside whole words.
 BEGINNING = 5
 #: Labelled documents to learn from, and unlabelled ones to exchange labels on, on average at most.
-LABELLED, UNLABELLED = 8000, 4000
+LABELLED, UNLABELLED = 16_000, 4000
 ROUNDS = 3
 #: A pseudo-label is given from this probability on.
 CONFIDENT = 0.97
@@ -112,8 +112,13 @@ class View:
         return self.scale * (self.bias + rows.sums(self.weights)) + self.shift
 
 
-def learn(rows: Rows, good: np.ndarray, passes: int = 5, batch: int = 32, rate: float = 0.1, sparsity: float = 1.0, seed: int = 3) -> View:
-    """Logistic regression by follow-the-regularized-leader steps, which leave rare features at zero."""
+def learn(rows: Rows, good: np.ndarray, passes: int = 5, batch: int = 32, rate: float = 1.0, seed: int = 3) -> View:
+    """Logistic regression by follow-the-regularized-leader steps.
+
+    A feature keeps weight zero until its summed errors stand out from chance, which grows with the
+    root of the number of rows. So a few telling words aren't outvoted by many ordinary ones.
+    """
+    sparsity = np.sqrt(len(good)) / 10
     rng = np.random.default_rng(seed)
     size = 1 << FEATURE_BITS
     pull, squares, weights = np.zeros(size), np.zeros(size), np.zeros(size)
