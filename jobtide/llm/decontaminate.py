@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.llm.buffers import slices
 from jobtide.llm.words import WORD, WordColumn
 from jobtide.udf import ship_by_value
 
@@ -98,7 +99,7 @@ def scanner(items: list[tuple[str, str]], text: Column) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
         if not windows:
             windows.append(Windows(items))
-        return _scan(texts, windows[0])
+        return pa.concat_arrays([_scan(part, windows[0]) for part in slices(texts)] or [_scan(texts, windows[0])])
 
     return scan(text)
 

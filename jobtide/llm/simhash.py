@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.buffers import LOWER, utf8
+from jobtide.llm.buffers import LOWER, slices, utf8
 from jobtide.llm.components import components
 from jobtide.sources.workspace import new_workspace
 from jobtide.udf import ship_by_value
@@ -110,7 +110,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array(fingerprints(texts, shingle_words).astype(np.uint64).view(np.int64))
+        parts = [fingerprints(part, shingle_words) for part in slices(texts)]
+        return pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))
 
     return of(text)
 
