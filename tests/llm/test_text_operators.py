@@ -165,6 +165,15 @@ def test_boilerplate_stays_in_one_document(spark):
     assert lines.remove_boilerplate(docs.limit(0)).isEmpty()
 
 
+def test_long_lines_need_few_sites(spark):
+    passage, short = " ".join(f"word{i}" for i in range(51)), " ".join(f"word{i}" for i in range(50))
+    # Most copies of the passage stand on one site.
+    sites = ["hot"] * 7 + ["other"]
+    rows = [(i, f"own {i}\n{passage}\n{short}\nalone {passage if site == 'hot' else ''}", "en", site, 1) for i, site in enumerate(sites)]
+    got = {r.doc_id: r.text for r in lines.remove_boilerplate(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert got == {i: text if i == 0 else text.replace(f"\n{passage}\n", "\n") for i, text, *_ in rows}
+
+
 # Language
 
 def test_language_of_held_out_texts(spark, scratch):
