@@ -9,7 +9,8 @@ tokens inside it whose text never changes belong to the template too. What is le
 
 Vectors are compared by a hash that aggregation adds up over the pages, so a host of any size costs
 one row per token and task. Elements that say what they are (menus, footers, adverts, forms, reader
-comments and so on) count nowhere.
+comments and so on) count nowhere, unless the page's article or most of its text is in them: class
+names are often put on wrappers too.
 """
 
 import html
@@ -39,38 +40,83 @@ _ARTICLES = frozenset(("article", "main"))
 #: An opening tag ends the open elements on the right, up to the next container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NOT_TEXT = frozenset("head nav footer aside form button select dialog menu".split())
-#: Words in a class, id or role that mark an element as something other than the article.
-_ASIDE = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
+#: Names that mark an element as something other than the article, alone or with a part after or a place before them.
+_ASIDE_WORDS = """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion
-    related share sharing sidebar social sponsor sponsored subscribe""".split())
+    related share sharing sidebar social sponsor sponsored subscribe""".split()
+_PARTS = [*_ASIDE_WORDS, *"area articles bar block body box buttons form icons links list posts section signup slot thread unit widget".split()]
+_PLACES = "bottom left main mobile page post primary right secondary site top".split()
+_ASIDE = frozenset([*_ASIDE_WORDS, *(f"{w}-{x}" for w in _ASIDE_WORDS for x in _PARTS), *(f"{x}-{w}" for w in _ASIDE_WORDS for x in _PLACES)])
 
 
 def _name(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's part of a token, and whether it is set apart from the article."""
+    """The element's part of a token, and whether its class, id or role names something other than the article."""
     if not attributes.strip() or tag in ("html", "body"):  # whose classes often name the single page
-        return tag, tag in _NOT_TEXT
+        return tag, False
     found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)}
-    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(found.values())).lower()))
-    return f"{tag}.{found['class']}" if "class" in found else tag, tag in _NOT_TEXT or bool(words & _ASIDE)
+    names = re.sub(r"([a-z])([A-Z])", r"\1-\2", " ".join(found.values())).lower().replace("_", "-").split()
+    return f"{tag}.{found['class']}" if "class" in found else tag, not _ASIDE.isdisjoint(names)
 
 
 class Element:
-    """An open element. inside: it lies in an article; size, headings and text sum up what it holds."""
+    """An element. apart: it is no part of the text; named: its names say so; inside: it lies in an article.
 
-    __slots__ = ("apart", "around", "headings", "inside", "kept", "size", "tag", "text", "token")
+    size, headings and text sum up what it holds.
+    """
+
+    __slots__ = ("apart", "around", "headings", "inside", "kept", "named", "size", "tag", "text", "token")
 
-    def __init__(self, tag: str, around: "Element | None", token: int, apart: bool):
-        self.tag, self.around, self.token = tag, around, token
-        self.apart = apart or around is not None and around.apart
+    def __init__(self, tag: str, around: "Element | None", token: int, named: bool):
+        self.tag, self.around, self.token, self.named = tag, around, token, named
+        self.apart = tag in _NOT_TEXT or around is not None and around.apart
         self.inside = around is not None and (around.inside or around.tag in _ARTICLES)
         self.size, self.headings, self.text, self.kept = 0, 0, 0, None
 
 
-def read(page: str) -> Iterator[tuple[str, Element, str]]:
-    """Walks a page: ('text', element around it, text), ('break', element, '') and ('end', element, '').
+def read(page: str) -> list[tuple[str, Element, str]]:
+    """What a page holds, in order: ('text', element around it, text), ('break', element, '') and ('end', element, '').
 
     Never fails: unclosed elements end with the page, and stray end tags are skipped.
     """
+    steps = list(_walk(page))
+    elements = [element for what, element, _ in steps if what == "end"]  # inner ones first
+    if any(e.named for e in elements):
+        _set_apart(steps, elements)
+    return steps
+
+
+def _around(element: Element | None) -> Iterator[Element]:
+    """The element and all that it lies in."""
+    while element is not None:
+        yield element
+        element = element.around
+
+
+def _set_apart(steps: list[tuple[str, Element, str]], elements: list[Element]) -> None:
+    """Sets named elements apart, but none that holds the page's article, its heading or most of its text."""
+    sizes: dict[Element, int] = {}
+    total = 0
+    for what, element, text in steps:
+        if element.apart:
+            continue
+        if what == "text":
+            size = len("".join(text.split()))
+            total += size
+            sizes[element] = sizes.get(element, 0) + size
+        elif what == "end":
+            sizes[element.around] = sizes.get(element.around, 0) + sizes.setdefault(element, 0)
+    headings = [e for e in elements if e.tag == "h1" and not e.apart]
+    with_heading = {x for h in headings for x in _around(h)}
+    articles = [e for e in elements if e.tag in _ARTICLES and not e.apart]
+    kept = set(_around(max(articles, key=lambda e: (e in with_heading, sizes[e]), default=None)))
+    if headings and all(any(x.named for x in _around(h)) for h in headings):
+        # Of several, the page's own is the one with the most text around it; others may stand in a banner.
+        kept.update(_around(max(headings, key=lambda h: max(sizes[x] for x in _around(h) if x.named))))
+    for e in reversed(elements):  # outer ones first
+        e.apart = e.apart or e.around.apart or e.named and e not in kept and 2 * sizes[e] <= total
+
+
+def _walk(page: str) -> Iterator[tuple[str, Element, str]]:
     stack = [Element("", None, 0, False)]
 
     def close(depth: int) -> Iterator[tuple[str, Element, str]]:
@@ -101,8 +147,8 @@ def read(page: str) -> Iterator[tuple[str, Element, str]]:
                 if stack[i].tag in _CONTAINERS or stack[i].tag in ("ul", "ol", "dl"):
                     break
             around = stack[-1]
-            name, apart = _name(tag, attributes)
-            stack.append(Element(tag, around, xxhash.xxh64_intdigest(f"{around.token}/{name}") >> 1, apart))
+            name, named = _name(tag, attributes)
+            stack.append(Element(tag, around, xxhash.xxh64_intdigest(f"{around.token}/{name}") >> 1, named))
             if tag == "header" and not stack[-1].inside:  # of the page, not of an article
                 stack[-1].apart = True
     if at < len(page):
@@ -165,12 +211,8 @@ def main_text(page: str, slot: int | None, constant: frozenset[int] = frozenset(
     return " ".join(t for t in texts if t)
 
 
-def _in(element: Element | None, tokens: frozenset[int]) -> bool:
-    while element is not None:
-        if element.token in tokens:
-            return True
-        element = element.around
-    return False
+def _in(element: Element, tokens: frozenset[int]) -> bool:
+    return any(e.token in tokens for e in _around(element))
 
 
 def host_of(url: Column) -> Column:

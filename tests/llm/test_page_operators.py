@@ -28,6 +28,10 @@ def page(n, article, body_class="", notice=""):
     ("<body><p>a < b &lt; c</p><script>if (a</p><p>) x</script><!-- <p>no</p> --><p>d", "a < b < c d"),
     ("<main><form><p>name</p></form><aside>see</aside><section class='cookie-notice'>ok</section>kept</main>", "kept"),
     ("<article><header>Title</header>text<p title='a > b'>more", "Title text more"),
+    ("<div class='content has-sidebar'><h1>T</h1><p>text</div>", "T text"), ("<article class='post category-social comments-open'>text</article>", "text"),
+    ("<div class='sidebar'><div class='ad'>buy</div><article>text</article></div>", "text"),
+    ("<div class='banner'><h1>Site</h1></div><div class='content social'><h1>T</h1>a longer text</div>", "T a longer text"),
+    ("<article><h1>T</h1>some text</article><div id='comments'><article>first!</article></div>", "T some text"),
     ("no markup at all", "no markup at all"), ("<p", ""), ("", ""), ("</div></p>x", "x"),
 ])
 def test_text_of_single_pages(markup, text):
@@ -51,6 +55,13 @@ def test_template_finds_the_article_that_no_tag_names(spark):
     assert html_text.extract_main_text(pages.limit(0)).isEmpty()
 
 
+def test_wrappers_named_after_a_sidebar_keep_their_article(spark):
+    articles = [f"<h1>T{i}</h1><p>{f'word{i} ' * 20}</p>" for i in range(3)]
+    rows = [(i, "https://site.example/", f"<body><div class='sidebar'>{a}</div><div class='ads'>buy</div></body>") for i, a in enumerate(articles)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGE)).collect()}
+    assert got == {i: f"T{i} {f'word{i} ' * 20}".strip() for i in range(3)}
+
+
 # Archives
 
 def test_loser_tree_merges_like_sorting():
