@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from jobtide.sources.workspace import new_workspace
 from jobtide.udf import ship_by_value
 
-#: A text counts as part of the template when this many pages of a host have it and no page differs.
-MIN_CONSTANT_PAGES = 10
+#: A text that never changes belongs to the template from two pages on. One that makes up most of the slot
+#: may be an article that two addresses share, so it takes this many pages.
+MIN_PAGES_OF_LARGE = 10
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object)\b(?:(?!/>)[^>])*>.*?(?:</\1\s*>|\Z)"
@@ -241,11 +242,14 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     roots = stats.where("tag = 'body'").groupBy("host").agg(F.max(F.struct(*columns)).alias("root"))
     template = stats.join(roots, "host").where("vector = root.vector and pages = root.pages")
     slots = F.col("tag").isin(*_CONTAINERS) & ~F.col("inside") & (F.col("size") * 2 >= F.col("root.size")) & (F.col("headings") >= F.col("root.headings"))
-    constant = (F.col("pages") >= MIN_CONSTANT_PAGES) & (F.col("most") == 1) & (F.col("size") > 0) & F.col("same")
-    return (template.groupBy("host").agg(F.min(F.when(slots, F.struct("size", "token")))["token"].alias("slot"),
-                                         F.collect_set(F.when(constant, F.col("token"))).alias("constant"))
-            # Where the whole article never changes, it is no part of the template.
-            .withColumn("constant", F.when(F.array_contains("constant", F.col("slot")), F.array().cast("array<bigint>")).otherwise(F.col("constant"))))
+    constant = (F.col("pages") > 1) & (F.col("most") == 1) & (F.col("size") > 0) & F.col("same")
+    found = template.groupBy("host").agg(F.min(F.when(slots, F.struct("size", "token"))).alias("article"),
+                                         F.collect_set(F.when(constant, F.struct("token", "size", "pages"))).alias("fixed"))
+    small = F.filter("fixed", lambda c: (c["size"] * 2 < F.col("article.size")) | (c["pages"] >= MIN_PAGES_OF_LARGE))
+    # Where the whole article never changes, it is no part of the template.
+    unchanged = F.exists("fixed", lambda c: c["token"] == F.col("article.token"))
+    return found.select("host", F.col("article.token").alias("slot"),
+                        F.when(unchanged, F.array().cast("array<bigint>")).otherwise(F.transform(small, lambda c: c["token"])).alias("constant"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

@@ -62,6 +62,14 @@ def test_wrappers_named_after_a_sidebar_keep_their_article(spark):
     assert got == {i: f"T{i} {f'word{i} ' * 20}".strip() for i in range(3)}
 
 
+def test_unchanging_blocks_go_on_small_hosts_too(spark):
+    body = "<body><div class='x'><h1>{}</h1><div class='main'>{}</div><div class='box'>Read more</div></div></body>"
+    rows = [(i, "https://two.example/", body.format(f"T{i}", f"word{i} " * 20)) for i in range(2)]
+    rows += [(i, "https://shared.example/", body.format(f"T{i}", "same " * 20)) for i in (2, 3)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGE)).collect()}
+    assert got == {i: f"T{i} {(f'word{i} ' if i < 2 else 'same ') * 20}".strip() for i in range(4)}
+
+
 # Archives
 
 def test_loser_tree_merges_like_sorting():
