@@ -217,6 +217,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without any recognisable language: no text, or no letter in it."""
+    """Drops documents without any recognisable language: no text, or no letter in it.
+
+    Where no document gives a language to learn from, those two are all that is dropped as well.
+    """
     net = fit(docs.where(~held_out()))
+    if not net.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(predict(net, F.col("text"))["language"] != UNKNOWN)

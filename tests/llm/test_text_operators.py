@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 from jobtide.llm import components, decontaminate, language, lines, pieces, search, sharding, simhash
 from jobtide.llm.words import WordColumn
@@ -198,6 +199,12 @@ def test_language_without_labels(spark):
     assert [r.lang_pred for r in language.identify_language(docs, net).collect()] == ["und", "und"]
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = documents(spark, ["some text", None, "", "123 !", "漢字", *["more text"] * 9]).withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, *range(4, 14)]
+
+
 # Token ids
 
 @pytest.fixture(scope="module")
