@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobtide.llm.buffers import slices
 from jobtide.llm.words import WORD, WordColumn
+from jobtide.sources.workspace import new_workspace
 from jobtide.udf import ship_by_value
 
 WINDOW_WORDS = 13
@@ -104,50 +105,59 @@ def scanner(items: list[tuple[str, str]], text: Column) -> Column:
     return scan(text)
 
 
-def _item_groups(benchmark: DataFrame, item: str, text: str, limit: int):
-    """The benchmark as lists of (item, text), each with at most `limit` characters or one item."""
-    # Only sizes are summed here; the texts of one group at a time reach the driver.
+def _item_groups(benchmark: DataFrame, item: str, text: str, limit: int) -> list[DataFrame]:
+    """The benchmark's distinct items and texts, dealt into tables of about `limit` characters."""
     sized = benchmark.where(F.col(text).isNotNull()).select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).distinct()
-    total = sized.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = -(-total // limit)
-    for k in range(n):
-        own = sized if n == 1 else sized.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k)
-        yield [(r["item"], r["text"]) for r in own.toLocalIterator()]
+    n = -(-(sized.agg(F.sum(F.length("text"))).first()[0] or 0) // limit)
+    return [sized] if n < 2 else [sized.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k) for k in range(n)]
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+def _texts(group: DataFrame) -> list[tuple[str, str]]:
+    return [(r["item"], r["text"]) for r in group.toLocalIterator()]
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                        item: str = "item_id", item_text: str = "text", characters_per_scan: int = 6 * WINDOWS_PER_SCAN) -> DataFrame:
     """Adds n_words, n_hit, spans, items and contaminated.
 
     spans are ranges of word numbers, from 0, that lie in benchmark passages; items are the sorted
     ids, as strings, of the items those come from. A null text has no words. An empty benchmark hits
-    nothing; an item without an id hits without being named. `key` must be unique if the benchmark needs more than one pass.
+    nothing; an item without an id hits without being named.
     """
-    groups = list(_item_groups(benchmark, item, item_text, characters_per_scan)) or [[]]
-    found = docs.withColumn("_hits", scanner(groups[0], F.col(text)))
-    for more in groups[1:]:
-        other = (docs.select(F.col(key).alias("_key"), scanner(more, F.col(text)).alias("_more")).where("_more.n_hit > 0"))
-        found = found.join(other, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn("_hits", _merged()).drop("_key", "_more")
+    groups = _item_groups(benchmark, item, item_text, characters_per_scan)
+    found = docs.withColumn("_hits", scanner(_texts(groups[0]), F.col(text))) if len(groups) == 1 else _scan_in_passes(docs, groups, text)
     found = found.withColumns({k: F.col(f"_hits.{k}") for k in ("n_words", "n_hit", "spans", "items")}).drop("_hits")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * MIN_HIT_SHARE >= F.col("n_words")))
 
 
-def _merged() -> Column:
-    """_hits with the spans and items of _more added."""
-    spans = F.array_sort(F.concat("_hits.spans", "_more.spans"))
-    empty = F.filter(spans, lambda s: F.lit(False))
+def _scan_in_passes(docs: DataFrame, groups: list[DataFrame], text: str) -> DataFrame:
+    """Adds _hits, scanning for one group after the other, so that the driver holds the texts of one at a time.
 
+    Rows are written with a number of their own first, as their keys may repeat or be missing.
+    """
+    spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "passages")
+    docs.withColumn("_place", F.monotonically_increasing_id()).write.parquet(f"{folder}/docs")
+    docs = spark.read.parquet(f"{folder}/docs")
+    for k, group in enumerate(groups):
+        hits = docs.select("_place", scanner(_texts(group), F.col(text)).alias("_hits"))
+        # The first pass gives the number of words of every row.
+        (hits.where("_hits.n_hit > 0") if k else hits).select("_place", "_hits.*").write.mode("append").parquet(f"{folder}/hits")
+    merged = spark.read.parquet(f"{folder}/hits").groupBy("_place").agg(
+        F.max("n_words").alias("n_words"), _joined(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
+    return docs.join(merged.select("_place", F.struct("n_words", n_hit.alias("n_hit"), "spans", "items").alias("_hits")), "_place").drop("_place")
+
+
+def _joined(spans: Column) -> Column:
+    """Sorted spans, with those that touch or overlap made one."""
     def add(done: Column, s: Column) -> Column:
-        last = F.element_at(done, -1)
+        last = F.try_element_at(done, F.lit(-1))
         joined = F.struct(last["start"].alias("start"), F.greatest(last["stop"], s["stop"]).alias("stop"))
-        return F.when((F.size(done) > 0) & (s["start"] <= F.try_element_at(done, F.lit(-1))["stop"]),
+        return F.when((F.size(done) > 0) & (s["start"] <= last["stop"]),
                       F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(s)))
 
-    joined = F.aggregate(spans, empty, add)
-    n_hit = F.aggregate(joined, F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
-    return F.when(F.col("_more").isNull(), F.col("_hits")).otherwise(F.struct(
-        F.col("_hits.n_words").alias("n_words"), n_hit.alias("n_hit"), joined.alias("spans"),
-        F.array_sort(F.array_union("_hits.items", "_more.items")).alias("items")))
+    return F.aggregate(spans, F.array().cast("array<struct<start: bigint, stop: bigint>>"), add)
 
 
 def remove_spans(text: Column, spans: Column) -> Column:

@@ -74,6 +74,15 @@ def test_contamination_equals_plain_search(spark, texts):
     assert none.where("contaminated or n_hit > 0").isEmpty()
 
 
+def test_rows_with_equal_or_no_keys_keep_their_own_hits(spark):
+    docs = documents(spark, ["river stone", "moon cloud", "clean", "river stone moon cloud"]).selectExpr("if(doc_id < 2, 7, null) as doc_id", "text")
+    benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(["river stone", "moon cloud", "blue walk", "green talk"])], "item_id bigint, text string")
+    for size in (10**6, 5):  # one pass, then many
+        found = decontaminate.find_contamination(docs, benchmark, characters_per_scan=size).collect()
+        assert sorted((r.text, r.n_hit, r["items"]) for r in found) == [
+            ("clean", 0, []), ("moon cloud", 2, ["1"]), ("river stone", 2, ["0"]), ("river stone moon cloud", 4, ["0", "1"])]
+
+
 def test_spans_are_cut_out(spark):
     docs = documents(spark, ["One, two (river über stone) three. ", "nothing here"])
     found = decontaminate.find_contamination(docs, spark.createDataFrame([(1, "river über stone")], "item_id bigint, text string"))
