@@ -10,12 +10,12 @@ Equal suffixes are counted before they are sent. Pairs of words that begin very
 Words are compared by 64-bit hashes; their texts travel once for each task and word.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +30,9 @@ MIN_COUNT = 10
 PART_PERCENT = 50
 TOP = 2000
 #: Bytes of text whose suffixes are counted before they are sent, and whose suffixes one task sorts at a time.
-SLICE_BYTES, BYTES_PER_BUCKET = 1 << 24, 1 << 24
-#: A pair that begins this share of the suffixes of a sample is spread. The sample has about so many bytes and changes no result.
-HOT_SHARE, SAMPLE_BYTES = 0.001, 1 << 23
+SLICE_BYTES, BYTES_PER_BUCKET = 1 << 23, 1 << 24
+#: A pair that begins this share of the suffixes of a sample is spread. The sample, a share of all texts, changes no result.
+HOT_SHARE, SAMPLE_SHARE = 0.001, 0.01
 WORDS_PER_BLOCK = 1 << 17
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -62,7 +62,7 @@ class Words:
         starts[edges[both]] = stops[edges[both]] = True
         self.starts, self.stops = np.flatnonzero(starts), np.flatnonzero(stops)
         self.rows = np.searchsorted(offsets, self.starts, side="right") - 1
-        breaks = np.cumsum(_BREAK[data], dtype=np.int64)[self.starts]
+        breaks = np.cumsum(_BREAK[data], dtype=np.int32)[self.starts]
         self.goes_on = np.append((self.rows[1:] == self.rows[:-1]) & (breaks[1:] == breaks[:-1]), False)[: len(self.starts)]
         parts = [np.zeros(0, np.uint64)]
         for first in range(0, len(self.starts), WORDS_PER_BLOCK):
@@ -97,37 +97,45 @@ def frequent_prefixes(keys: np.ndarray, counts: np.ndarray, least: int) -> list[
     keys[d, i] is the key of row i at depth d; 0 ends a row.
     """
     found = [([np.zeros(0, np.int64)], [np.zeros(0)]) for _ in keys]
-    rows = np.arange(keys.shape[1])
-    part, depth = np.zeros(len(rows), np.int64), np.zeros(1, np.int64)
+    flat, n = keys.ravel(), keys.shape[1]
+    rows, weights = np.arange(n, dtype=np.int32), counts.astype(np.float64)
+    part, depth = np.zeros(n, np.int32), np.zeros(1, np.int64)  # each row's partition, and each partition's depth
     while len(rows):
-        own = keys[depth[part], rows] if len(keys) > 1 else keys[0][rows]
+        own = flat[(depth * n)[part] + rows]
         ends = np.cumsum(np.bincount(part, minlength=len(depth)))
         starts = np.concatenate([[0], ends[:-1]])
-        three = np.sort([own[starts], own[(starts + ends) // 2], own[ends - 1]], axis=0)
-        pivot = three[1][part]
-        next_rows, next_part, next_depth, n_parts = [], [], [], 0
+        pivots = np.sort([own[starts], own[(starts + ends) // 2], own[ends - 1]], axis=0)[1]
+        pivot = pivots[part]
+        parts, depths = [], []
         for is_equal, side in ((False, own < pivot), (False, own > pivot), (True, own == pivot)):
             at = np.flatnonzero(side)
-            total = np.bincount(part[at], counts[rows[at]], minlength=len(depth))
+            of, weight = part[at], weights[at]
+            total = np.bincount(of, weight, minlength=len(depth))
             keep = total >= least
             if is_equal:
-                keep &= three[1] != 0
+                keep &= pivots != 0
                 one = np.zeros(len(depth), np.int64)
-                one[part[at]] = rows[at]
+                one[of] = rows[at]
                 for d in np.unique(depth[keep]).tolist():
                     found[d][0].append(one[keep & (depth == d)])
                     found[d][1].append(total[keep & (depth == d)])
                 keep &= depth + 1 < len(keys)
-            at = at[keep[part[at]]]
-            number = np.cumsum(keep) - 1 + n_parts
-            next_rows.append(rows[at])
-            next_part.append(number[part[at]])
-            next_depth.append(depth[keep] + is_equal)
-            n_parts += int(keep.sum())
-        rows, part, depth = np.concatenate(next_rows), np.concatenate(next_part), np.concatenate(next_depth)
+            stays = keep[of]
+            number = (np.cumsum(keep) - 1 + sum(map(len, depths))).astype(np.int32)
+            parts.append((rows[at[stays]], weight[stays], number[of[stays]]))
+            depths.append(depth[keep] + is_equal)
+        rows, weights, part = (np.concatenate(column) for column in zip(*parts, strict=True))
+        depth = np.concatenate(depths)
     return [(np.concatenate(a), np.concatenate(b).astype(np.int64)) for a, b in found]
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of every distinct hash, and how often it occurs."""
+    order = np.argsort(hashes)
+    edges = np.flatnonzero(np.concatenate([[True], hashes[order[1:]] != hashes[order[:-1]], [True]])) if len(order) else np.zeros(1, np.int64)
+    return order[edges[:-1]], np.diff(edges)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], n_buckets: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counted words and suffixes, in a block for each bucket, language and kind."""
     for batch in batches:
@@ -136,25 +144,24 @@ def _blocks(batches: Iterator[pa.RecordBatch], n_buckets: int, hot: np.ndarray)
             words = Words(texts)
             coded = langs[first : first + len(texts)].dictionary_encode()
             first += len(texts)
-            lang = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)[words.rows]
+            by_lang = coded.indices.to_numpy(zero_copy_only=False).astype(np.uint64)[words.rows]
             rows = []
 
             def send(kind: int, at: np.ndarray, keys: np.ndarray, counts: np.ndarray, route: np.ndarray) -> None:
-                bucket = (route % np.uint64(n_buckets)).astype(np.int64)
-                order = np.lexsort((keys[0], lang[at], bucket))
-                group = (bucket * len(coded.dictionary) + lang[at])[order]
-                edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(group) else []
-                for a, b in zip(edges[:-1], edges[1:], strict=True):
-                    own = order[a:b]
-                    rows.append((int(bucket[own[0]]), coded.dictionary[int(lang[at[own[0]]])].as_py(), kind, keys[:, own].tobytes(),
+                groups, group = np.unique(route % np.uint64(n_buckets) * np.uint64(len(coded.dictionary)) + by_lang[at], return_inverse=True)
+                # Within a group, equal first words come together, which makes blocks easy to compress.
+                order = np.lexsort((keys[0], group)) if len(groups) >> 16 else np.argsort(group.astype(np.uint64) << np.uint64(48) | keys[0] >> np.uint64(16))
+                ends = [0, *np.cumsum(np.bincount(group, minlength=len(groups))).tolist()]
+                for number, a, b in zip(groups.tolist(), ends[:-1], ends[1:], strict=True):
+                    own, (bucket, code) = order[a:b], divmod(number, len(coded.dictionary))
+                    rows.append((bucket, coded.dictionary[code].as_py(), kind, keys[:, own].tobytes(),
                                  counts[own].astype(np.uint32).tobytes(), words.texts(at[own]) if kind == _WORDS else None))
 
-            by_lang = lang.astype(np.uint64)
-            _, at, counts = np.unique(_mixed(words.hashes, by_lang), return_index=True, return_counts=True)
+            at, counts = _distinct(_mixed(words.hashes, by_lang))
             send(_WORDS, at, words.hashes[None, at], counts, words.hashes[at])
             keys = words.suffixes()
             pairs = _mixed(keys[0], keys[1])
-            _, at, counts = np.unique(_mixed(_mixed(pairs, keys[2]), by_lang), return_index=True, return_counts=True)
+            at, counts = _distinct(_mixed(_mixed(pairs, keys[2]), by_lang))
             at, counts = at[keys[1, at] != 0], counts[keys[1, at] != 0]
             spread = np.isin(pairs[at], hot)
             send(_WHOLE, at[~spread], keys[:, at[~spread]], counts[~spread], pairs[at[~spread]])
@@ -195,18 +202,23 @@ def _count(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
 _FOUND_NAMES = [c.split()[0] for c in _FOUND.split(", ")]
 
 
-def _hot_pairs(texts: DataFrame, n_bytes: int) -> np.ndarray:
-    """Pairs that begin a large share of all suffixes, by a sample."""
+def _survey(texts: DataFrame) -> tuple[int, np.ndarray]:
+    """About how many bytes all texts have, and the pairs that begin a large share of the suffixes, both by a sample."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0)):
-                keys = Words(part).suffixes()
-                found, n = np.unique(_mixed(keys[0], keys[1])[keys[1] != 0], return_counts=True)
-                yield pa.record_batch([found.view(np.int64), n], ["pair", "n"])
+                words = Words(part)
+                keys = words.suffixes()
+                hashes = _mixed(keys[0], keys[1])[keys[1] != 0]
+                at, n = _distinct(hashes)
+                yield pa.record_batch([hashes[at].view(np.int64), n, np.zeros(len(n), np.int64)], ["pair", "n", "bytes"])
+                yield pa.record_batch([pa.nulls(1, pa.int64()), np.array([len(hashes)]), np.array([len(words.data)])], ["pair", "n", "bytes"])
 
-    sample = texts.sample(min(1.0, SAMPLE_BYTES / max(1, n_bytes)), 1).mapInArrow(pairs, "pair bigint, n bigint")
-    counted = sample.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
-    return np.array([r.pair for r in counted.where(F.col("share") >= HOT_SHARE).collect()], np.int64).view(np.uint64)
+    counted = texts.sample(SAMPLE_SHARE, 1).mapInArrow(pairs, "pair bigint, n bigint, bytes bigint").groupBy("pair").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+    # The row without a pair has the totals, so it comes first.
+    total, *most = counted.orderBy(F.desc("n"), "pair").limit(1 + math.ceil(1 / HOT_SHARE)).collect() or [None]
+    hot = [r.pair for r in most if r.n >= HOT_SHARE * total.n]
+    return int(total.bytes / SAMPLE_SHARE) if total else 0, np.array(hot, np.int64).view(np.uint64)
 
 
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
@@ -217,8 +229,8 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_c
     ship_by_value()
     folder = new_workspace(docs.sparkSession, "phrases")
     texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets, hot = 1 + n_bytes // BYTES_PER_BUCKET, _hot_pairs(texts, n_bytes)
+    n_bytes, hot = _survey(texts)
+    n_buckets = 1 + n_bytes // BYTES_PER_BUCKET
     (texts.mapInArrow(lambda batches: _blocks(batches, n_buckets, hot), _BLOCK)
      .repartition(n_buckets, "bucket").sortWithinPartitions("bucket", "lang", "kind")
      .mapInArrow(lambda batches: _count(batches, min_count), _FOUND).write.parquet(f"{folder}/found"))

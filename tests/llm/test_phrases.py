@@ -50,6 +50,7 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, rows, bucket_bytes
     monkeypatch.setattr(phrases, "BYTES_PER_BUCKET", bucket_bytes)
     monkeypatch.setattr(phrases, "SLICE_BYTES", slice_bytes)
     monkeypatch.setattr(phrases, "HOT_SHARE", hot_share)
+    monkeypatch.setattr(phrases, "SAMPLE_SHARE", 0.5)
     got = phrases.collocations(spark.createDataFrame(rows, SCHEMA).repartition(3), top).collect()
     assert sorted(map(tuple, got)) == sorted(plain_collocations(rows, top))
 
