@@ -30,10 +30,12 @@ MIN_COUNT = 10
 PART_PERCENT = 50
 TOP = 2000
 #: Bytes of text whose suffixes are counted before they are sent, and whose suffixes one task sorts at a time.
-SLICE_BYTES, BYTES_PER_BUCKET = 1 << 23, 1 << 24
+SLICE_BYTES, BYTES_PER_BUCKET = 1 << 22, 1 << 24
 #: A pair that begins this share of the suffixes of a sample is spread. The sample, a share of all texts, changes no result.
 HOT_SHARE, SAMPLE_SHARE = 0.001, 0.01
 WORDS_PER_BLOCK = 1 << 17
+#: Before sorting, suffixes are split into 2**SPLIT_BITS partitions by a hash, most of which can be abandoned.
+SPLIT_BITS = 22
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SPACE, _BREAK = (np.isin(np.arange(256), list(chars)) for chars in (b" \t", b".,;:!?\n\x0b\x0c\r"))
@@ -129,6 +131,15 @@ def frequent_prefixes(keys: np.ndarray, counts: np.ndarray, least: int) -> list[
     return [(np.concatenate(a), np.concatenate(b).astype(np.int64)) for a, b in found]
 
 
+def _may_be_frequent(keys: np.ndarray, counts: np.ndarray, least: int, depth: int) -> np.ndarray:
+    """The rows whose partition may reach `least`: one quick split by a short hash of their first `depth` keys."""
+    hashes = keys[0]
+    for key in keys[1:depth]:
+        hashes = _mixed(hashes, key)
+    slots = (hashes >> np.uint64(64 - SPLIT_BITS)).astype(np.int32)
+    return np.flatnonzero((np.bincount(slots, counts, minlength=1 << SPLIT_BITS) >= least)[slots])
+
+
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of every distinct hash, and how often it occurs."""
     order = np.argsort(hashes)
@@ -188,7 +199,10 @@ def _count(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
         keys = np.concatenate([np.frombuffer(row[3].as_buffer(), np.uint64).reshape(1 if kind == _WORDS else MAX_WORDS, -1) for row in own], axis=1)
         counts = np.concatenate([np.frombuffer(row[4].as_buffer(), np.uint32) for row in own]).astype(np.float64)
         texts = b"".join(row[5].as_py() for row in own).split(b" ") if kind == _WORDS else []
+        all_words = int(counts.sum()) if kind == _WORDS else 0
         del own
+        kept = _may_be_frequent(keys, counts, least, {_WORDS: 1, _WHOLE: 2, _SPREAD: 3}[kind])
+        keys, counts, texts = keys[:, kept], counts[kept], [texts[i] for i in kept.tolist()] if texts else []
         for size, (at, n) in enumerate(frequent_prefixes(keys, counts, least), 1):
             if kind == _WORDS or size == MAX_WORDS or size > 1 and kind == _WHOLE:
                 columns = [pa.array(keys[d, at].view(np.int64)) if d < size else pa.nulls(len(at), pa.int64()) for d in range(MAX_WORDS)]
@@ -196,7 +210,7 @@ def _count(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
                 yield pa.record_batch([pa.array([lang] * len(at), pa.string()), pa.array(np.full(len(at), size, np.int32)), *columns, pa.array(n), word], _FOUND_NAMES)
         if kind == _WORDS:
             none = pa.nulls(1, pa.int64())
-            yield pa.record_batch([pa.array([lang]), pa.array([0], pa.int32()), none, none, none, pa.array([int(counts.sum())]), pa.nulls(1, pa.string())], _FOUND_NAMES)
+            yield pa.record_batch([pa.array([lang]), pa.array([0], pa.int32()), none, none, none, pa.array([all_words]), pa.nulls(1, pa.string())], _FOUND_NAMES)
 
 
 _FOUND_NAMES = [c.split()[0] for c in _FOUND.split(", ")]
@@ -232,7 +246,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_c
     n_bytes, hot = _survey(texts)
     n_buckets = 1 + n_bytes // BYTES_PER_BUCKET
     (texts.mapInArrow(lambda batches: _blocks(batches, n_buckets, hot), _BLOCK)
-     .repartition(n_buckets, "bucket").sortWithinPartitions("bucket", "lang", "kind")
+     .repartitionById(n_buckets, "bucket").sortWithinPartitions("bucket", "lang", "kind")
      .mapInArrow(lambda batches: _count(batches, min_count), _FOUND).write.parquet(f"{folder}/found"))
     return docs.sparkSession.read.parquet(f"{folder}/found")
 
