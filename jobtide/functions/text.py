@@ -53,7 +53,7 @@ def _fold_tables():
     # translate() deletes characters beyond the end of its replacements, so the longest come first.
     order = sorted(several, key=lambda ch: -len(several[ch]))
     places = ["".join(several[ch][i:i + 1] for ch in order) for i in range(len(several[order[0]]))]
-    return "".join(src), "".join(dst), "".join(order), places, _char_class(order), _char_class(marks)
+    return "".join(src), "".join(dst), "".join(order), places, _char_class(order), "".join(marks)
 
 
 def _char_class(chars):
@@ -81,4 +81,4 @@ def strip_accents(c) -> Column:
 
     # Only the few texts with such a character are taken apart.
     expanded = F.when(folded.rlike(several), F.array_join(F.transform(F.split(folded, ""), expand), "")).otherwise(folded)
-    return F.regexp_replace(expanded, marks, "")
+    return F.translate(expanded, marks, "")

@@ -67,16 +67,16 @@ def scrape_all_days(pages: DataFrame) -> DataFrame:
 def scrape_portal(spark: SparkSession, pages: DataFrame, platform: str, run_date, ws: str) -> DataFrame:
     """Scrape one portal's day into drop files and ledger entries; returns the offer rows.
 
-    Rows are staged once, then written as one CSV drop per site (a rerun replaces that drop),
-    and each crawled site gets a ledger entry: 'ok' with rows, 'no_data' without (no file).
+    Rows are staged once, then written as one CSV drop per site. A rerun replaces that drop, also if
+    it finds no offer any more. Each crawled site gets a ledger entry: 'ok' with rows, 'no_data' without.
     """
     day = _day(run_date)
     stage = f"scrape_{platform.lower()}"
     rows = _staged(scrape_offers(pages, platform, day), f"{ws}/scraped/{platform}/{day}")
-    if not rows.isEmpty():
-        drop_files.write_drops(rows.select("site_id", *OFFER_COLUMNS), f"{ws}/drops")
     crawled = pages.filter((F.col("platform") == platform) & (F.col("crawl_date") == F.lit(day))) \
         .select("site_id").distinct()
+    drop_files.write_drops(rows.select("site_id", *OFFER_COLUMNS), f"{ws}/drops",
+                           crawled=crawled.select("site_id", F.lit(platform).alias("Plataforma"), F.lit(day).alias("Fecha")))
     with_rows = rows.select("site_id").distinct().withColumn("has_rows", F.lit(True))
     entries = (crawled.join(with_rows, "site_id", "left")
                .select("site_id", F.lit(stage).alias("stage"), F.lit(day).alias("run_date"),
@@ -203,22 +203,20 @@ def replay(spark: SparkSession, pages: DataFrame, ws: str, run_date=RUN_DATE) ->
 def run_daily(spark: SparkSession, folder: str, run_date: str = RUN_DATE, workspace: str | None = None) -> DataFrame:
     """Production chain for `run_date`: the three portals' pages to drops, then the merge.
 
-    The base is the newest version of an earlier day; without one it is built from the stored
+    The base is the version of the day before; after a gap of days it is built from the stored
     drops. The new batch is what the scrapers just landed, read back from the drop files. A
     repetition scrapes and merges the day again, from the same base.
     """
     day = _day(run_date)
     ws = workspace or new_workspace(spark, "run_daily")
     pages = read_table(spark, folder, "crawl_pages")
-    landed = [scrape_portal(spark, pages, platform, day, ws).select("site_id", "Plataforma").distinct() for platform in PLATFORMS]
-    earlier = [path for stamp, _, path in store.complete_versions(spark, ws) if stamp < day]
+    for platform in PLATFORMS:
+        scrape_portal(spark, pages, platform, day, ws)
     before = day - dt.timedelta(days=1)
-    base = earlier[-1] if earlier else store.write_snapshot(merge.merge_daily(read_table(spark, folder, "offer_drops"), before), ws, before)
+    stored = [path for stamp, _, path in store.complete_versions(spark, ws) if stamp == before]
+    base = stored[-1] if stored else store.write_snapshot(merge.merge_daily(read_table(spark, folder, "offer_drops"), before), ws, before)
     if store.exists(spark, f"{ws}/drops"):
-        # A crawl that found nothing this time leaves its earlier file, which no longer counts.
-        batch = (drop_files.read_drop_files(spark, f"{ws}/drops", day=day)
-                 .join(landed[0].union(landed[1]).union(landed[2]), ["site_id", "Plataforma"], "left_semi")
-                 .select(F.lit(day).alias("drop_date"), *SNAPSHOT_COLUMNS))
+        batch = drop_files.read_drop_files(spark, f"{ws}/drops", day=day).select(F.lit(day).alias("drop_date"), *SNAPSHOT_COLUMNS)
         if not batch.isEmpty():
             return store.read_version(spark, merge_days(spark, ws, batch, [day], base))
     return store.read_version(spark, base)

@@ -1,25 +1,21 @@
 """Reports for people who watch the portals and the scrapers, from the same tables as the jobs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.offers import fold_text, mean_pay, pay_amounts, pay_period, requirement_skills
 from jobtide.functions.text import STRIP_CLASS, clean_text, strip_accents
 from jobtide.operators import cards, merge
 from jobtide.operators.crawl import page_cards
 from jobtide.plans import daily, jobs
-from jobtide.schema import KEY_COLUMNS, SD, SNAPSHOT_COLUMNS, VALUE_COLUMNS
+from jobtide.schema import KEY_COLUMNS, PLATFORMS, SD, SNAPSHOT_COLUMNS, VALUE_COLUMNS
 from jobtide.sources import store
-from jobtide.sources.drops import current_rows, file_name, skip_bad_drops
+from jobtide.sources.drops import current_rows, drop_date_of, file_name, skip_bad_drops
 from jobtide.sources.pages import read_pages
 from jobtide.sources.tables import read_table
 from jobtide.sources.workspace import new_workspace
 
 
-def _folded(c) -> Column:
-    """Text for comparison: outer white space, accents and case don't matter."""
-    return F.lower(strip_accents(clean_text(c)))
-
-
 def snapshot_changes(spark: SparkSession, folder: str, start: str = jobs.SPAN_START, run_date: str = jobs.RUN_DATE) -> DataFrame:
     """The offers that entered and left each site's snapshot on each day.
 
@@ -85,9 +81,7 @@ def skill_demand(spark: SparkSession, folder: str) -> DataFrame:
     """How many of a week's offers ask for each skill, and their share of those that name any."""
     good = skip_bad_drops(read_table(spark, folder, "offer_drops"))
     offers = good.select(F.trunc("Fecha", "week").alias("week"), *VALUE_COLUMNS).distinct()
-    parts = F.transform(F.split("Requisitos", " -"), lambda s: F.lower(clean_text(s)))
-    skills = F.array_distinct(F.filter(parts, lambda s: (s != "") & (s != SD.lower())))
-    naming = offers.select("week", skills.alias("skills")).filter(F.size("skills") > 0)
+    naming = offers.select("week", requirement_skills("Requisitos").alias("skills")).filter(F.size("skills") > 0)
     weeks = naming.groupBy("week").agg(F.count("*").alias("naming"))
     return (naming.select("week", F.explode("skills").alias("skill")).groupBy("week", "skill").agg(F.count("*").alias("offers"))
             .join(weeks, "week").select("week", "skill", "offers", (F.col("offers") / F.col("naming")).alias("share")))
@@ -116,18 +110,18 @@ def pay_by_province(spark: SparkSession, folder: str, run_date: str = jobs.RUN_D
     sites counts once.
     """
     offers = jobs.merge_daily(spark, folder, run_date).select(*VALUE_COLUMNS).distinct().select("Provincia", "Salario")
-    runs = F.filter(F.regexp_extract_all("Salario", F.lit(r"([0-9](?:[0-9.,]*[0-9])?)")), lambda a: F.length(a) - F.length(F.replace(a, F.lit(","))) < 2)
-    amounts = F.slice(F.transform(runs, lambda a: F.translate(a, ",.", ".").cast("double")), 1, 2)
-    text = _folded("Salario")
-    period = (F.when(text.contains("/ano") | text.contains("b/a"), "year").when(text.contains("/mes"), "month")
-              .when(text.contains("/dia"), "day").when(text.contains("/hora"), "hour"))
-    paid = (offers.select("Provincia", amounts.alias("amounts"), period.alias("period")).filter((F.size("amounts") > 0) & F.col("period").isNotNull())
-            .withColumn("pay", F.aggregate("amounts", F.lit(0.0), lambda a, b: a + b) / F.size("amounts")))
-    names = read_table(spark, folder, "provinces").groupBy(_folded("name").alias("_key")).agg(F.min("name").alias("province"))
-    return (paid.withColumn("_key", _folded("Provincia")).join(names, "_key", "left").groupBy("province", "period")
+    paid = (offers.select("Provincia", mean_pay(pay_amounts("Salario")).alias("pay"), pay_period("Salario").alias("period"))
+            .filter(F.col("pay").isNotNull() & F.col("period").isNotNull()))
+    return (with_province(paid, read_table(spark, folder, "provinces")).groupBy("province", "period")
             .agg(F.count("*").alias("offers"), F.min("pay").alias("lowest"), F.median("pay").alias("median"), F.max("pay").alias("highest")))
 
 
+def with_province(offers: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Adds `province`, the known province that Provincia names; NULL if it names none."""
+    names = provinces.groupBy(fold_text("name").alias("_key")).agg(F.min("name").alias("province"))
+    return offers.withColumn("_key", fold_text("Provincia")).join(names, "_key", "left").drop("_key")
+
+
 def cross_portal_offers(spark: SparkSession, folder: str, run_date: str = jobs.RUN_DATE) -> DataFrame:
     """Live offers with the other portals on which the same site has the same job.
 
@@ -150,3 +144,20 @@ def replay_crawls(spark: SparkSession, folder: str, run_date: str = jobs.RUN_DAT
     """The snapshot rebuilt from the stored pages alone: pages to CSV drops, those to daily versions."""
     ws = workspace or new_workspace(spark, "replay_crawls")
     return daily.replay(spark, read_table(spark, folder, "crawl_pages"), ws, run_date)
+
+
+def audit_drop_folder(files: DataFrame, ledger: DataFrame, run_date=jobs.RUN_DATE, days: int = jobs.RETENTION_DAYS) -> DataFrame:
+    """Drop files that lie in the folder against those that successful crawls reported: drop_path, platform, drop_date, state, expired.
+
+    `files` has the drop_path of each file, as list_drop_files gives it. state is 'found', 'unreported' (only in the folder) or 'missing' (only
+    reported). A file of `days` days ago or older has expired. Nothing is opened or deleted.
+    """
+    portal = F.element_at(F.create_map(*[F.lit(x) for p in PLATFORMS for x in (f"scrape_{p.lower()}", p)]), F.col("stage"))
+    reported = (ledger.filter("status = 'ok'").withColumn("portal", portal).filter("portal is not null and run_date is not null")
+                .select(F.format_string("sites/%d/historico_scraping/%s_%s.csv", "site_id", "portal", F.col("run_date").cast("string")).alias("drop_path")).distinct())
+    both = (files.select("drop_path").distinct().withColumn("_there", F.lit(True)).join(reported.withColumn("_reported", F.lit(True)), "drop_path", "full")
+            .withColumn("drop_date", drop_date_of("drop_path")))
+    state = F.when(F.col("_there") & F.col("_reported"), "found").when(F.col("_there"), "unreported").otherwise("missing")
+    old = F.col("drop_date") <= F.date_sub(F.lit(run_date).cast("date"), days)
+    return both.select("drop_path", F.substring_index(file_name("drop_path"), "_", 1).alias("platform"), "drop_date", state.alias("state"),
+                       F.coalesce(old, F.lit(False)).alias("expired"))

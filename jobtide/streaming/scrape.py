@@ -102,7 +102,7 @@ def _refresh(spark: SparkSession, ws: str, touched, max_page: int) -> None:
                                | F.coalesce(F.col("stop_page") <= F.col("last.page_no"), F.lit(False))))
                     .select("site_id", F.col("platform").alias("Plataforma"), F.col("crawl_date").alias("Fecha")))
         done = written.join(complete, ["site_id", "Plataforma", "Fecha"], "left_semi")
-        drop_files.write_drops(done.select("site_id", *OFFER_COLUMNS), f"{ws}/drops")
+        drop_files.write_drops(done.select("site_id", *OFFER_COLUMNS), f"{ws}/drops", crawled=complete)
     finally:
         flagged.unpersist()
 

@@ -89,6 +89,28 @@ def test_run_daily_merges_the_scraped_day_into_the_base(spark, scratch):
     assert titles(daily.run_daily(spark, scratch, str(DAY), ws)) == [(1, "kept"), (1, "newer"), (1, "soft"), (2, "old")]
 
 
+def test_run_daily_after_a_gap_takes_yesterday_from_the_drops(spark, scratch):
+    write_pages(spark, scratch, [fetch(1, randstad("new"))])
+    past = [DAY - dt.timedelta(days=n) for n in (5, 1)]
+    drops(spark, drop(1, past[0], ["old"]), drop(1, past[1], ["yesterday"])).write.parquet(f"{scratch}/offer_drops.parquet")
+    ws = f"{scratch}/ws"
+    daily.run_daily(spark, scratch, str(DAY - dt.timedelta(days=4)), ws)
+    want = [(1, "new"), (1, "old"), (1, "yesterday")]
+    assert titles(daily.run_daily(spark, scratch, str(DAY), ws)) == want
+    assert titles(daily.run_daily(spark, scratch, str(DAY), f"{scratch}/fresh")) == want
+
+
+def test_offers_gone_by_a_later_fetch_are_not_merged_again(spark, scratch):
+    ws = f"{scratch}/ws"
+    write_pages(spark, scratch, [fetch(1, randstad("gone")), fetch(2, randstad("stays"), site=2)])
+    daily.scrape_randstad(spark, scratch, str(DAY), ws)
+    write_pages(spark, scratch, [fetch(1, randstad("gone")), fetch(2, randstad("stays"), site=2), fetch(3, randstad(), minutes=5)])
+    assert titles(daily.scrape_randstad(spark, scratch, str(DAY), ws)) == [(2, "stays")]
+    landed = drop_files.read_landed_drops(spark, f"{ws}/drops", on_own_day=True)
+    assert titles(daily.daily_etl_run(spark, landed, f"{scratch}/etl", DAY, DAY)) == [(2, "stays")]
+    assert titles(drop_files.read_drop_files(spark, f"{ws}/drops")) == [(2, "stays")]
+
+
 def test_a_later_drop_is_merged_by_the_next_run_only(spark, scratch):
     next_day = DAY + dt.timedelta(days=1)
     first = [drop(1, DAY, ["a"]), drop(1, next_day, ["b"])]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobtide.schema import SNAPSHOT_SCHEMA
 from jobtide.sources import drop_files, store
+from jobtide.sources.drops import bad_drop_files, skip_bad_drops
 
 D1 = dt.date(2026, 3, 1)
 D2 = dt.date(2026, 3, 2)
@@ -104,3 +105,47 @@ def test_ledger_appends(spark, scratch):
     store.append_ledger(entries, ws)
     store.append_ledger(entries, ws)
     assert store.read_ledger(spark, ws).filter(F.col("status") == "ok").count() == 2
+
+
+HEADER = ",".join(f.name for f in SNAPSHOT_SCHEMA.fields[1:]) + "\n"
+RECORD = "2026-03-01,Randstad,Madrid,Getafe,{},SD,SD,SD,SD,SD,Acme,SD\n"
+# Corrupted on purpose: each of these files must be set aside whole.
+UNREADABLE = {
+    "cut-off": HEADER + RECORD.format("a") + RECORD.format("b")[:40],
+    "too-many": HEADER + RECORD.format("a") + RECORD.format("b,c"),
+    "open-quote": HEADER + RECORD.format('"a') + RECORD.format("b"),
+    "open-end": HEADER + RECORD.format("a") + RECORD.format("b")[:-1] + '"',
+    "torn-value": HEADER + RECORD.format("a") + RECORD.format('"b, c"')[:40],
+}
+READABLE = {"whole": HEADER + RECORD.format("a") + RECORD.format('"b, ""c""\nd"'), "header": HEADER, "empty": ""}
+
+
+def write_files(root, files, site=1):
+    for name, text in files.items():
+        folder = f"{root}/site_id={site}/drop_file={name}_2026-03-01.csv"
+        os.makedirs(folder)
+        with open(f"{folder}/part-0.csv", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+
+
+def test_unreadable_files_are_set_aside_whole(spark, scratch):
+    write_files(scratch, UNREADABLE | READABLE)
+    landed = drop_files.read_landed_drops(spark, scratch, on_own_day=True)
+    assert sorted(r.Oferta_Empleo for r in skip_bad_drops(landed).collect()) == ["a", 'b, "c"\nd']
+    bad = bad_drop_files(landed).collect()
+    assert sorted(r.drop_path for r in bad) == sorted(f"sites/1/historico_scraping/{n}_2026-03-01.csv" for n in UNREADABLE)
+    assert all(r.rows == r.bad_rows > 0 for r in bad)
+
+
+def test_files_are_listed_without_opening_them(spark, scratch):
+    write_files(f"{scratch}/a", {"Randstad": "no csv at all"})
+    os.makedirs(f"{scratch}/a/sites/7/historico_scraping")
+    for name in ("Tecnoempleo_2026-03-02.csv", "Randstad_copia.csv", "notes.txt"):
+        with open(f"{scratch}/a/sites/7/historico_scraping/{name}", "w") as file:
+            file.write("x")
+    files = drop_files.list_drop_files(spark, f"{scratch}/a")
+    assert "content" not in files._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.drop_path, r.site_id, r.platform, r.drop_date, r.bytes) for r in files.collect())
+    at = "historico_scraping"
+    assert got == [(f"sites/1/{at}/Randstad_2026-03-01.csv", 1, "Randstad", D1, 13), (f"sites/7/{at}/Randstad_copia.csv", 7, "Randstad", None, 1),
+                   (f"sites/7/{at}/Tecnoempleo_2026-03-02.csv", 7, "Tecnoempleo", D2, 1)]
