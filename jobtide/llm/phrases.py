@@ -30,7 +30,7 @@ MIN_COUNT = 10
 PART_PERCENT = 50
 TOP = 2000
 #: Bytes of text whose suffixes are counted before they are sent, and whose suffixes one task sorts at a time.
-SLICE_BYTES, BYTES_PER_BUCKET = 1 << 22, 1 << 24
+SLICE_BYTES, BYTES_PER_BUCKET = 1 << 22, 1 << 23
 #: A pair that begins this share of the suffixes of a sample is spread. The sample, a share of all texts, changes no result.
 HOT_SHARE, SAMPLE_SHARE = 0.001, 0.01
 WORDS_PER_BLOCK = 1 << 17
