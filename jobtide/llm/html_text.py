@@ -3,14 +3,17 @@
 A token is an element's place in the page: its tag and classes and those of all elements around it.
 The occurrence vector of a token says how often it occurs on each page of its host, and tokens with
 equal vectors form an equivalence class. The class of the page body is the host's template: elements
-that stand on every page, exactly as often as the body does. Of these, nested into one another, the
-innermost that still holds most of the host's text and all headings is the slot for the article;
-tokens inside it whose text never changes belong to the template too. What is left is the main text.
+that stand on every page, exactly as often as the body does. Another class is valid, and nested into the template, if each of its
+elements lies directly in an element of its own class or of the template; so do blocks that only most pages have.
+
+Of the template's elements, the innermost that still holds most of the host's text and all headings is the slot for the article. Blocks
+of the template whose text never changes are no part of it where they stand before its heading or after its last text that changes. What an
+`article` element holds is never taken for template.
 
 Vectors are compared by a hash that aggregation adds up over the pages, so a host of any size costs
 one row per token and task. Elements that say what they are (menus, footers, adverts, forms, reader
-comments and so on) count nowhere, unless the page's article or most of its text is in them: class
-names are often put on wrappers too.
+comments and so on) count nowhere, unless the page's article or heading is in them: such names and
+tags are often put on wrappers too.
 """
 
 import html
@@ -25,13 +28,13 @@ from pyspark.sql import functions as F
 from jobtide.sources.workspace import new_workspace
 from jobtide.udf import ship_by_value
 
-#: A text that never changes belongs to the template from two pages on. One that makes up most of the slot
-#: may be an article that two addresses share, so it takes this many pages.
-MIN_PAGES_OF_LARGE = 10
+#: Elements within one another, as browsers limit them; deeper ones count as part of the last.
+MAX_DEPTH = 512
 
+#: Comments, elements without markup inside, declarations, tags, and tags cut off at the end. A quote opens a value only after an equals sign.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object)\b(?:(?!/>)[^>])*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe|title)(?=[\s/>])(?:[^>\"'=]|=\s*\"[^\"]*\"|=\s*'[^']*'|[\"'=])*+>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"'=]|=\s*\"[^\"]*\"|=\s*'[^']*'|[\"'=])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S | re.I)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,7 +43,7 @@ _CONTAINERS = frozenset("body div section article main table tbody tr td center"
 _ARTICLES = frozenset(("article", "main"))
 #: An opening tag ends the open elements on the right, up to the next container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_NOT_TEXT = frozenset("head nav footer aside form button select dialog menu".split())
+_NOT_TEXT = frozenset("head nav header footer aside form button select dialog menu noscript template svg object".split())
 #: Names that mark an element as something other than the article, alone or with a part after or a place before them.
 _ASIDE_WORDS = """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion
@@ -60,18 +63,20 @@ def _name(tag: str, attributes: str) -> tuple[str, bool]:
 
 
 class Element:
-    """An element. apart: it is no part of the text; named: its names say so; inside: it lies in an article.
+    """An element. marked: its tag or names say that it isn't the article; apart: it is no part of the text; inside: it lies in an article.
 
     size, headings and text sum up what it holds.
     """
 
-    __slots__ = ("apart", "around", "headings", "inside", "kept", "named", "size", "tag", "text", "token")
+    __slots__ = ("apart", "around", "headings", "inside", "kept", "marked", "size", "tag", "text", "token")
 
     def __init__(self, tag: str, around: "Element | None", token: int, named: bool):
-        self.tag, self.around, self.token, self.named = tag, around, token, named
-        self.apart = tag in _NOT_TEXT or around is not None and around.apart
+        self.tag, self.around, self.token = tag, around, token
         self.inside = around is not None and (around.inside or around.tag in _ARTICLES)
-        self.size, self.headings, self.text, self.kept = 0, 0, 0, None
+        # An article may have a header of its own.
+        self.marked = named or tag in _NOT_TEXT and not (tag == "header" and self.inside)
+        self.apart, self.kept = False, (False, False)
+        self.size, self.headings, self.text = 0, 0, 0
 
 
 def read(page: str) -> list[tuple[str, Element, str]]:
@@ -81,7 +86,7 @@ def read(page: str) -> list[tuple[str, Element, str]]:
     """
     steps = list(_walk(page))
     elements = [element for what, element, _ in steps if what == "end"]  # inner ones first
-    if any(e.named for e in elements):
+    if any(e.marked for e in elements):
         _set_apart(steps, elements)
     return steps
 
@@ -94,27 +99,34 @@ def _around(element: Element | None) -> Iterator[Element]:
 
 
 def _set_apart(steps: list[tuple[str, Element, str]], elements: list[Element]) -> None:
-    """Sets named elements apart, but none that holds the page's article, its heading or most of its text."""
-    sizes: dict[Element, int] = {}
-    total = 0
+    """Sets marked elements apart, but none that holds the page's article or heading.
+
+    On a page without either, a form around most of the text is the page's own, as some servers write it. Other marked
+    elements stay there only if no text stands outside of them.
+    """
+    sizes: dict[Element, int] = dict.fromkeys(elements, 0)
     for what, element, text in steps:
-        if element.apart:
-            continue
         if what == "text":
-            size = len("".join(text.split()))
-            total += size
-            sizes[element] = sizes.get(element, 0) + size
+            sizes[element] = sizes.get(element, 0) + len("".join(text.split()))
         elif what == "end":
-            sizes[element.around] = sizes.get(element.around, 0) + sizes.setdefault(element, 0)
-    headings = [e for e in elements if e.tag == "h1" and not e.apart]
-    with_heading = {x for h in headings for x in _around(h)}
-    articles = [e for e in elements if e.tag in _ARTICLES and not e.apart]
-    kept = set(_around(max(articles, key=lambda e: (e in with_heading, sizes[e]), default=None)))
-    if headings and all(any(x.named for x in _around(h)) for h in headings):
-        # Of several, the page's own is the one with the most text around it; others may stand in a banner.
-        kept.update(_around(max(headings, key=lambda h: max(sizes[x] for x in _around(h) if x.named))))
+            sizes[element.around] = sizes.get(element.around, 0) + sizes[element]
+    root = next((e.around for e in reversed(elements)), None)
+    total, under = sizes.get(root, 0), {root: False}
     for e in reversed(elements):  # outer ones first
-        e.apart = e.apart or e.around.apart or e.named and e not in kept and 2 * sizes[e] <= total
+        under[e] = e.marked or under[e.around]
+    headings = [e for e in elements if e.tag == "h1" and sizes[e]]
+    with_heading = {x for h in headings for x in _around(h)}
+    articles = [e for e in elements if e.tag in _ARTICLES and sizes[e]]
+    # The page's own article is the largest with a heading; others may be comments or teasers, which stand in marked elements.
+    article = max(articles, key=lambda e: (not under[e], e in with_heading, sizes[e]), default=None)
+    own = [h for h in headings if article is None or article in _around(h)]
+    # Of several headings, the page's own is the one with the most text around it; others may stand in a banner.
+    heading = max(own, key=lambda h: (not under[h], max((sizes[x] for x in _around(h) if x.marked), default=0)), default=None)
+    saved = {*_around(article), *_around(heading)}
+    outside = sum(len("".join(text.split())) for what, element, text in steps if what == "text" and not under.get(element))
+    for e in reversed(elements):
+        wraps = not saved and 2 * sizes[e] > total and (e.tag == "form" or not outside)
+        e.apart = e.around.apart or e.marked and e not in saved and not wraps
 
 
 def _walk(page: str) -> Iterator[tuple[str, Element, str]]:
@@ -148,18 +160,18 @@ def _walk(page: str) -> Iterator[tuple[str, Element, str]]:
                 if stack[i].tag in _CONTAINERS or stack[i].tag in ("ul", "ol", "dl"):
                     break
             around = stack[-1]
+            if len(stack) > MAX_DEPTH:
+                continue
             name, named = _name(tag, attributes)
             stack.append(Element(tag, around, xxhash.xxh64_intdigest(f"{around.token}/{name}") >> 1, named))
-            if tag == "header" and not stack[-1].inside:  # of the page, not of an article
-                stack[-1].apart = True
     if at < len(page):
         yield "text", stack[-1], page[at:]
     yield "break", stack[-1], ""
     yield from close(1)
 
 
-_TOKENS = "array<struct<token: bigint, tag: string, inside: boolean, n: bigint, size: bigint, headings: bigint, text: bigint>>"
-_TOKENS_TYPE = pa.list_(pa.struct([("token", pa.int64()), ("tag", pa.string()), ("inside", pa.bool_()), ("n", pa.int64()),
+_TOKENS = "array<struct<token: bigint, around: bigint, tag: string, inside: boolean, n: bigint, size: bigint, headings: bigint, text: bigint>>"
+_TOKENS_TYPE = pa.list_(pa.struct([("token", pa.int64()), ("around", pa.int64()), ("tag", pa.string()), ("inside", pa.bool_()), ("n", pa.int64()),
                                    ("size", pa.int64()), ("headings", pa.int64()), ("text", pa.int64())]))
 
 
@@ -173,7 +185,7 @@ def tokens_of(page: str) -> list[dict]:
             element.size += len(text) - text.count(" ")
             element.text = (element.text * 31 + xxhash.xxh32_intdigest(text.strip())) & (1 << 62) - 1
         elif what == "end":
-            own = found.setdefault(element.token, {"token": element.token, "tag": element.tag, "inside": element.inside, "n": 0, "size": 0, "headings": 0, "text": 0})
+            own = found.setdefault(element.token, {"token": element.token, "around": element.around.token, "tag": element.tag, "inside": element.inside, "n": 0, "size": 0, "headings": 0, "text": 0})
             element.headings += element.tag == "h1"
             own["n"] += 1
             own["text"] = element.text
@@ -185,35 +197,37 @@ def tokens_of(page: str) -> list[dict]:
 
 
 def main_text(page: str, slot: int | None, constant: frozenset[int] = frozenset()) -> str:
-    """The text in the element whose token is `slot`, without that of `constant` tokens.
+    """The text in the element whose token is `slot`, without that of `constant` tokens before its heading and after its last other text.
 
     A page without that element gives its articles' text, or all text if it has none. White space
     within a block becomes one space, and blocks are joined by one.
     """
-    blocks: list[list[tuple[str, bool, bool]]] = [[]]
-    has_slot = has_article = False
-
-    def in_slot(element: Element | None) -> bool:
-        if element is None:
-            return False
-        if element.kept is None:
-            element.kept = element.token == slot or in_slot(element.around)
-        return element.kept
-
-    for what, element, text in read(page):
+    steps = read(page)
+    for element in reversed([e for what, e, _ in steps if what == "end"]):  # outer ones first
+        in_slot, unchanging = element.around.kept
+        element.kept = in_slot or element.token == slot, unchanging or element.token in constant
+    parts = [(what, element, text) for what, element, text in steps if what == "break" or what == "text" and not element.apart]
+    texts = [element for what, element, _ in parts if what == "text"]
+    if any(e.kept[0] for e in texts):
+        wanted = lambda e: e.kept[0]
+    elif any(e.inside or e.tag in _ARTICLES for e in texts):
+        wanted = lambda e: e.inside or e.tag in _ARTICLES
+    else:
+        wanted = lambda e: True
+    blocks: list[list[str]] = [[]]
+    changing = [False]
+    for what, element, text in parts:
         if what == "break":
             blocks.append([])
-        elif what == "text" and not element.apart and not (constant and _in(element, constant)):
-            own, article = in_slot(element), element.inside or element.tag in _ARTICLES
-            has_slot, has_article = has_slot or own, has_article or article
-            blocks[-1].append((text, own, article))
-    which = 1 if has_slot else 2 if has_article else 0
-    texts = (" ".join(html.unescape("".join(part[0] for part in block if part[which])).split()) for block in blocks)
-    return " ".join(t for t in texts if t)
-
-
-def _in(element: Element, tokens: frozenset[int]) -> bool:
-    return any(e.token in tokens for e in _around(element))
+            changing.append(False)
+        elif wanted(element):
+            blocks[-1].append(text)
+            changing[-1] = changing[-1] or not element.kept[1] and not text.isspace()
+    if any(changing):
+        first = changing.index(True)
+        blocks = blocks[first : len(changing) - changing[::-1].index(True)]
+    joined = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
+    return " ".join(t for t in joined if t)
 
 
 def host_of(url: Column) -> Column:
@@ -225,7 +239,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """The template of every host, from the columns page_id, host and html: host, slot, constant.
 
     `slot` is the token that holds the article and `constant` those inside the template whose text
-    is the same on every page. Hosts whose pages share no body have no row.
+    is the same wherever they stand, without headings. Hosts whose pages share no body have no row.
     """
     ship_by_value()
 
@@ -235,21 +249,24 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
     found = pages.select("page_id", "host", F.explode(tokens("html")).alias("t")).select("page_id", "host", "t.*")
     stats = found.groupBy("host", "token").agg(
-        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.max("n").alias("most"), F.max("tag").alias("tag"),
-        F.max("inside").alias("inside"), F.sum("size").alias("size"), F.sum("headings").alias("headings"),
+        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.max("n").alias("most"), F.max("around").alias("around"),
+        F.max("tag").alias("tag"), F.max("inside").alias("inside"), F.sum("size").alias("size"), F.sum("headings").alias("headings"),
         (F.min("text") == F.max("text")).alias("same"))
-    columns = ["pages", "token", "vector", "size", "headings"]
-    roots = stats.where("tag = 'body'").groupBy("host").agg(F.max(F.struct(*columns)).alias("root"))
-    template = stats.join(roots, "host").where("vector = root.vector and pages = root.pages")
-    slots = F.col("tag").isin(*_CONTAINERS) & ~F.col("inside") & (F.col("size") * 2 >= F.col("root.size")) & (F.col("headings") >= F.col("root.headings"))
-    constant = (F.col("pages") > 1) & (F.col("most") == 1) & (F.col("size") > 0) & F.col("same")
-    found = template.groupBy("host").agg(F.min(F.when(slots, F.struct("size", "token"))).alias("article"),
-                                         F.collect_set(F.when(constant, F.struct("token", "size", "pages"))).alias("fixed"))
-    small = F.filter("fixed", lambda c: (c["size"] * 2 < F.col("article.size")) | (c["pages"] >= MIN_PAGES_OF_LARGE))
-    # Where the whole article never changes, it is no part of the template.
-    unchanged = F.exists("fixed", lambda c: c["token"] == F.col("article.token"))
-    return found.select("host", F.col("article.token").alias("slot"),
-                        F.when(unchanged, F.array().cast("array<bigint>")).otherwise(F.transform(small, lambda c: c["token"])).alias("constant"))
+    path = f"{new_workspace(pages.sparkSession, 'tokens')}/tokens"
+    stats.write.parquet(path)
+    stats = pages.sparkSession.read.parquet(path)
+    roots = stats.where("tag = 'body'").groupBy("host").agg(F.max(F.struct("pages", "token", "vector", "size", "headings")).alias("root"))
+    around = stats.select("host", F.col("token").alias("around"), F.col("vector").alias("outer"))
+    placed = stats.join(roots, "host").join(around, ["host", "around"], "left").withColumn("is_root", F.expr("vector = root.vector and pages = root.pages"))
+    nested = F.coalesce(F.col("outer").isin(F.col("vector"), F.col("root.vector")), F.lit(False))
+    classes = placed.where("not is_root and most = 1 and 2 * pages > root.pages").groupBy("host", "vector").agg(F.bool_and(nested).alias("valid"))
+    template = placed.join(classes, ["host", "vector"], "left").where("is_root or valid")
+    slots = F.col("is_root") & F.col("tag").isin(*_CONTAINERS) & ~F.col("inside") & (F.col("size") * 2 >= F.col("root.size")) & (F.col("headings") >= F.col("root.headings"))
+    constant = (F.col("pages") > 1) & (F.col("most") == 1) & (F.col("size") > 0) & F.col("same") & ~F.col("inside") & ~F.col("tag").isin(*_ARTICLES) & (F.col("headings") == 0)
+    found = template.groupBy("host").agg(F.min(F.when(slots, F.struct("size", "token"))).alias("article"), F.collect_set(F.when(constant, F.struct("token", "size"))).alias("fixed"))
+    # What makes up most of the slot is an article that several addresses share.
+    small = F.filter("fixed", lambda c: F.coalesce(c["size"] * 2 < F.col("article.size"), F.lit(True)))
+    return found.select("host", F.col("article.token").alias("slot"), F.transform(small, lambda c: c["token"]).alias("constant"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

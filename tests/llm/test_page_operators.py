@@ -32,6 +32,15 @@ def page(n, article, body_class="", notice=""):
     ("<div class='sidebar'><div class='ad'>buy</div><article>text</article></div>", "text"),
     ("<div class='banner'><h1>Site</h1></div><div class='content social'><h1>T</h1>a longer text</div>", "T a longer text"),
     ("<article><h1>T</h1>some text</article><div id='comments'><article>first!</article></div>", "T some text"),
+    ("<form id='aspnetForm'><nav>menu</nav><h1>T</h1>text<div><form>name <input></form></div></form>", "T text"),
+    ("<form id='aspnetForm'><div class='menu'>menu</div>a longer text without any heading</form><p>2020", "a longer text without any heading 2020"),
+    ("<article>a<svg-icon></svg-icon><template-x>b</template-x><object-y></object-y>c</article>", "a b c"), ("a<svg>x<p>y</svg>b", "a b"),
+    ("<p title=Bob's>Hello it's me<p data-x = \"a > b\" y='>'>you", "Hello it's me you"), ('<p title="a">1<p title="b>2', "1 2"),
+    ("<article><h1>T</h1><p>short</p><div class='comments'>a much longer comment than the text is</div></article>", "T short"),
+    ("<h1>T</h1><p>short</p><div class='newsletter'>a much longer newsletter than the text is</div>", "T short"),
+    ("<article>short</article><div id='comments'><article>a much longer comment</article></div>", "short"),
+    ("<nav><div class='x'>all in a menu</div></nav>", "all in a menu"),
+    ("<font>" * 3000 + "deep" + "<div>" * 3000 + "deeper", "deep deeper"),
     ("no markup at all", "no markup at all"), ("<p", ""), ("", ""), ("</div></p>x", "x"),
 ])
 def test_text_of_single_pages(markup, text):
@@ -70,6 +79,20 @@ def test_unchanging_blocks_go_on_small_hosts_too(spark):
     assert got == {i: f"T{i} {(f'word{i} ' if i < 2 else 'same ') * 20}".strip() for i in range(4)}
 
 
+@pytest.mark.parametrize("n_pages", [2, 3, 9, 10])
+def test_articles_come_back_whatever_the_number_of_pages(spark, n_pages):
+    """A made-up host with one heading and byline for all articles, and neutral blocks that never change around them."""
+    rng = random.Random(n_pages)
+    texts = [" ".join(rng.choice("river stone cloud green".split()) + str(rng.randrange(99)) for _ in range(60)) for _ in range(n_pages)]
+    plain = "<body><div class='a1'>Our site</div><div class='a2'><h1>News</h1><div class='by'>By Ann</div><div class='t'>{}</div><div class='a3'>Read more</div></div><div class='a4'>Find us</div></body>"
+    tagged = "<body><div class='a1'>Our site</div><article><h1>News</h1><div class='by'>By Ann</div>{}<div class='a3'>The end</div></article></body>"
+    rows = [(i, "https://plain.example/", plain.format(t)) for i, t in enumerate(texts)] + [(100 + i, "https://tagged.example/", tagged.format(t)) for i, t in enumerate(texts)]
+    if n_pages > 2:  # a notice that most pages have
+        rows[1:n_pages] = [(i, u, h.replace("<div class='a3'>", "<div class='n1'><div>Closed on Monday</div></div><div class='a3'>")) for i, u, h in rows[1:n_pages]]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGE)).collect()}
+    assert got == {i: f"News By Ann {t}" for i, t in enumerate(texts)} | {100 + i: f"News By Ann {t} The end" for i, t in enumerate(texts)}
+
+
 # Archives
 
 def test_loser_tree_merges_like_sorting():
