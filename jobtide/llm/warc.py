@@ -197,7 +197,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                                 refers_to and page_of(refers_to), digest, size))
             yield from _batches(sorted(run))
 
-    return archives.select("archive").repartition("archive").mapInArrow(read, CAPTURE)
+    # The names are few bytes, which Spark would give to one task unless told the number.
+    return archives.select("archive").repartitionByRange(max(1, archives.count()), "archive").mapInArrow(read, CAPTURE)
 
 
 def _batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
