@@ -58,20 +58,23 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Drops boilerplate lines from `text` and adds `n_removed`, the number of lines dropped.
 
     Lines are compared without white space at their ends; blank lines are never boilerplate. Every
-    document stays: one that held nothing else gets an empty text, and a null text stays null.
+    document stays: one that held nothing else gets an empty text, and a null text stays null. Rows
+    that share a key are documents of their own; each line stays in those with the smallest key.
     """
     folder = new_workspace(docs.sparkSession, "lines")
     line = F.regexp_replace("col", r"^\s+|\s+$", "")
-    (docs.select(F.col(key).alias("key"), F.col(site).cast("string").alias("site"), F.posexplode(_lines_of(F.col(text))))
+    row = F.xxhash64(text)  # tells rows apart that share a key
+    (docs.select(F.col(key).alias("key"), row.alias("row"), F.col(site).cast("string").alias("site"), F.posexplode(_lines_of(F.col(text))))
      .withColumn("col", line).where("col != ''")
-     .select("key", "site", "pos", F.xxhash64("col").alias("line"), F.hash("col").alias("check"),
+     .select("key", "row", "site", "pos", F.xxhash64("col").alias("line"), F.hash("col").alias("check"),
              (F.size(F.split("col", r"\s+")) > LONG_WORDS).alias("long"))
      .write.parquet(f"{folder}/lines"))
     lines = docs.sparkSession.read.parquet(f"{folder}/lines")
     boilerplate_lines(lines, folder, min_sites, min_sites_long).write.parquet(f"{folder}/boilerplate")
     boilerplate = docs.sparkSession.read.parquet(f"{folder}/boilerplate")
-    dropped = (lines.join(boilerplate, _LINE).where("key != first").groupBy(F.col("key").alias("_key")).agg(F.collect_set("pos").alias("_dropped")))
-    split = docs.withColumn("_lines", _lines_of(F.col(text))).drop(text).join(dropped, F.col(key) == F.col("_key"), "left")
+    dropped = (lines.join(boilerplate, _LINE).where("key != first").groupBy(F.col("key").alias("_key"), F.col("row").alias("_hash")).agg(F.collect_set("pos").alias("_dropped")))
+    split = (docs.withColumns({"_lines": _lines_of(F.col(text)), "_text": row}).drop(text)
+             .join(dropped, (F.col(key) == F.col("_key")) & (F.col("_text") == F.col("_hash")), "left"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     whole = F.array_join("_lines", "\n")
     cut = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
