@@ -13,6 +13,7 @@ would leave the two apart. Exactly one path obeys it, the one that merging build
 """
 
 import contextlib
+import heapq
 import os
 from dataclasses import dataclass
 
@@ -96,15 +97,34 @@ class Merges:
         self.joint_times = np.array([joints[k] for k in self.joints.tolist()])
 
     def merge(self, text: str) -> tuple[list[str], tuple[str, ...]]:
-        """The pieces and unknown characters that merging makes of a text, and the last two pieces merged."""
-        parts, last = list(text), ()
-        while True:
-            found = [(-self.scores[self.ids[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
-            if not found:
-                return parts, last
-            i = min(found)[1]
-            last = tuple(parts[i : i + 2])
-            parts[i : i + 2] = ["".join(last)]
+        """The pieces and unknown characters that merging makes of a text, and the last two pieces merged.
+
+        A heap holds the joint pieces of all neighbours. Those of a part that has been merged since are skipped.
+        """
+        ends, starts = list(range(1, len(text) + 1)), list(range(len(text)))  # of the part that starts, or ends, at a character
+        last: tuple[str, ...] = ()
+        heap: list[tuple[float, int, int, int]] = []
+
+        def offer(start: int, middle: int) -> None:
+            if start >= 0 and middle < len(text) and (i := self.ids.get(text[start : ends[middle]])) is not None:
+                heapq.heappush(heap, (-self.scores[i], start, middle, ends[middle]))
+
+        for at in range(1, len(text)):
+            offer(at - 1, at)
+        while heap:
+            _, start, middle, end = heapq.heappop(heap)
+            if ends[start] != middle or ends[middle] != end:
+                continue
+            last = text[start:middle], text[middle:end]
+            ends[start], ends[middle], starts[end - 1] = end, 0, start
+            offer(start, end)
+            if start:
+                offer(starts[start - 1], start)
+        parts, at = [], 0
+        while at < len(text):
+            parts.append(text[at : ends[at]])
+            at = ends[at]
+        return parts, last
 
     def ids_of(self, text: str) -> list[int]:
         parts = self.merge(text)[0]
@@ -248,11 +268,15 @@ class Codec:
     def _segment(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each word, one after the other, and their numbers."""
         padded = np.where(sizes <= PAD, sizes, -(-sizes // PAD) * PAD)
-        order = np.argsort(padded, kind="stable")
-        counts, parts, at = np.zeros(len(sizes), np.int64), [], 0
+        # Runs of spaces have pieces of equal score, whose order the times of merging don't tell.
+        spaces = (sizes > 1) & (data[starts] == 0x20) & (data[np.minimum(starts + 1, len(data) - 1)] == 0x20) & (self.merges is not None)
+        order, runs = np.argsort(padded, kind="stable"), np.flatnonzero(spaces)
+        order = order[~spaces[order]]
+        lengths = padded[order]
+        counts, parts, at = np.zeros(len(sizes), np.int64), [np.zeros(0, np.int32)], 0
         while at < len(order):
-            length = int(padded[order[at]])
-            end = min(int(np.searchsorted(padded[order], length, side="right")), at + max(1, GROUP_BYTES // length))
+            length = int(lengths[at])
+            end = min(int(np.searchsorted(lengths, length, side="right")), at + max(1, GROUP_BYTES // length))
             own = order[at:end]
             within = np.arange(length)
             words = data[np.minimum(starts[own][:, None] + within, len(data) - 1)]
@@ -260,6 +284,10 @@ class Codec:
             ids, counts[own] = self._advance(words, sizes[own], step)
             parts.append(ids)
             at = end
+        for i in runs.tolist():
+            parts.append(np.array(self.merges.ids_of(data[starts[i] : starts[i] + sizes[i]].tobytes().decode(errors="replace")), np.int32))
+            counts[i] = len(parts[-1])
+        order = np.concatenate([order, runs])
         ids, own_counts = np.concatenate(parts), counts[order]
         begin = np.empty(len(sizes), np.int64)
         begin[order] = np.cumsum(own_counts) - own_counts
@@ -302,8 +330,6 @@ class Codec:
             path.append(ids)
             at = at - np.where(at > 0, self.sizes[ids], 0)
         path = np.array(path[::-1], np.int32).reshape(-1, n).T
-        if self.merges:  # runs of spaces have pieces of equal score, whose order the times above don't tell
-            path = self._merge_spaces(words, sizes, path)
         return path[path >= 0], (path >= 0).sum(axis=1)
 
     def _only_piece(self, words: np.ndarray, found: dict[int, np.ndarray], back: np.ndarray, end: int) -> np.ndarray:
@@ -318,15 +344,6 @@ class Codec:
                 chosen[at], open_[at] = own[at], False
         return chosen
 
-    def _merge_spaces(self, words: np.ndarray, sizes: np.ndarray, path: np.ndarray) -> np.ndarray:
-        runs = np.flatnonzero((words[:, :2] == 0x20).sum(axis=1) == 2)
-        own = [self.merges.ids_of(words[i, : sizes[i]].tobytes().decode(errors="replace")) for i in runs.tolist()]
-        path = np.pad(path, ((0, 0), (0, max([0, *(len(x) - path.shape[1] for x in own)]))), constant_values=-1)
-        for i, ids in zip(runs.tolist(), own, strict=True):
-            path[i] = -1
-            path[i, : len(ids)] = ids
-        return path
-
     def decode(self, ids: np.ndarray, places: np.ndarray) -> list[str]:
         """The texts of ids[places[i]:places[i + 1]]."""
         parts = [self.bytes_of(ids[at : at + SLICE_IDS]).tobytes() for at in range(0, len(ids), SLICE_IDS)]

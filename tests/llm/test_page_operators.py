@@ -8,6 +8,7 @@ import random
 import pyarrow as pa
 import pytest
 from pyarrow.fs import FileSystem
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from jobtide.llm import html_text, quality, warc
@@ -132,6 +133,13 @@ def test_records_are_standard_members(spark, scratch):
         list(warc.members(pa.BufferReader(data[:-3])))
 
 
+def test_archives_are_read_by_several_tasks(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", str(i)) for i in range(80)], PAGE).repartition(8)
+    archives = warc.write_archives(pages, scratch)
+    read = warc.read_archives(archives, scratch).withColumn("task", F.spark_partition_id())
+    assert archives.count() == 8 and read.select("task").distinct().count() == 8 and read.count() == 80
+
+
 def test_small_payloads_are_stored_each(spark, scratch):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     archives = warc.write_archives(spark.createDataFrame(rows, PAGE), scratch, min_revisit_bytes=3)

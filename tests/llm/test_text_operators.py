@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -184,6 +185,26 @@ def test_long_lines_need_few_sites(spark):
     assert got == {i: text if i == 0 else text.replace(f"\n{passage}\n", "\n") for i, text, *_ in rows}
 
 
+def plain_boilerplate(rows, min_sites, min_sites_long):
+    sites, first = {}, {}
+    for i, text, _, site, _ in rows:
+        for line in {x.strip() for x in (text or "").split("\n")} - {""}:
+            sites.setdefault(line, set()).add(site)
+            first[line] = min(i, first.get(line, i))
+    for i, text, *_ in rows:
+        keep = lambda line: line == "" or i == first[line] or len(sites[line] - {None}) < (min_sites_long if len(line.split()) > 50 else min_sites)
+        yield i, None if text is None else "\n".join(x for x in text.split("\n") if keep(x.strip()))
+
+
+def test_boilerplate_of_random_lines(spark):
+    rng = random.Random(11)
+    known = [random_text(rng, rng.choice([1, 3, 60])) for _ in range(40)] + ["", "  "]
+    rows = [(i, "\n".join(rng.choice(known) + rng.choice(["", " ", "\t"]) for _ in range(rng.randrange(9))), "en", rng.choice([None, *"abcdefgh"]), 1) for i in range(150)]
+    rows += [(7, "own line\n" + known[0], "en", "z", 1), (8, None, "en", "a", 0)]  # two rows share a key
+    got = lines.remove_boilerplate(spark.createDataFrame(rows, DOCUMENT), min_sites=6, min_sites_long=2)
+    assert sorted((r.doc_id, r.text or "") for r in got.collect()) == sorted((i, t or "") for i, t in plain_boilerplate(rows, 6, 2))
+
+
 # Language
 
 def test_language_of_held_out_texts(spark, scratch):
@@ -235,6 +256,14 @@ def test_bpe_ids_equal_the_library(model, texts):
     assert ids == library.encode(texts)
 
 
+def test_long_runs_of_spaces_are_merged_quickly(model):
+    texts = [" " * 100_000, " " * 50_001 + "end", "a" + " " * 17 + "b"]
+    began = time.process_time()
+    codec, library, ids = check_ids(model, texts)
+    assert ids == library.encode(texts)
+    assert time.process_time() - began < 20  # most of it to load the model; trying every pair anew takes hours
+
+
 def test_unigram_paths_are_as_good_as_the_library(model, texts):
     proto = pieces.models.ModelProto()
     proto.ParseFromString(model)
