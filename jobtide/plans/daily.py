@@ -10,7 +10,7 @@ from the last recorded day.
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,8 @@ SPAN_START = "2026-01-05"
 SCRAPE_COLUMNS = ["site_id", "page_no", "card_pos"] + OFFER_COLUMNS
 # Days merged between two ledger entries of a catch-up; a stop costs at most these.
 DAYS_PER_ENTRY = 14
+# Sites that are counted while a version is written; with more, the version is read again.
+COUNTED_SITES = 20_000
 
 
 def _day(d) -> dt.date:
@@ -129,27 +131,39 @@ def rows_by_site(spark: SparkSession, paths) -> DataFrame:
     return read.select(version.alias("version"), "site_id").groupBy("version", "site_id").agg(F.count("*").alias("rows"))
 
 
+def _counted(rows: DataFrame, by_site: Observation) -> DataFrame:
+    """The rows as they are; whatever reads them also counts them by site. The counts are exact for up to COUNTED_SITES sites."""
+    return rows.observe(by_site, F.expr(f"approx_top_k(site_id, {COUNTED_SITES + 1}, {4 * COUNTED_SITES})").alias("sites"))
+
+
 def merge_days(spark: SparkSession, ws: str, batches: DataFrame, due, base: str | None, days: int = RETENTION_DAYS) -> str | None:
     """Fold the batches of the `due` days, in order, into the version at `base`; returns the newest.
 
-    `batches` has the snapshot columns and drop_date. Each day makes a new version, the only write
-    it costs; then one job counts all versions and records the days in the ledger.
+    `batches` has the snapshot columns and drop_date. Each day makes a new version. Writing it also counts
+    the rows of the old and the new version, so neither is read again to record the days in the ledger.
     """
-    steps = []
+    steps, sizes = [], {}
+    name = lambda path: path and path.rsplit("/", 1)[-1]
     for day in due:
         newest = store.newest_version(spark, ws)
         stamp = max(day, newest[0]) if newest else day  # a day caught up late still makes the newest version
-        merged = merge.merge_batch(store.read_version(spark, base), batches.filter(F.col("drop_date") == F.lit(day)), day, days)
-        path = store.write_snapshot(merged, ws, stamp)
-        steps.append((day, path.rsplit("/", 1)[-1], base and base.rsplit("/", 1)[-1], path, base))
+        before, after = Observation(), Observation()
+        stored = store.read_version(spark, base) if base is None else _counted(store.read_version(spark, base), before)
+        merged = merge.merge_batch(stored, batches.filter(F.col("drop_date") == F.lit(day)), day, days)
+        path = store.write_snapshot(_counted(merged, after), ws, stamp)
+        sizes |= {path: after.get["sites"] or []} | ({base: before.get["sites"] or []} if base else {})
+        steps.append((day, name(path), name(base)))
         base = path
     if steps:
-        chain = spark.createDataFrame([s[:3] for s in steps], "run_date date, version string, previous string")
-        sizes = rows_by_site(spark, sorted({p for s in steps for p in s[3:] if p}))
+        chain = spark.createDataFrame(steps, "run_date date, version string, previous string")
+        many = [path for path, sites in sizes.items() if len(sites) > COUNTED_SITES]
+        few = [(name(path), s["item"], s["count"]) for path, sites in sizes.items() if path not in many for s in sites]
+        rows = spark.createDataFrame(few, "version string, site_id bigint, rows bigint")
+        rows = rows.unionByName(rows_by_site(spark, many)) if many else rows
         counts = batches.groupBy(F.col("drop_date").alias("run_date"), "site_id").agg(F.count("*").alias("batch_rows"))
         entries = (counts.join(F.broadcast(chain), "run_date")
-                   .join(sizes.withColumnRenamed("rows", "output_rows"), ["version", "site_id"], "left")
-                   .join(sizes.select(F.col("version").alias("previous"), "site_id", F.col("rows").alias("base_rows")), ["previous", "site_id"], "left")
+                   .join(rows.withColumnRenamed("rows", "output_rows"), ["version", "site_id"], "left")
+                   .join(rows.select(F.col("version").alias("previous"), "site_id", F.col("rows").alias("base_rows")), ["previous", "site_id"], "left")
                    .fillna(0, ["base_rows", "output_rows"])
                    .withColumns({"stage": F.lit("etl"), "status": F.lit("ok")}))
         store.append_ledger(entries, ws)

@@ -125,6 +125,16 @@ def test_a_later_drop_is_merged_by_the_next_run_only(spark, scratch):
     assert [r.site_id for r in bad.collect()] == [3]
 
 
+@pytest.mark.parametrize("counted", [20_000, 2])
+def test_rows_are_counted_for_every_site(spark, scratch, monkeypatch, counted):
+    monkeypatch.setattr(daily, "COUNTED_SITES", counted)
+    days = [DAY, DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=40)]
+    files = [drop(site, d, [f"{d}-{i}" for i in range(site)]) for site in range(1, 5) for d in days if site != 2 or d == DAY]
+    daily.daily_etl_run(spark, drops(spark, *files), scratch, DAY, days[-1])
+    got = sorted((r.site_id, r.run_date, r.base_rows, r.batch_rows, r.output_rows) for r in daily.merge_metrics(spark, scratch).collect())
+    assert got == sorted((s, d, n * s, s, min(n + 1, 2 if d != days[2] else 1) * s) for s in range(1, 5) for n, d in enumerate(days) if s != 2 or d == DAY)
+
+
 def test_a_version_that_was_not_recorded_is_no_base(spark, scratch):
     ws = f"{scratch}/ws"
     daily.daily_etl_run(spark, drops(spark, drop(1, DAY, ["a"])), ws, DAY, DAY)
