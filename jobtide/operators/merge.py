@@ -108,13 +108,30 @@ def merge_batch(base: DataFrame, batch: DataFrame, run_date, days: int = RETENTI
     Where the batch has a column `merged_to`, its site was already merged up to that day, and rows
     expire by the later of the two days.
     """
-    day = F.greatest(_date(run_date), F.col("merged_to")) if "merged_to" in batch.columns else _date(run_date)
-    sites = batch.groupBy("site_id").agg(F.max(day).alias("_day"))
-    batch = batch.select(*SNAPSHOT_COLUMNS)
-    merged = (base.select(*SNAPSHOT_COLUMNS).unionByName(batch)
+    merged = (base.select(*SNAPSHOT_COLUMNS).unionByName(batch.select(*SNAPSHOT_COLUMNS))
               .groupBy(*KEY_COLUMNS).agg(F.max("Fecha").alias("Fecha")))
-    keep = F.col("_day").isNull() | (F.col("Fecha") >= F.date_sub("_day", days))
-    return merged.join(sites, "site_id", "left").filter(keep).select(*SNAPSHOT_COLUMNS)
+    return _unexpired(merged, sites_of(batch, run_date), days).select(*SNAPSHOT_COLUMNS)
+
+
+def sites_of(batch: DataFrame, run_date) -> DataFrame:
+    """(site_id, _day): the sites of a batch and the day by which their rows expire."""
+    day = F.greatest(_date(run_date), F.col("merged_to")) if "merged_to" in batch.columns else _date(run_date)
+    return batch.groupBy("site_id").agg(F.max(day).alias("_day"))
+
+
+def _unexpired(merged: DataFrame, sites: DataFrame, days: int) -> DataFrame:
+    return merged.join(sites, "site_id", "left").filter(F.col("_day").isNull() | (F.col("Fecha") >= F.date_sub("_day", days)))
+
+
+def merge_into_buckets(base: DataFrame, batch: DataFrame, sites: DataFrame, buckets: int, days: int = RETENTION_DAYS) -> DataFrame:
+    """As merge_batch, for a base that lies in buckets by `offer_hash`.
+
+    Only the batch is shuffled, into the same buckets; base, aggregate and result stay where they are. That holds while
+    `sites`, with sites_of the batch, is a stored table small enough to be broadcast.
+    """
+    own = batch.select(F.xxhash64(*KEY_COLUMNS).alias("offer_hash"), *SNAPSHOT_COLUMNS).repartition(buckets, "offer_hash")
+    merged = base.unionByName(own).groupBy("offer_hash", *KEY_COLUMNS).agg(F.max("Fecha").alias("Fecha"))
+    return _unexpired(merged, sites, days).select("offer_hash", *SNAPSHOT_COLUMNS)
 
 
 def snapshot_spans(drops: DataFrame, end_date, days: int = RETENTION_DAYS) -> DataFrame:

@@ -136,11 +136,14 @@ def _counted(rows: DataFrame, by_site: Observation) -> DataFrame:
     return rows.observe(by_site, F.expr(f"approx_top_k(site_id, {COUNTED_SITES + 1}, {4 * COUNTED_SITES})").alias("sites"))
 
 
-def merge_days(spark: SparkSession, ws: str, batches: DataFrame, due, base: str | None, days: int = RETENTION_DAYS) -> str | None:
+def merge_days(spark: SparkSession, ws: str, batches: DataFrame, due, base: str | None, days: int = RETENTION_DAYS,
+               buckets: int | None = None) -> str | None:
     """Fold the batches of the `due` days, in order, into the version at `base`; returns the newest.
 
     `batches` has the snapshot columns and drop_date. Each day makes a new version. Writing it also counts
     the rows of the old and the new version, so neither is read again to record the days in the ledger.
+
+    With `buckets`, versions are kept in that many buckets, and from the second on no merge shuffles the stored offers.
     """
     steps, sizes = [], {}
     name = lambda path: path and path.rsplit("/", 1)[-1]
@@ -148,9 +151,13 @@ def merge_days(spark: SparkSession, ws: str, batches: DataFrame, due, base: str
         newest = store.newest_version(spark, ws)
         stamp = max(day, newest[0]) if newest else day  # a day caught up late still makes the newest version
         before, after = Observation(), Observation()
-        stored = store.read_version(spark, base) if base is None else _counted(store.read_version(spark, base), before)
-        merged = merge.merge_batch(stored, batches.filter(F.col("drop_date") == F.lit(day)), day, days)
-        path = store.write_snapshot(_counted(merged, after), ws, stamp)
+        batch = batches.filter(F.col("drop_date") == F.lit(day))
+        in_place = buckets is not None and store.bucket_count(base) == buckets
+        stored = store.read_buckets(spark, base) if in_place else store.read_version(spark, base)
+        stored = stored if base is None else _counted(stored, before)
+        merged = (merge.merge_into_buckets(stored, batch, _staged(merge.sites_of(batch, day), f"{ws}/sites"), buckets, days) if in_place
+                  else merge.merge_batch(stored, batch, day, days))
+        path = store.write_snapshot(_counted(merged, after), ws, stamp, buckets)
         sizes |= {path: after.get["sites"] or []} | ({base: before.get["sites"] or []} if base else {})
         steps.append((day, name(path), name(base)))
         base = path
@@ -171,11 +178,12 @@ def merge_days(spark: SparkSession, ws: str, batches: DataFrame, due, base: str
 
 
 def daily_etl_run(spark: SparkSession, drops: DataFrame, ws: str, start=SPAN_START, run_date=RUN_DATE,
-                  days: int = RETENTION_DAYS) -> DataFrame:
+                  days: int = RETENTION_DAYS, buckets: int | None = None) -> DataFrame:
     """Catch up day by day from the workspace's snapshot to `run_date`.
 
     Due are the sites and days that have a batch and no ledger entry, so a repetition merges only
     what landed since. Bad files are listed in the quarantine table, anew in every run, and never merged.
+    Large snapshots are best kept in `buckets`, about one for each 100 MB; see merge_days.
     """
     start, end = _day(start), _day(run_date)
     store.write_version(bad_drop_files(drops), ws, end, "quarantine")
@@ -190,7 +198,7 @@ def daily_etl_run(spark: SparkSession, drops: DataFrame, ws: str, start=SPAN_STA
         base = _recorded_version(spark, ws)
         for i in range(0, len(due_days), DAYS_PER_ENTRY):
             part = due_days[i:i + DAYS_PER_ENTRY]
-            base = merge_days(spark, ws, staged.filter(F.col("drop_date").between(part[0], part[-1])), part, base, days)
+            base = merge_days(spark, ws, staged.filter(F.col("drop_date").between(part[0], part[-1])), part, base, days, buckets)
     return store.read_snapshot(spark, ws)
 
 

@@ -5,18 +5,25 @@ committer writes `_SUCCESS` last, and only versions holding it count, so a reade
 half a version and a writer never overwrites the version it read. Other tables that are written
 anew as a whole, such as the quarantine list, are kept the same way. The ledger is a Parquet
 folder that only grows; a stage is recorded after its output is complete.
+
+Snapshots can be kept in buckets of the offer key, `..._b<buckets>`. Merging a batch into such a version
+shuffles the batch alone, never the stored offers. To all other readers it is a version like any.
 """
 
 import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobtide.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from jobtide.schema import KEY_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+
+_VERSION = re.compile(r"^v_(\d{4}-\d{2}-\d{2})_(\d{4,})(?:_b(\d+))?$")
 
-_VERSION = re.compile(r"^v_(\d{4}-\d{2}-\d{2})_(\d{4,})$")
+# A snapshot version in buckets also stores this hash of the offer key, which says where each offer lies.
+OFFER_HASH = "offer_hash"
 
 # Merge entries also name the version they made and its row counts; other stages leave them NULL.
 LEDGER_SCHEMA = T.StructType([
@@ -73,21 +80,50 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, newest and newest[2])
 
 
-def write_version(rows: DataFrame, root: str, run_date, table: str) -> str:
+def bucket_count(path: str | None) -> int | None:
+    """In how many buckets the version at `path` is kept; None for a plain one."""
+    match = path and _VERSION.match(path.rsplit("/", 1)[-1])
+    return int(match.group(3)) if match and match.group(3) else None
+
+
+def write_version(rows: DataFrame, root: str, run_date, table: str, buckets: int | None = None) -> str:
     """Write `rows` as a new version of `table` stamped `run_date`; returns its path."""
     day = dt.date.fromisoformat(str(run_date))
-    fs, base, _ = _fs(rows.sparkSession, f"{root}/{table}")
+    spark = rows.sparkSession
+    fs, base, _ = _fs(spark, f"{root}/{table}")
     names = [_VERSION.match(st.getPath().getName()) for st in fs.listStatus(base)] if fs.exists(base) else []
     # Incomplete versions of a stopped run keep their number, so nothing is written over.
     seq = 1 + max((int(m.group(2)) for m in names if m and m.group(1) == day.isoformat()), default=0)
-    path = f"{root}/{table}/v_{day.isoformat()}_{seq:04d}"
-    rows.write.mode("errorifexists").parquet(path)
+    path = f"{root}/{table}/v_{day.isoformat()}_{seq:04d}" + (f"_b{buckets}" if buckets else "")
+    if not buckets:
+        rows.write.mode("errorifexists").parquet(path)
+        return path
+    # Only tables can have buckets. This one is forgotten once its files are written.
+    name = _table_name()
+    rows.write.format("parquet").option("path", path).bucketBy(buckets, OFFER_HASH).saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")
     return path
 
 
-def write_snapshot(offers: DataFrame, root: str, run_date) -> str:
-    """Write `offers` as a new snapshot version stamped `run_date`; returns its path."""
-    return write_version(offers.select(*SNAPSHOT_COLUMNS), root, run_date, "snapshot")
+def _table_name() -> str:
+    return f"jobtide_{uuid.uuid4().hex}"
+
+
+def write_snapshot(offers: DataFrame, root: str, run_date, buckets: int | None = None) -> str:
+    """Write `offers` as a new snapshot version stamped `run_date`, in buckets if told so; returns its path."""
+    hashed = offers if OFFER_HASH in offers.columns else offers.withColumn(OFFER_HASH, F.xxhash64(*KEY_COLUMNS))
+    return write_version(hashed.select(*([OFFER_HASH] if buckets else []), *SNAPSHOT_COLUMNS), root, run_date, "snapshot", buckets)
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot version in buckets, with OFFER_HASH, such that Spark knows where each offer lies."""
+    name = _table_name()
+    columns = ", ".join([f"{OFFER_HASH} bigint", *(f"{f.name} {f.dataType.simpleString()}" for f in SNAPSHOT_SCHEMA)])
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({OFFER_HASH}) INTO {bucket_count(path)} BUCKETS LOCATION '{path}'")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import cards as C
 from jobtide.operators import html as H
+from jobtide.operators import merge
 from jobtide.plans import daily
 from jobtide.schema import SNAPSHOT_SCHEMA, TABLE_SCHEMAS
 from jobtide.sources import drop_files, store
@@ -125,6 +126,28 @@ def test_a_later_drop_is_merged_by_the_next_run_only(spark, scratch):
     assert [r.site_id for r in bad.collect()] == [3]
 
 
+def test_merging_into_buckets_leaves_the_stored_offers_in_place(spark, scratch):
+    days = [DAY + dt.timedelta(days=n) for n in (0, 1, 30)]
+    files = [drop(site, d, [f"{i}-{d.day % 2}" for i in range(9)]) for site in (1, 2, 3) for d in days if site != 2 or d == DAY]
+    plain = daily.daily_etl_run(spark, drops(spark, *files), f"{scratch}/plain", DAY, days[-1])
+    for last in days[1:]:  # the second run goes on from the first one's buckets
+        kept = daily.daily_etl_run(spark, drops(spark, *files), f"{scratch}/buckets", DAY, last, buckets=4)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, plain.collect()))
+    metrics = [sorted(map(tuple, daily.merge_metrics(spark, f"{scratch}/{ws}").collect())) for ws in ("plain", "buckets")]
+    assert metrics[0] == metrics[1]
+    base = store.read_buckets(spark, store.newest_version(spark, f"{scratch}/buckets")[2])
+    batch = drops(spark, drop(1, days[-1], ["x"])).withColumn("Fecha", F.lit(DAY))
+    merge.sites_of(batch, days[-1]).write.parquet(f"{scratch}/sites")
+    lines = merge.merge_into_buckets(base, batch, spark.read.parquet(f"{scratch}/sites"), 4)._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scan = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
+    above, at = [], depth(lines[scan])
+    for line in reversed(lines[:scan]):
+        if depth(line) < at:
+            above, at = [*above, line], depth(line)
+    assert above and not any("Exchange" in line for line in above)
+
+
 @pytest.mark.parametrize("counted", [20_000, 2])
 def test_rows_are_counted_for_every_site(spark, scratch, monkeypatch, counted):
     monkeypatch.setattr(daily, "COUNTED_SITES", counted)
