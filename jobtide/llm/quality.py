@@ -2,13 +2,14 @@
 
 The two see different things: one the words and the shape of the text, the other what is recorded
 about the page (source, language, size). Both learn from labelled documents. In each round they
-then judge unlabelled ones, and what one is sure of becomes a pseudo-label for the other. At the end
-each is calibrated on labelled documents that it didn't learn from, and a document's score combines
+then judge all documents, and what one is sure of becomes a pseudo-label for the other, which learns
+from a bounded sample of those. At the end each is calibrated on labelled documents that it didn't learn from, and a document's score combines
 the evidence of both.
 
 The classifiers are logistic regressions over hashed features, trained in numpy on bounded samples.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +19,18 @@ from pyspark.sql import functions as F
 
 from jobtide.llm.buffers import slices, utf8
 from jobtide.llm.words import WORDS_PER_BLOCK, WordColumn
+from jobtide.sources.workspace import new_workspace
 from jobtide.udf import ship_by_value
 
 FEATURE_BITS = 18
 #: Bytes of the word beginnings that are features beside whole words.
 BEGINNING = 5
-#: Labelled documents to learn from, and unlabelled ones to exchange labels on, on average at most.
-LABELLED, UNLABELLED = 16_000, 4000
-ROUNDS = 3
+#: Labelled documents to learn from, on average at most, and pseudo-labelled ones that are added in a round.
+LABELLED, PSEUDO_LABELLED = 16_000, 4000
+ROUNDS = 2
 #: A pseudo-label is given from this probability on.
 CONFIDENT = 0.97
+SURE = float(np.log(CONFIDENT / (1 - CONFIDENT)))
 #: Every so many labelled documents, one serves for calibration only.
 CALIBRATION_SHARE = 5
 
@@ -150,45 +153,56 @@ def calibrate(view: View, rows: Rows, good: np.ndarray) -> View:
     return View(view.weights, view.bias, float(scale), float(shift))
 
 
-def co_train(views: list[Rows], good: np.ndarray, unlabelled: list[Rows], rounds: int = ROUNDS) -> tuple[list[View], float]:
+#: Judges documents by two trained views: the rows of both views, and each view's log-odds, of some that either is sure of.
+Judge = Callable[[list[View], int], tuple[list[Rows], list[np.ndarray]]]
+
+
+def co_train(views: list[Rows], good: np.ndarray, judge: Judge, rounds: int = ROUNDS) -> tuple[list[View], float]:
     """Two calibrated classifiers, one per view of the same rows, and the log-odds of a good document."""
     share = (good.sum() + 1) / (len(good) + 2)
     prior = float(np.log(share / (1 - share)))
     last = np.arange(len(good)) % CALIBRATION_SHARE == CALIBRATION_SHARE - 1
     train, test = np.flatnonzero(~last), np.flatnonzero(last)
-    n = len(unlabelled[0].offsets) - 1
-    given = [np.full(n, np.nan), np.full(n, np.nan)]  # pseudo-labels for each view, by the other one
-    trained: list[View] = []
-    for turn in range(rounds + 1):
-        trained = []
-        for k in range(2):
-            pseudo = np.flatnonzero(~np.isnan(given[k]))
-            own, more = views[k].take(train), unlabelled[k].take(pseudo)
-            both = Rows(np.concatenate([own.features, more.features]), np.concatenate([own.offsets, own.offsets[-1] + more.offsets[1:]]))
-            trained.append(calibrate(learn(both, np.concatenate([good[train], given[k][pseudo]])), views[k].take(test), good[test]))
-        if turn < rounds:
-            for k in range(2):
-                p = sigmoid(trained[k].log_odds(unlabelled[k]))
-                given[1 - k] = np.where(p >= CONFIDENT, 1.0, np.where(p <= 1 - CONFIDENT, 0.0, np.nan))
-    return trained, prior
+
+    def trained(k: int, more: Rows, labels: np.ndarray) -> View:
+        own = views[k].take(train)
+        both = Rows(np.concatenate([own.features, more.features]), np.concatenate([own.offsets, own.offsets[-1] + more.offsets[1:]]))
+        return calibrate(learn(both, np.concatenate([good[train], labels])), views[k].take(test), good[test])
+
+    none = Rows(np.zeros(0, np.int64), np.zeros(1, np.int64))
+    found = [trained(k, none, np.zeros(0)) for k in range(2)]
+    for turn in range(rounds if len(good) else 0):
+        rows, odds = judge(found, turn)
+        sure = [np.flatnonzero(np.abs(o) >= SURE) for o in odds]
+        found = [trained(k, rows[k].take(sure[1 - k]), (odds[1 - k][sure[1 - k]] > 0).astype(float)) for k in range(2)]
+    return found, prior
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[list[View], float]:
-    """Learns from labels (key, good: boolean) of some documents. A null label counts as none."""
+    """Learns from labels (key, good: boolean) of some documents. A null label counts as none.
+
+    Where nothing is labelled, a document is as likely good as not.
+    """
+    folder = new_workspace(docs.sparkSession, "quality")
     known = labels.where(F.col("good").isNotNull()).groupBy(key).agg(F.min("good").alias("good"))
-    n, n_known = docs.count(), known.count()
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("quality"), F.col(key)), 11) / F.lit(float(1 << 53))
-    columns = [F.col(text).alias("text"), page_features().alias("page"), "good"]
-    chosen = known.where(draw < LABELLED / max(1, n_known))
-    labelled = docs.join(chosen, key).orderBy(F.xxhash64(key)).select(*columns).toArrow()
-    others = (docs.where(draw < UNLABELLED / max(1, n - n_known)).join(known.select(key), key, "left_anti")
-              .withColumn("good", F.lit(None).cast("boolean")).select(*columns).toArrow())
-    views = [[text_rows(t["text"].combine_chunks()), listed(t["page"].combine_chunks())] for t in (labelled, others)]
-    return co_train(views[0], labelled["good"].to_numpy().astype(float), views[1])
+    chosen = known.where(draw < LABELLED / max(1, known.count()))
+    rows_of = lambda t: [text_rows(t["text"].combine_chunks()), listed(t["page"].combine_chunks())]
+    labelled = docs.join(chosen, key).orderBy(F.xxhash64(key)).select(F.col(text).alias("text"), page_features().alias("page"), "good").toArrow()
 
+    def judge(views: list[View], turn: int) -> tuple[list[Rows], list[np.ndarray]]:
+        """Scores all documents and draws from those that a view is sure of; labelled ones then go."""
+        judged = with_odds(docs, views, text).where((F.abs("_text") >= SURE) | (F.abs("_page") >= SURE))
+        (judged.select(F.col(key).alias("key"), F.col(text).alias("text"), page_features().alias("page"), "_text", "_page")
+         .orderBy(F.xxhash64(F.lit(turn), "key")).limit(PSEUDO_LABELLED).write.parquet(f"{folder}/{turn}"))
+        drawn = docs.sparkSession.read.parquet(f"{folder}/{turn}").join(known.select(F.col(key).alias("key")), "key", "left_anti").toArrow()
+        return rows_of(drawn), [drawn[c].to_numpy() for c in ("_text", "_page")]
 
-def score_documents(docs: DataFrame, views: list[View], prior: float, text: str = "text") -> DataFrame:
-    """Adds text_score, page_score and their combination score, each the probability of a good document."""
+    return co_train(rows_of(labelled), labelled["good"].to_numpy().astype(float), judge)
+
+
+def with_odds(docs: DataFrame, views: list[View], text: str = "text") -> DataFrame:
+    """Adds _text and _page, each view's log-odds of a good document."""
     ship_by_value()
 
     @F.arrow_udf("double")
@@ -199,11 +213,16 @@ def score_documents(docs: DataFrame, views: list[View], prior: float, text: str
     def by_page(features: pa.Array) -> pa.Array:
         return pa.array(views[1].log_odds(listed(features)))
 
-    odds = docs.withColumns({"_text": by_text(F.col(text)), "_page": by_page(page_features())})
+    return docs.withColumns({"_text": by_text(F.col(text)), "_page": by_page(page_features())})
+
+
+def score_documents(docs: DataFrame, views: list[View], prior: float, text: str = "text") -> DataFrame:
+    """Adds text_score, page_score and their combination score, each the probability of a good document."""
     probability = lambda x: 1 / (1 + F.exp(-x))
-    return odds.withColumns({"text_score": probability(F.col("_text")), "page_score": probability(F.col("_page")),
-                             # Both odds hold the prior, which must count once.
-                             "score": probability(F.col("_text") + F.col("_page") - prior)}).drop("_text", "_page")
+    return with_odds(docs, views, text).withColumns({
+        "text_score": probability(F.col("_text")), "page_score": probability(F.col("_page")),
+        # Both odds hold the prior, which must count once.
+        "score": probability(F.col("_text") + F.col("_page") - prior)}).drop("_text", "_page")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

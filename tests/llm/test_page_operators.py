@@ -3,8 +3,10 @@
 import base64
 import gzip
 import hashlib
+import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyarrow.fs import FileSystem
@@ -178,6 +180,27 @@ def test_quality_of_documents_without_labels(spark, scratch):
     assert got[5000].text_score is not None
 
 
+def test_scores_are_sums_of_weights(spark):
+    """Both views against a plain sum over each document's features, with made-up weights."""
+    rng = np.random.default_rng(4)
+    views = [quality.View(rng.normal(size=1 << quality.FEATURE_BITS), 0.3, 0.8, -0.1) for _ in range(2)]
+    texts = [None, "", "One word", "same same", "x" * 5000, "é 漢字 Aa!"]
+    rows = [(i, t, "en", None if i % 2 else "a", i) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    page = {r.doc_id: r.page for r in docs.select("doc_id", quality.page_features().alias("page")).collect()}
+    for r in quality.score_documents(docs, views, 0.5).collect():
+        own = quality.text_rows(pa.array([r.text], pa.string())).features
+        odds = [0.8 * (0.3 + sum(v.weights[f] for f in features)) - 0.1 for v, features in zip(views, (own, page[r.doc_id]), strict=True)]
+        expected = [1 / (1 + math.exp(-x)) for x in (*odds, sum(odds) - 0.5)]
+        assert [r.text_score, r.page_score, r.score] == pytest.approx(expected)
+
+
+def test_documents_without_any_label_are_as_likely_good_as_not(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", "a", 9)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    labels = spark.createDataFrame([(1, None)], "doc_id bigint, good boolean")
+    assert quality.score_documents(docs, *quality.fit(docs, labels)).first().score == pytest.approx(0.5)
+
+
 # Pipeline
 
 def test_pipeline_keeps_clean_documents(spark, scratch):
