@@ -134,9 +134,11 @@ def cross_portal_offers(spark: SparkSession, folder: str, run_date: str = jobs.R
     folded = F.lower(strip_accents(F.to_json(F.array(*[F.coalesce(p, F.lit("")) for p in parts]))))
     job = F.when(~F.col("_folded").rlike(rf'[\[,]"({SD.lower()})?"[,\]]'), F.col("_folded"))
     offers = jobs.merge_daily(spark, folder, run_date).withColumn("_folded", folded).withColumn("_job", job).drop("_folded")
-    portals = offers.filter(F.col("_job").isNotNull()).groupBy("site_id", "_job").agg(F.collect_set("Plataforma").alias("_portals"))
+    # Offers without a comparable job are many; a key of their own keeps them apart, and it meets no job.
+    offers = offers.withColumn("_key", F.coalesce("_job", F.xxhash64(*KEY_COLUMNS).cast("string")))
+    portals = offers.filter(F.col("_job").isNotNull()).groupBy("site_id", F.col("_job").alias("_key")).agg(F.collect_set("Plataforma").alias("_portals"))
     others = F.array_sort(F.filter("_portals", lambda p: ~p.eqNullSafe(F.col("Plataforma"))))
-    return offers.join(portals, ["site_id", "_job"], "left").select(
+    return offers.join(portals, ["site_id", "_key"], "left").select(
         *SNAPSHOT_COLUMNS, F.coalesce(others, F.array().cast("array<string>")).alias("also_on"))
 
 
