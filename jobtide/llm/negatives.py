@@ -74,7 +74,8 @@ class Node:
         distances = _distances(rows.vectors, points)
         closest = distances.argmin(axis=1)
         own = [np.flatnonzero(closest == i) for i in range(len(points))]
-        own = [at for at in own if len(at)]
+        self.own_point = np.flatnonzero([len(at) for at in own])  # of each child
+        own = [own[i] for i in self.own_point]
         if len(own) < 2:  # equal vectors
             return
         self.points = points
@@ -93,16 +94,13 @@ class Node:
             nearest = np.minimum(nearest, _distances(sample, sample[chosen[-1:]])[:, 0])
         return sample[chosen]
 
-    def reachable(self, vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each child may hold a row whose score lies in each window, and the least distance it may have."""
-        to_points = _distances(vectors, self.points)[:, None, :]
-        least = np.maximum(to_points - self.far, self.near - to_points).max(axis=2)
-        most = (to_points + self.far).min(axis=2)
+    def reaches(self, i: int, to_points: np.ndarray, squares: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether child i may hold a row with a score in each window, by its anchor's squared length and distances to the split points."""
+        least = np.maximum(to_points - self.far[i], self.near[i] - to_points).max(axis=1)
+        most = (to_points + self.far[i]).min(axis=1)
         # |a - b|^2 = |a|^2 + |b|^2 - 2ab. Scores are whole numbers, so half of one covers rounding.
-        squares = (vectors**2).sum(axis=1)[:, None]
-        inner = squares + self.norms[:, 0] - 2 * (high[:, None] + 0.5)
-        outer = squares + self.norms[:, 1] - 2 * (low[:, None] - 0.5)
-        return (np.maximum(least, 0) ** 2 <= outer) & (most**2 >= inner), least
+        inner, outer = squares + self.norms[i, 0] - 2 * (high + 0.5), squares + self.norms[i, 1] - 2 * (low - 0.5)
+        return (np.maximum(least, 0) ** 2 <= outer) & (most**2 >= inner)
 
 
 @dataclass
@@ -126,15 +124,14 @@ class Search:
                 self._compare(node.rows[at : at + ROWS_AT_A_TIME], windows)
             return
         vectors = self.anchors.vectors[self.of[windows]]
-        _, least = node.reachable(vectors, self._least(windows), self.high[windows])
-        first = least.argmin(axis=1)
+        to_points, squares = _distances(vectors, node.points), (vectors**2).sum(axis=1)
+        first = to_points[:, node.own_point].argmin(axis=1)
         for is_first in (True, False):  # what the closest child holds narrows the windows for the others
             for i, child in enumerate(node.children):
                 mine = np.flatnonzero((first == i) == is_first)
+                mine = mine[node.reaches(i, to_points[mine], squares[mine], self._least(windows[mine]), self.high[windows[mine]])]
                 if len(mine):
-                    reach = node.reachable(vectors[mine], self._least(windows[mine]), self.high[windows[mine]])[0][:, i]
-                    if reach.any():
-                        self.visit(child, windows[mine[reach]])
+                    self.visit(child, windows[mine])
 
     def _least(self, windows: np.ndarray) -> np.ndarray:
         """The least score that can still change the k best."""
