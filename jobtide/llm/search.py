@@ -1,10 +1,11 @@
 """Exact top-k search by BM25 over an inverted index with block-max pruning.
 
-Documents are searched in shards. A shard's inverted index cuts its documents into blocks and keeps,
-for each word and block, the most that the word can add to a score there. The sum of these maxima
-bounds all scores in a block, so a query first searches the blocks of the highest bounds and then
-only those where a document can still enter its results. Word weights come from statistics of all
-documents, which makes scores comparable between shards and the merged top k exact.
+The words of all documents are counted once, however many queries follow. Documents are searched in shards. A shard's inverted index
+cuts its documents into blocks and keeps, for each word and block, the most that the word can add to a
+score there. The sum of these maxima bounds all scores in a block. A query visits blocks from the highest bound down, and
+every result raises the score that others must reach; the first block whose bound falls below that score is the pivot where its
+search of the shard ends. Word weights come from statistics of all documents, which makes scores comparable
+between shards and the merged top k exact.
 
 A document's blocks hold neighbours of similar vocabulary and length, which keeps the bounds close.
 """
@@ -23,7 +24,7 @@ from jobtide.udf import ship_by_value
 K = 10
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, BLOCK_DOCUMENTS = 16384, 32
-#: Blocks that are searched before any can be ruled out.
+#: Blocks that are scored together before the score to reach is raised; the next step takes twice as many.
 FIRST_BLOCKS = 8
 #: Queries that are searched for in one pass over the documents.
 QUERIES_PER_PASS = 10_000
@@ -50,20 +51,21 @@ def distinct_words(text: Column) -> Column:
     return of(text)
 
 
-def counted_words(text: Column, vocabulary: np.ndarray) -> Column:
-    """The number of words of a text, and which words of a sorted vocabulary it has, how often."""
+def counted_words(text: Column) -> Column:
+    """The number of words of a text, and hashes of its different words with how often each occurs."""
     ship_by_value()
 
-    @F.arrow_udf("struct<length: bigint, words: array<int>, counts: array<int>>")
+    @F.arrow_udf("struct<length: bigint, words: array<bigint>, counts: array<int>>")
     def of(texts: pa.Array) -> pa.Array:
         column = WordColumn(texts)
         hashes, lengths = _hashes(column), np.diff(column.rows)
-        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        known = np.flatnonzero(vocabulary[at] == hashes)
-        rows = np.repeat(np.arange(len(texts)), lengths)[known]
-        keys, counts = np.unique(rows * len(vocabulary) + at[known], return_counts=True)
-        places = pa.array(np.searchsorted(keys, np.arange(len(texts) + 1) * len(vocabulary)), pa.int32())
-        lists = [pa.ListArray.from_arrays(places, pa.array(x, pa.int32())) for x in (keys % len(vocabulary), counts)]
+        rows = np.repeat(np.arange(len(texts)), lengths)
+        order = np.lexsort((hashes, rows))
+        hashes, rows = hashes[order], rows[order]
+        first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[: len(rows)])
+        counts = np.diff(np.append(first, len(rows)))
+        places = pa.array(np.searchsorted(rows[first], np.arange(len(texts) + 1)), pa.int32())
+        lists = [pa.ListArray.from_arrays(places, pa.array(x)) for x in (hashes[first], counts.astype(np.int32))]
         return pa.StructArray.from_arrays([pa.array(lengths), *lists], ["length", "words", "counts"])
 
     return of(text)
@@ -101,12 +103,21 @@ class Shard:
         entries = _ranges(self.entries[words], self.entries[words + 1] - self.entries[words])
         blocks = self.blocks[entries]
         bounds = np.bincount(blocks, self.most[entries], self.n_blocks) * (1 + 1e-9)
-        # The most promising blocks set a threshold; all blocks that can reach it follow at once.
-        first = np.zeros(self.n_blocks, bool)
-        first[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
-        ids, scores = self._best(entries[first[blocks]], np.zeros(0, np.int64), np.zeros(0), k)
-        reach = ~first & (bounds >= (scores[-1] if len(scores) == k else 0))
-        return self._best(entries[reach[blocks]], ids, scores, k)
+        order = np.argsort(-bounds)
+        rank = np.empty(self.n_blocks, np.int64)
+        rank[order] = np.arange(self.n_blocks)
+        by_rank = np.argsort(rank[blocks], kind="stable")
+        entries, ranks = entries[by_rank], rank[blocks][by_rank]
+        ids, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_BLOCKS
+        while at < self.n_blocks and bounds[order[at]] > 0:
+            if len(scores) == k:
+                if bounds[order[at]] < scores[-1]:
+                    break
+                step = min(step, int(np.searchsorted(-bounds[order[at:]], -scores[-1], side="right")))
+            a, b = np.searchsorted(ranks, [at, at + step])
+            ids, scores = self._best(np.sort(entries[a:b]), ids, scores, k)
+            at, step = at + step, 2 * step
+        return ids, scores
 
     def _best(self, entries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best of the given results and the documents with postings in `entries`."""
@@ -122,19 +133,17 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def _search_pass(docs: DataFrame, queries: pa.Table, folder: str, k: int) -> DataFrame:
-    """The k best documents of every shard for each query (query_id, words)."""
+def _search_pass(counted: DataFrame, holding: DataFrame, n: int, mean_length: float, queries: pa.Table, k: int) -> DataFrame:
+    """The k best documents of every shard for each query (query_id, words). `holding` says how many of the n documents have each word."""
     words = queries["words"].combine_chunks()
     sizes = words.value_lengths().to_numpy(zero_copy_only=False)
     vocabulary, terms = np.unique(words.flatten().to_numpy(), return_inverse=True)
     ends = np.cumsum(sizes)
     ids = queries["query_id"].to_numpy()
-    (docs.withColumn("_w", counted_words(F.col("text"), vocabulary)).select("doc_id", "_w.*").write.parquet(f"{folder}/words"))
-    counted = docs.sparkSession.read.parquet(f"{folder}/words")
-    n, mean_length = counted.agg(F.count("*"), F.avg("length")).first()
-    holding = counted.select(F.explode("words").alias("word")).groupBy("word").count().toArrow()
+    asked = counted.sparkSession.createDataFrame(pa.table({"word": vocabulary}))
+    held = holding.join(asked, "word").toArrow()
     frequency = np.zeros(len(vocabulary))
-    frequency[holding["word"].to_numpy()] = holding["count"].to_numpy()
+    frequency[np.searchsorted(vocabulary, held["word"].to_numpy())] = held["count"].to_numpy()
     weights = np.log(1 + (n - frequency + 0.5) / (frequency + 0.5))
     ship_by_value()
 
@@ -152,9 +161,13 @@ def _search_pass(docs: DataFrame, queries: pa.Table, folder: str, k: int) -> Dat
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in shards(batches):
-            own = [table[c].combine_chunks() for c in ("words", "counts")]
-            shard = Shard(table["doc_id"].to_numpy(), table["length"].to_numpy(), own[0].value_lengths().to_numpy(),
-                          *(x.flatten().to_numpy() for x in own), weights, mean_length)
+            hashes, counts = (table[c].combine_chunks() for c in ("words", "counts"))
+            sizes_of = hashes.value_lengths().to_numpy()
+            hashes = hashes.flatten().to_numpy()
+            at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+            known = vocabulary[at] == hashes
+            owned = np.bincount(np.repeat(np.arange(len(table)), sizes_of)[known], minlength=len(table))
+            shard = Shard(table["doc_id"].to_numpy(), table["length"].to_numpy(), owned, at[known], counts.flatten().to_numpy()[known], weights, mean_length)
             for query_id, a, b in zip(ids, ends - sizes, ends, strict=True):
                 found, scores = shard.search(terms[a:b], k)
                 if len(found):
@@ -168,16 +181,21 @@ def search(docs: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
 
     `docs` has doc_id and text, `queries` query_id and text. Each different word of a query counts
     once. Equal scores rank by doc_id. A query without words, or whose words no document has, has
-    no rows; queries beyond QUERIES_PER_PASS take further passes over the documents.
+    no rows; queries beyond QUERIES_PER_PASS take further passes over the counted words.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "search")
     queries.select("query_id", distinct_words(F.col("text")).alias("words")).where(F.size("words") > 0).write.parquet(f"{folder}/queries")
     asked = spark.read.parquet(f"{folder}/queries")
     passes = -(-asked.count() // QUERIES_PER_PASS)
+    if passes:
+        docs.withColumn("_w", counted_words(F.col("text"))).select("doc_id", "_w.*").write.parquet(f"{folder}/words")
+        counted = spark.read.parquet(f"{folder}/words")
+        counted.select(F.explode("words").alias("word")).groupBy("word").count().write.parquet(f"{folder}/holding")
+        statistics = spark.read.parquet(f"{folder}/holding"), *counted.agg(F.count("*"), F.avg("length")).first()
     for i in range(passes):
         own = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == i).toArrow()
         if len(own):
-            _search_pass(docs, own, f"{folder}/{i}", k).write.mode("append").parquet(f"{folder}/found")
+            _search_pass(counted, *statistics, own, k).write.mode("append").parquet(f"{folder}/found")
     found = (spark.read.schema("query_id bigint, doc_id bigint, score double").parquet(f"{folder}/found") if passes
              else spark.createDataFrame([], "query_id bigint, doc_id bigint, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))

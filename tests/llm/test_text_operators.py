@@ -324,6 +324,6 @@ def test_search_equals_plain_scores(spark, texts, monkeypatch):
             got.setdefault(r.query_id, []).append((r.doc_id, r.score))
         for q in range(0, n, 5):
             scores = [(sum(weight[w] * d.count(w) * 2.2 / (d.count(w) + 1.2 * (0.25 + 0.75 * len(d) / mean)) for w in set(own[q]) if w in d), i) for i, d in enumerate(own)]
-            want = sorted((-s, i) for s, i in scores if s > 0)[:7]
-            assert [s for _, s in got.get(q, [])] == pytest.approx([-s for s, _ in want])
+            want = sorted((-round(s, 9), i) for s, i in scores if s > 0)[:7]
+            assert [(i, round(s, 9)) for i, s in got.get(q, [])] == [(i, -s) for s, i in want]
     assert search.search(docs, queries.limit(0)).isEmpty()
