@@ -2,8 +2,8 @@
 
 The two see different things: one the words and the shape of the text, the other what is recorded
 about the page (source, language, size). Both learn from labelled documents. In each round they
-then judge all documents, and what one is sure of becomes a pseudo-label for the other, which learns
-from a bounded sample of those. At the end each is calibrated on labelled documents that it didn't learn from, and a document's score combines
+then judge a part of all documents, each of which has its round, and what one is sure of becomes a pseudo-label for the
+other, which learns from a bounded sample of those. At the end each is calibrated on labelled documents that it didn't learn from, and a document's score combines
 the evidence of both.
 
 The classifiers are logistic regressions over hashed features, trained in numpy on bounded samples.
@@ -27,7 +27,7 @@ FEATURE_BITS = 18
 BEGINNING = 5
 #: Labelled documents to learn from, on average at most, and pseudo-labelled ones that are added in a round.
 LABELLED, PSEUDO_LABELLED = 16_000, 4000
-ROUNDS = 2
+ROUNDS = 3
 #: A pseudo-label is given from this probability on.
 CONFIDENT = 0.97
 SURE = float(np.log(CONFIDENT / (1 - CONFIDENT)))
@@ -191,8 +191,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     labelled = docs.join(chosen, key).orderBy(F.xxhash64(key)).select(F.col(text).alias("text"), page_features().alias("page"), "good").toArrow()
 
     def judge(views: list[View], turn: int) -> tuple[list[Rows], list[np.ndarray]]:
-        """Scores all documents and draws from those that a view is sure of; labelled ones then go."""
-        judged = with_odds(docs, views, text).where((F.abs("_text") >= SURE) | (F.abs("_page") >= SURE))
+        """Scores the documents of a round and draws from those that a view is sure of; labelled ones then go."""
+        own = docs.where(F.pmod(F.xxhash64(F.lit("round"), F.col(key)), F.lit(ROUNDS)) == turn)
+        judged = with_odds(own, views, text).where((F.abs("_text") >= SURE) | (F.abs("_page") >= SURE))
         (judged.select(F.col(key).alias("key"), F.col(text).alias("text"), page_features().alias("page"), "_text", "_page")
          .orderBy(F.xxhash64(F.lit(turn), "key")).limit(PSEUDO_LABELLED).write.parquet(f"{folder}/{turn}"))
         drawn = docs.sparkSession.read.parquet(f"{folder}/{turn}").join(known.select(F.col(key).alias("key")), "key", "left_anti").toArrow()
