@@ -60,6 +60,12 @@ def text_rows(texts: pa.Array) -> Rows:
     return Rows(np.concatenate([p.features for p in parts]), np.concatenate([[0], np.cumsum(sizes)]))
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order. Sorting is faster here than the hash table of np.unique."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+
+
 def _text_rows(texts: pa.Array) -> Rows:
     """The distinct words and word beginnings of each text, and its shares of capitals, signs and distinct words, in steps."""
     data, offsets = utf8(texts)
@@ -67,7 +73,7 @@ def _text_rows(texts: pa.Array) -> Rows:
     n_words, n = np.diff(column.rows), len(column.starts)
     rows = np.repeat(np.arange(len(texts)), n_words).astype(np.uint64) << np.uint64(FEATURE_BITS)
     shift = np.uint64(64 - FEATURE_BITS)
-    keys = [np.unique(np.concatenate([rows[at : at + WORDS_PER_BLOCK] | column.hashes(at, min(n, at + WORDS_PER_BLOCK), size) >> shift
+    keys = [_distinct(np.concatenate([rows[at : at + WORDS_PER_BLOCK] | column.hashes(at, min(n, at + WORDS_PER_BLOCK), size) >> shift
                                       for at in range(0, n, WORDS_PER_BLOCK)] or [rows])) for size in (None, BEGINNING)]
     distinct = np.bincount((keys[0] >> np.uint64(FEATURE_BITS)).astype(np.int64), minlength=len(texts))
 
@@ -81,7 +87,7 @@ def _text_rows(texts: pa.Array) -> Rows:
     for k, values in enumerate(shapes):
         steps = np.minimum(31, (np.sqrt(values) * 32).astype(np.uint64)) + np.uint64(32 * k)
         keys.append(np.arange(len(texts), dtype=np.uint64) << np.uint64(FEATURE_BITS) | steps)
-    keys = np.unique(np.concatenate(keys))
+    keys = _distinct(np.concatenate(keys))
     owner = (keys >> np.uint64(FEATURE_BITS)).astype(np.int64)
     return Rows((keys & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int32), np.searchsorted(owner, np.arange(len(texts) + 1)))
 
@@ -214,7 +220,8 @@ def with_odds(docs: DataFrame, views: list[View], text: str = "text") -> DataFra
     def by_page(features: pa.Array) -> pa.Array:
         return pa.array(views[1].log_odds(listed(features)))
 
-    return docs.withColumns({"_text": by_text(F.col(text)), "_page": by_page(page_features())})
+    # Else a filter on the odds would have Spark compute them twice.
+    return docs.withColumns({"_text": by_text.asNondeterministic()(F.col(text)), "_page": by_page.asNondeterministic()(page_features())})
 
 
 def score_documents(docs: DataFrame, views: list[View], prior: float, text: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -286,6 +287,12 @@ def test_encoding_query(spark, scratch, texts):
 
 # Sharding
 
+def test_sizes_and_checksums_are_those_of_the_bytes(spark, scratch, texts):
+    write(documents(spark, texts), scratch, "documents")
+    got = {r.doc_id: (r.size, r.text_crc32) for r in sharding.shard_documents(spark, scratch).collect()}
+    assert got == {i: (len(data) + 1, zlib.crc32(data)) for i, t in enumerate(texts) for data in [(t or "").encode()]}
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark, scratch, texts, monkeypatch):
     monkeypatch.setattr(sharding, "ROWS_PER_BLOCK", 500)
     write(documents(spark, texts).crossJoin(spark.range(40).withColumnRenamed("id", "n")).selectExpr("doc_id * 40 + n as doc_id", "text"), scratch, "documents")
@@ -304,6 +311,22 @@ def test_weights_share_out_the_keys(spark):
     assert set(counts) == {0, 2} and 2.7 < counts[2] / counts[0] < 3.3
 
 
+def test_the_folded_network_equals_the_plain_one():
+    rng = np.random.default_rng(5)
+    n = language.FILTERS * len(language.WIDTHS)
+    filters = [rng.normal(size=(w, 256, language.FILTERS)).astype(np.float32) for w in language.WIDTHS]
+    net = language.Network(["a", "b", "c"], filters, *(rng.normal(size=shape).astype(np.float32) for shape in (n, (n, 3), 3)))
+    windows = rng.integers(0, 256, (9, language.WINDOW)).astype(np.uint8)
+    windows[3:6, 20:] = 0
+    pooled = []
+    for own in filters:  # the greatest response of every filter, place by place
+        places = range(language.WINDOW - len(own) + 1)
+        pooled.append(np.max([sum(own[j][windows[:, at + j]] for j in range(len(own))) for at in places], axis=0))
+    x = (np.concatenate(pooled, axis=1) + net.bias) @ net.dense + net.dense_bias
+    expected = np.exp(x) / np.exp(x).sum(axis=1, keepdims=True)
+    assert language.Folded(net).probabilities(windows) == pytest.approx(expected, abs=1e-3)
+
+
 # Search
 
 def test_search_equals_plain_scores(spark, texts, monkeypatch):
