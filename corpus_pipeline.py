@@ -1,13 +1,14 @@
 """Cleans a table of documents and encodes it: the stages of a corpus run, in order.
 
 Each stage takes (spark, docs, folder) and returns the rows it keeps. Its result is written as
-Parquet and read again as the next stage's input, so a failure costs one stage at most.
+Parquet and read again as the next stage's input, so a failure costs one stage at most. The result
+before that is removed then.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.llm import decontaminate, language, lines, pieces, simhash
-from jobtide.sources.workspace import new_workspace
+from jobtide.sources.workspace import new_workspace, remove
 
 STAGES = [
     ("language", language.keep_known_languages),
@@ -25,4 +26,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{workspace}/{number}")
         docs = spark.read.parquet(f"{workspace}/{number}")
+        if number:
+            remove(spark, f"{workspace}/{number - 1}")
     return docs

@@ -7,6 +7,11 @@ from jobtide.functions.text import STRIP_CLASS, clean_text, strip_accents
 from jobtide.schema import SD
 
 
+def fold_case(c) -> Column:
+    """Text for comparison: outer white space and case don't matter."""
+    return F.lower(clean_text(c))
+
+
 def fold_text(c) -> Column:
     """Text for comparison: outer white space, accents and case don't matter."""
     return F.lower(strip_accents(clean_text(c)))

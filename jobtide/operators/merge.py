@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobtide.schema import KEY_COLUMNS, OFFER_COLUMNS, RETENTION_DAYS, SNAPSHOT_COLUMNS, VALUE_COLUMNS
 from jobtide.functions.dates import iso_date
 from jobtide.sources.drops import batch_files, drop_files, landing_parts
+from jobtide.sources.workspace import stored
 
 
 def _date(d):
@@ -83,15 +84,17 @@ def merge_daily(drops: DataFrame, run_date, days: int = RETENTION_DAYS) -> DataF
 
     L is each site's latest batch day <= run_date. It comes from the per-landing counts, and so does
     each file's newest Fecha: files with nothing recent enough to keep are left out before their rows
-    are read into the join. The rows meet one table of file facts, then the aggregate. The expiry
+    are read into the join. These facts are stored first, as they also say how old a row may be at most. The rows meet one table of file facts, then the aggregate. The expiry
     filter runs before it, which is equivalent, since a key whose greatest date is old has only old rows.
     """
     parts = landing_parts(drops)
     files = batch_files(drop_files(drops, parts)).filter(F.col("drop_date") <= _date(run_date))
     batches = parts.join(files, ["drop_path", "landed_at"]).select("drop_path", "landed_at", "site_id", "drop_date", "newest")
     last = batches.groupBy("site_id").agg(F.date_sub(F.max("drop_date"), days).alias("_oldest"))
-    live = batches.join(last, "site_id").filter(F.col("newest") >= F.col("_oldest")).drop("drop_date", "newest")
-    rows = (drops.join(live, ["drop_path", "landed_at", "site_id"])
+    live = stored(batches.join(last, "site_id").filter(F.col("newest") >= F.col("_oldest")).drop("drop_date", "newest"), "live_files")
+    # Good files write dates so that they sort as text. Parquet then skips the row groups in which all are too old.
+    oldest = live.agg(F.min("_oldest").cast("string")).first()[0]
+    rows = (drops.filter(F.col("Fecha") >= F.lit(oldest)).join(live, ["drop_path", "landed_at", "site_id"])
             .select("site_id", iso_date("Fecha").alias("Fecha"), *VALUE_COLUMNS, "_oldest")
             .filter(F.col("Fecha") >= F.col("_oldest")))
     return rows.groupBy(*KEY_COLUMNS).agg(F.max("Fecha").alias("Fecha")).select(*SNAPSHOT_COLUMNS)
@@ -156,7 +159,8 @@ def snapshot_spans(drops: DataFrame, end_date, days: int = RETENTION_DAYS) -> Da
     steps = steps.withColumn(
         "hi", F.least(F.coalesce(F.date_sub("next_b", 1), end), F.date_add("M", days), end))
     steps = steps.filter(F.col("hi") >= F.col("drop_date"))
-    out = (steps.join(next_batch_days(batch_parts(drops, end), end), ["site_id", "hi"], "left")
+    # Stored first, the calendar is known to be small, so a site's many steps needn't meet in one task.
+    out = (steps.join(stored(next_batch_days(batch_parts(drops, end), end), "calendar"), ["site_id", "hi"], "left")
            .withColumn("valid_to", F.coalesce(F.date_sub("next_batch", 1), end))
            .select(*KEY_COLUMNS, F.col("M").alias("Fecha"), F.col("drop_date").alias("valid_from"), "valid_to"))
     return out.select(*SNAPSHOT_COLUMNS, "valid_from", "valid_to")

@@ -7,7 +7,8 @@ folded: once per distinct text where that is much less than once per row.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.offers import company_name, fold_text, fold_words, mean_pay, pay_amounts, pay_period, requirement_skills
+from jobtide.functions.offers import company_name, fold_case, fold_text, fold_words, mean_pay, pay_amounts, pay_period, requirement_skills
+from jobtide.functions.text import clean_text
 from jobtide.plans import jobs
 from jobtide.plans.reports import with_province
 from jobtide.schema import SD, SNAPSHOT_COLUMNS, VALUE_COLUMNS
@@ -49,7 +50,7 @@ def dashboard_totals(spark: SparkSession, folder: str, run_date: str = jobs.RUN_
     """
     parts = ["platform", "province", "mode"]
     offers = jobs.merge_daily(spark, folder, run_date).select(*VALUE_COLUMNS).distinct()
-    mode = fold_case(F.col("Modalidad"))
+    mode = fold_case("Modalidad")
     counted = (offers.groupBy("Plataforma", "Provincia", "Modalidad", "Empresa").agg(F.count("*").alias("n"))
                .withColumns({"mode": F.when(mode == "", SD.lower()).otherwise(F.coalesce(mode, F.lit(SD.lower()))), "company": company_name("Empresa")}))
     named = with_province(counted, read_table(spark, folder, "provinces")).withColumnRenamed("Plataforma", "platform")
@@ -58,10 +59,6 @@ def dashboard_totals(spark: SparkSession, folder: str, run_date: str = jobs.RUN_
             .select("grouped_by", *parts, "offers", "companies"))
 
 
-def fold_case(c: Column) -> Column:
-    return F.lower(jobs.FN.clean_text(c))
-
-
 def pay_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs that were listed again with another salary: both amounts, periods and dates.
 
@@ -70,7 +67,7 @@ def pay_changes(spark: SparkSession, folder: str) -> DataFrame:
     """
     job = ["site_id", "Plataforma", "Oferta_Empleo", "Empresa", "Localidad"]
     good = skip_bad_drops(read_table(spark, folder, "offer_drops"))
-    named = [F.coalesce(~fold_case(F.col(c)).isin("", SD.lower()), F.lit(False)) for c in ("Oferta_Empleo", "Empresa")]
+    named = [F.coalesce(~fold_case(c).isin("", SD.lower()), F.lit(False)) for c in ("Oferta_Empleo", "Empresa")]
     listed = good.filter(named[0] & named[1]).select(*job, "Fecha", "Salario").distinct()
     amounts = pay_amounts("Salario")
     exact = F.aggregate(F.transform(amounts, lambda a: a.try_cast("decimal(38,16)")), F.lit(0).cast("decimal(38,16)"), lambda a, b: (a + b).cast("decimal(38,16)"))
@@ -183,7 +180,7 @@ def repair_provinces(places: DataFrame, provinces: DataFrame) -> DataFrame:
     known = given.join(by_name, "_key", "left")
     towns = (known.filter(F.size("_name") == 1).select(fold_text("Localidad").alias("_town"), F.get("_name", 0).alias("name"))
              .groupBy("_town").agg(F.collect_set("name").alias("_names")))
-    torn = fold_text(F.concat(jobs.FN.clean_text("Localidad"), F.lit("-"), jobs.FN.clean_text("Provincia")))
+    torn = fold_text(F.concat(clean_text("Localidad"), F.lit("-"), clean_text("Provincia")))
     matched = (known.join(by_end, "_key", "left").join(by_typo, "_key", "left").withColumn("_torn", F.when(F.col("_key").isNotNull(), torn))
                .join(towns.select(F.col("_town").alias("_key"), F.col("_names").alias("_as_town")), "_key", "left")
                .join(towns.select(F.col("_town").alias("_torn"), F.col("_names").alias("_as_torn")), "_torn", "left"))

@@ -3,10 +3,11 @@ file, a rerun that replaces a file, a bad file and an offer repeated across days
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobtide.operators import merge
-from jobtide.plans import daily
+from jobtide.plans import daily, jobs
 from jobtide.schema import SNAPSHOT_COLUMNS, TABLE_SCHEMAS
 from jobtide.sources import store
 from jobtide.sources.drops import skip_bad_drops
@@ -115,3 +116,15 @@ def test_metrics_of_one_day_equal_history(spark):
                       for r in hist.filter(F.col("run_date") == F.lit(day).cast("date")).collect())
         got = sorted(tuple(r) for r in merge.merge_metrics(drops(spark), day).collect())
         assert got == want, day
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_latest_by_title_is_one_whole_row_of_the_last_day(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    latest = jobs.dedup_latest_by_title(spark, folder)
+    given = {}
+    for r in jobs.skip_bad_drops(spark, folder).select(*latest.columns).collect():
+        given.setdefault(tuple(r)[:4], []).append(tuple(r))
+    got = [tuple(r) for r in latest.collect()]
+    assert len(got) == len(given) and {r[:4] for r in got} == set(given)
+    assert all(r in given[r[:4]] and r[4] == max(other[4] for other in given[r[:4]]) for r in got)
