@@ -2,10 +2,9 @@
 
 The words of all documents are counted once, however many queries follow. Documents are searched in shards. A shard's inverted index
 cuts its documents into blocks and keeps, for each word and block, the most that the word can add to a
-score there. The sum of these maxima bounds all scores in a block. A query visits blocks from the highest bound down, and
-every result raises the score that others must reach; the first block whose bound falls below that score is the pivot where its
-search of the shard ends. Word weights come from statistics of all documents, which makes scores comparable
-between shards and the merged top k exact.
+score there. The sum of these maxima bounds all scores in a block, so a query first searches the blocks of the highest bounds
+and then only those where a document can still enter its results. Word weights come from statistics of all
+documents, which makes scores comparable between shards and the merged top k exact.
 
 A document's blocks hold neighbours of similar vocabulary and length, which keeps the bounds close.
 """
@@ -24,7 +23,7 @@ from jobtide.udf import ship_by_value
 K = 10
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, BLOCK_DOCUMENTS = 16384, 32
-#: Blocks that are scored together before the score to reach is raised; the next step takes twice as many.
+#: Blocks that are searched before any can be ruled out.
 FIRST_BLOCKS = 8
 #: Queries that are searched for in one pass over the documents.
 QUERIES_PER_PASS = 10_000
@@ -103,21 +102,12 @@ class Shard:
         entries = _ranges(self.entries[words], self.entries[words + 1] - self.entries[words])
         blocks = self.blocks[entries]
         bounds = np.bincount(blocks, self.most[entries], self.n_blocks) * (1 + 1e-9)
-        order = np.argsort(-bounds)
-        rank = np.empty(self.n_blocks, np.int64)
-        rank[order] = np.arange(self.n_blocks)
-        by_rank = np.argsort(rank[blocks], kind="stable")
-        entries, ranks = entries[by_rank], rank[blocks][by_rank]
-        ids, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_BLOCKS
-        while at < self.n_blocks and bounds[order[at]] > 0:
-            if len(scores) == k:
-                if bounds[order[at]] < scores[-1]:
-                    break
-                step = min(step, int(np.searchsorted(-bounds[order[at:]], -scores[-1], side="right")))
-            a, b = np.searchsorted(ranks, [at, at + step])
-            ids, scores = self._best(np.sort(entries[a:b]), ids, scores, k)
-            at, step = at + step, 2 * step
-        return ids, scores
+        # The most promising blocks set a threshold; all blocks that can reach it follow at once.
+        first = np.zeros(self.n_blocks, bool)
+        first[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
+        ids, scores = self._best(entries[first[blocks]], np.zeros(0, np.int64), np.zeros(0), k)
+        reach = ~first & (bounds >= (scores[-1] if len(scores) == k else 0))
+        return self._best(entries[reach[blocks]], ids, scores, k)
 
     def _best(self, entries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best of the given results and the documents with postings in `entries`."""
