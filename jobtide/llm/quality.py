@@ -200,10 +200,12 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         """Scores the documents of a round and draws from those that a view is sure of; labelled ones then go."""
         own = docs.where(F.pmod(F.xxhash64(F.lit("round"), F.col(key)), F.lit(ROUNDS)) == turn)
         judged = with_odds(own, views, text).where((F.abs("_text") >= SURE) | (F.abs("_page") >= SURE))
-        (judged.select(F.col(key).alias("key"), F.col(text).alias("text"), page_features().alias("page"), "_text", "_page")
-         .orderBy(F.xxhash64(F.lit(turn), "key")).limit(PSEUDO_LABELLED).write.parquet(f"{folder}/{turn}"))
-        drawn = docs.sparkSession.read.parquet(f"{folder}/{turn}").join(known.select(F.col(key).alias("key")), "key", "left_anti").toArrow()
-        return rows_of(drawn), [drawn[c].to_numpy() for c in ("_text", "_page")]
+        # Only keys and odds compete for a place; the texts of those drawn are read anew.
+        (judged.select(F.col(key).alias("_key"), "_text", "_page").orderBy(F.xxhash64(F.lit(turn), "_key")).limit(PSEUDO_LABELLED)
+         .write.parquet(f"{folder}/{turn}"))
+        drawn = docs.sparkSession.read.parquet(f"{folder}/{turn}").join(known.select(F.col(key).alias("_key")), "_key", "left_anti")
+        rows = docs.join(F.broadcast(drawn), F.col(key) == F.col("_key")).select(F.col(text).alias("text"), page_features().alias("page"), "_text", "_page").toArrow()
+        return rows_of(rows), [rows[c].to_numpy() for c in ("_text", "_page")]
 
     return co_train(rows_of(labelled), labelled["good"].to_numpy().astype(float), judge)
 
