@@ -23,6 +23,8 @@ from jobtide.udf import ship_by_value
 K = 10
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, BLOCK_DOCUMENTS = 16384, 32
+#: Documents whose words are looked up at a time.
+SLICE_DOCUMENTS = 2048
 #: Blocks that are searched before any can be ruled out.
 FIRST_BLOCKS = 8
 #: Queries that are searched for in one pass over the documents.
@@ -137,27 +139,29 @@ def _search_pass(counted: DataFrame, holding: DataFrame, n: int, mean_length: fl
     weights = np.log(1 + (n - frequency + 0.5) / (frequency + 0.5))
     ship_by_value()
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def asked_words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Ids and lengths of documents, and how many, which and how often they have words that a query asks for."""
+        hashes, counts = batch.column("words"), batch.column("counts").flatten().to_numpy()
+        rows = np.repeat(np.arange(len(batch), dtype=np.int32), hashes.value_lengths().to_numpy())
+        hashes = hashes.flatten().to_numpy()
+        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1).astype(np.int32)
+        known = np.flatnonzero(vocabulary[at] == hashes)
+        return batch.column("doc_id").to_numpy(), batch.column("length").to_numpy(), np.bincount(rows[known], minlength=len(batch)), at[known], counts[known]
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
         held, n_held = [], 0
         for batch in batches:
-            for at in range(0, len(batch), SHARD_DOCUMENTS):
-                held.append(batch.slice(at, SHARD_DOCUMENTS))
-                n_held += len(held[-1])
+            for at in range(0, len(batch), SLICE_DOCUMENTS):
+                held.append(asked_words(batch.slice(at, SLICE_DOCUMENTS)))
+                n_held += len(held[-1][0])
                 if n_held >= SHARD_DOCUMENTS:
-                    yield pa.Table.from_batches(held)
+                    yield Shard(*map(np.concatenate, zip(*held, strict=True)), weights, mean_length)
                     held, n_held = [], 0
         if held:
-            yield pa.Table.from_batches(held)
+            yield Shard(*map(np.concatenate, zip(*held, strict=True)), weights, mean_length)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in shards(batches):
-            hashes, counts = (table[c].combine_chunks() for c in ("words", "counts"))
-            sizes_of = hashes.value_lengths().to_numpy()
-            hashes = hashes.flatten().to_numpy()
-            at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-            known = vocabulary[at] == hashes
-            owned = np.bincount(np.repeat(np.arange(len(table)), sizes_of)[known], minlength=len(table))
-            shard = Shard(table["doc_id"].to_numpy(), table["length"].to_numpy(), owned, at[known], counts.flatten().to_numpy()[known], weights, mean_length)
+        for shard in shards(batches):
             for query_id, a, b in zip(ids, ends - sizes, ends, strict=True):
                 found, scores = shard.search(terms[a:b], k)
                 if len(found):
