@@ -13,7 +13,7 @@ from jobtide.sources import store
 from jobtide.sources.drops import current_rows, drop_date_of, file_name, skip_bad_drops
 from jobtide.sources.pages import read_pages
 from jobtide.sources.tables import read_table
-from jobtide.sources.workspace import new_workspace
+from jobtide.sources.workspace import new_workspace, stored
 
 
 def snapshot_changes(spark: SparkSession, folder: str, start: str = jobs.SPAN_START, run_date: str = jobs.RUN_DATE) -> DataFrame:
@@ -135,7 +135,8 @@ def cross_portal_offers(spark: SparkSession, folder: str, run_date: str = jobs.R
     job = F.when(~F.col("_folded").rlike(rf'[\[,]"({SD.lower()})?"[,\]]'), F.col("_folded"))
     offers = jobs.merge_daily(spark, folder, run_date).withColumn("_folded", folded).withColumn("_job", job).drop("_folded")
     # Offers without a comparable job are many; a key of their own keeps them apart, and it meets no job.
-    offers = offers.withColumn("_key", F.coalesce("_job", F.xxhash64(*KEY_COLUMNS).cast("string")))
+    # Stored, as both sides of the join need them.
+    offers = stored(offers.withColumn("_key", F.coalesce("_job", F.xxhash64(*KEY_COLUMNS).cast("string"))), "jobs")
     portals = offers.filter(F.col("_job").isNotNull()).groupBy("site_id", F.col("_job").alias("_key")).agg(F.collect_set("Plataforma").alias("_portals"))
     others = F.array_sort(F.filter("_portals", lambda p: ~p.eqNullSafe(F.col("Plataforma"))))
     return offers.join(portals, ["site_id", "_key"], "left").select(
