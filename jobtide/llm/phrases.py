@@ -216,7 +216,7 @@ def _count(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
 _FOUND_NAMES = [c.split()[0] for c in _FOUND.split(", ")]
 
 
-def _survey(texts: DataFrame) -> tuple[int, np.ndarray]:
+def _sample_pairs(texts: DataFrame) -> tuple[int, np.ndarray]:
     """About how many bytes all texts have, and the pairs that begin a large share of the suffixes, both by a sample."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,7 +243,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_c
     ship_by_value()
     folder = new_workspace(docs.sparkSession, "phrases")
     texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    n_bytes, hot = _survey(texts)
+    n_bytes, hot = _sample_pairs(texts)
     n_buckets = 1 + n_bytes // BYTES_PER_BUCKET
     (texts.mapInArrow(lambda batches: _blocks(batches, n_buckets, hot), _BLOCK)
      .repartitionById(n_buckets, "bucket").sortWithinPartitions("bucket", "lang", "kind")
