@@ -258,14 +258,18 @@ def snapshot_backfill(spark: SparkSession, folder: str, start: str = SPAN_START,
     last_done = done.agg(F.max("run_date")).first()[0]
     first = start if last_done is None or last_done < start else last_done + dt.timedelta(days=1)
     if first <= end:
-        # Rebalancing by day keeps a day's files few and splits only days that are large.
-        hist = merge.snapshot_history(read_table(spark, folder, "offer_drops"), first, end).hint("rebalance", "run_date")
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        hist = merge.snapshot_history(read_table(spark, folder, "offer_drops"), first, end)
+        # An offer becomes a row for each of its days only as it is written. With a file open for every day,
+        # a task neither sorts nor moves these rows.
+        settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic", "spark.sql.maxConcurrentOutputFileWriters": str((end - first).days + 1)}
+        previous = {key: spark.conf.get(key) for key in settings}
         try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             hist.write.mode("overwrite").partitionBy("run_date").parquet(f"{ws}/history")
         finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            for key, value in previous.items():
+                spark.conf.set(key, value)
         days_written = spark.range(1).select(
             F.explode(F.sequence(F.lit(first), F.lit(end), F.expr("interval 1 day"))).alias("run_date"))
         store.append_ledger(days_written.select(F.lit(None).cast("long").alias("site_id"),

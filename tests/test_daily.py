@@ -12,7 +12,7 @@ from jobtide.operators import cards as C
 from jobtide.operators import html as H
 from jobtide.operators import merge
 from jobtide.plans import daily
-from jobtide.schema import SNAPSHOT_SCHEMA, TABLE_SCHEMAS
+from jobtide.schema import SNAPSHOT_SCHEMA, TABLE_SCHEMAS, VALUE_COLUMNS
 from jobtide.sources import drop_files, store
 from jobtide.streaming import scrape
 
@@ -215,3 +215,15 @@ def test_date_is_inherited_only_with_a_date_block(spark):
 def test_odd_markup_keeps_the_page():
     page = H.parse("<p>a < b<!-- x --> c </p><![foo]><p>d</p><![endif]-->")
     assert [H.text(p) for p in H.find_all(page, H.Match("p"))] == ["a < bc", "d"]
+
+
+def test_a_dated_history_is_written_where_its_rows_are(spark, scratch, monkeypatch):
+    """A history has many rows for each offer; they go to the files of their days without being moved."""
+    spark.createDataFrame([], TABLE_SCHEMAS["offer_drops"]).write.parquet(f"{scratch}/offer_drops.parquet")
+    day = F.date_add(F.lit(dt.date(2026, 1, 5)), (F.col("id") % 3).cast("int"))
+    rows = spark.range(0, 60, 1, 2).select(day.alias("run_date"), F.col("id").alias("site_id"), day.alias("Fecha"), *[F.lit("x").alias(c) for c in VALUE_COLUMNS])
+    monkeypatch.setattr(merge, "snapshot_history", lambda *_: rows)
+    history = daily.snapshot_backfill(spark, scratch, "2026-01-05", "2026-01-07", f"{scratch}/store")
+    assert sorted((r.run_date.day, r.site_id) for r in history.collect()) == sorted((5 + i % 3, i) for i in range(60))
+    files = history.select("run_date", F.input_file_name().alias("file")).distinct().groupBy("run_date").count().collect()
+    assert [r["count"] for r in files] == [2, 2, 2]  # one of each task
