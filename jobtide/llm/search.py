@@ -1,9 +1,9 @@
 """Exact top-k search by BM25 over an inverted index with block-max pruning.
 
-Documents are searched in shards. A shard's inverted index cuts its documents into blocks and keeps,
-for each word and block, the most that the word can add to a score there. The sum of these maxima
-bounds all scores in a block, so a query first searches the blocks of the highest bounds and then
-only those where a document can still enter its results. Word weights come from statistics of all
+Documents are searched in shards, whose documents lie in blocks. A shard's inverted index keeps, for each word and
+block, the most that the word can add to a score there. Words that many documents have would make the sum of
+these maxima much too high; for them, a matrix product gives each document's own sum, for many queries at once. Both together bound
+the scores in a block, and only blocks and documents that can still enter the results are scored exactly. Word weights come from statistics of all
 documents, which makes scores comparable between shards and the merged top k exact.
 
 A document's blocks hold neighbours of similar vocabulary and length, which keeps the bounds close.
@@ -23,8 +23,12 @@ from jobtide.udf import ship_by_value
 K = 10
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, BLOCK_DOCUMENTS = 16384, 32
-#: Blocks that are searched before any can be ruled out.
-FIRST_BLOCKS = 8
+#: A word is common if this share of a shard's documents has it; only the most common ones count as such.
+COMMON, COMMON_WORDS = 1 / 16, 512
+#: Queries whose common words are looked up together.
+QUERIES_AT_ONCE = 128
+#: Sums in single precision are off by less than this share.
+ROUNDING = 1e-3
 #: Queries that are searched for in one pass over the documents.
 QUERIES_PER_PASS = 10_000
 
@@ -70,52 +74,97 @@ def counted_words(text: Column, vocabulary: np.ndarray) -> Column:
 
 
 class Shard:
-    """The inverted index of some documents: postings by word, then block, then document."""
+    """The index of some documents, in blocks of neighbours.
+
+    Of each common word, it has what the word adds to the score of every document. Of the others, it has the blocks that hold
+    the word, with the most that it adds there. Each document's own words give exact scores.
+    """
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray,
                  weights: np.ndarray, mean_length: float):
         rows = np.repeat(np.arange(len(ids)), sizes)
         # Neighbours share their most frequent word, which tells languages apart, and are of similar length.
         top = np.full(len(ids), -1)
-        by_count = np.lexsort((words, counts, rows))
-        last = np.cumsum(sizes) - 1
-        top[sizes > 0] = words[by_count[last[sizes > 0]]]
+        if len(words):
+            first = (np.cumsum(sizes) - sizes)[sizes > 0]
+            top[sizes > 0] = np.maximum.reduceat(counts.astype(np.int64) * len(weights) + words, first) % len(weights)
         order = np.lexsort((ids, lengths, top))
         place = np.empty(len(ids), np.int64)
         place[order] = np.arange(len(ids))
         self.ids = ids[order]
-        impact = weights[words] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / mean_length))
-        by_word = np.lexsort((place[rows], words))
-        self.places, self.impacts, words = place[rows][by_word], impact[by_word], words[by_word]
-        # One entry per word and block: where its postings start, and their greatest impact.
-        blocks = self.places // BLOCK_DOCUMENTS
-        self.starts = np.flatnonzero(np.diff(words, prepend=-1) | np.diff(blocks, prepend=-1))
-        self.sizes = np.diff(np.append(self.starts, len(words)))
-        self.blocks = blocks[self.starts]
-        self.most = np.maximum.reduceat(self.impacts, self.starts) if len(words) else self.impacts
-        self.entries = np.searchsorted(words[self.starts], np.arange(len(weights) + 1))
         self.n_blocks = -(-len(ids) // BLOCK_DOCUMENTS)
+        impact = weights[words] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / mean_length))
 
-    def search(self, words: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the k best documents; of equal scores, the smallest ids. Scores are above 0."""
+        # The words of a document, in order, and what they add.
+        by_place = _ranges((np.cumsum(sizes) - sizes)[order], sizes[order])
+        self.words, self.impacts, self.sizes = words[by_place], impact[by_place], sizes[order]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+        holding = np.bincount(words, minlength=len(weights))
+        common = np.flatnonzero(holding >= max(1, COMMON * len(ids)))
+        common = common[np.argsort(-holding[common], kind="stable")[:COMMON_WORDS]]
+        self.column = np.full(len(weights), -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        column = self.column[words]
+        self.common = np.zeros((len(common), self.n_blocks * BLOCK_DOCUMENTS), np.float32)
+        self.common[column[column >= 0], place[rows[column >= 0]]] = impact[column >= 0]
+
+        # The other words' postings. One entry per word and block says where they start, and their greatest impact.
+        rare = np.flatnonzero(column < 0)
+        keys = words[rare].astype(np.int64) * len(place) + place[rows[rare]]
+        by_word = np.argsort(keys)
+        words, self.places, self.added = keys[by_word] // len(place), (keys[by_word] % len(place)).astype(np.int32), impact[rare][by_word].astype(np.float32)
+        blocks = self.places // BLOCK_DOCUMENTS
+        self.entry_starts = np.flatnonzero(np.diff(words, prepend=-1) | np.diff(blocks, prepend=-1))
+        self.entry_sizes = np.diff(np.append(self.entry_starts, len(words)))
+        self.blocks = blocks[self.entry_starts]
+        self.most = np.maximum.reduceat(self.added, self.entry_starts) if len(words) else self.added
+        self.entries = np.searchsorted(words[self.entry_starts], np.arange(len(weights) + 1))
+
+    def search(self, terms: np.ndarray, sizes: np.ndarray, k: int, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and scores of the k best documents; of equal scores, the smallest ids. Scores are above 0.
+
+        `terms` has the words of all queries, `sizes` their numbers. Documents that score below a query's `least` may be left out.
+        """
+        asked = np.zeros(len(self.column), bool)
+        ends = np.cumsum(sizes)
+        for first in range(0, len(sizes), QUERIES_AT_ONCE):
+            own = slice(first, first + QUERIES_AT_ONCE)
+            n = len(sizes[own])
+            column = self.column[terms[ends[first] - sizes[first]:ends[own][-1]]]
+            holds = np.zeros((n, len(self.common)), np.float32)
+            holds[np.repeat(np.arange(n), sizes[own])[column >= 0], column[column >= 0]] = 1
+            sums = (holds @ self.common).reshape(n, self.n_blocks, BLOCK_DOCUMENTS)
+            for known, most, a, b, at_least in zip(sums, sums.max(2), ends[own] - sizes[own], ends[own], least[own], strict=True):
+                words = terms[a:b]
+                asked[words] = True
+                yield self._search(words, asked, known, most, k, at_least)
+                asked[words] = False
+
+    def _search(self, words: np.ndarray, asked: np.ndarray, known: np.ndarray, most: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents for a query's words, given what common words add to each document and at most to each block."""
         entries = _ranges(self.entries[words], self.entries[words + 1] - self.entries[words])
         blocks = self.blocks[entries]
-        bounds = np.bincount(blocks, self.most[entries], self.n_blocks) * (1 + 1e-9)
-        # The most promising blocks set a threshold; all blocks that can reach it follow at once.
-        first = np.zeros(self.n_blocks, bool)
-        first[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
-        ids, scores = self._best(entries[first[blocks]], np.zeros(0, np.int64), np.zeros(0), k)
-        reach = ~first & (bounds >= (scores[-1] if len(scores) == k else 0))
-        return self._best(entries[reach[blocks]], ids, scores, k)
-
-    def _best(self, entries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best of the given results and the documents with postings in `entries`."""
-        postings = _ranges(self.starts[entries], self.sizes[entries])
-        sums = np.bincount(self.places[postings], self.impacts[postings])
-        found = np.flatnonzero((sums > 0) & (sums >= (scores[-1] if len(scores) == k else 0)))
-        ids, scores = np.concatenate([ids, self.ids[found]]), np.concatenate([scores, sums[found]])
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best]
+        bounds = (most + np.bincount(blocks, self.most[entries], self.n_blocks)) * (1 + ROUNDING)
+        # k blocks hold a document with at least this score.
+        if self.n_blocks >= k:
+            least = max(least, np.partition(most, -k)[-k] * (1 - ROUNDING))
+        entries = entries[(bounds >= least)[blocks]]
+        postings = _ranges(self.entry_starts[entries], self.entry_sizes[entries])
+        sums = np.bincount(self.places[postings], self.added[postings], known.size) + known.ravel()
+        places = np.flatnonzero((sums > 0) & (sums >= least * (1 - ROUNDING)))
+        if len(places) > k:
+            places = places[sums[places] >= np.partition(sums[places], -k)[-k] * (1 - 2 * ROUNDING)]
+        return self._scored(places, asked, k)
+
+    def _scored(self, places: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best of the documents at `places`, by their exact scores."""
+        postings = _ranges(self.starts[places], self.sizes[places])
+        rows = np.repeat(np.arange(len(places)), self.sizes[places])
+        found = asked[self.words[postings]]
+        scores = np.bincount(rows[found], self.impacts[postings[found]], len(places))
+        best = np.lexsort((self.ids[places], -scores))[:k]
+        return self.ids[places[best]], scores[best]
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -127,7 +176,6 @@ def _search_pass(docs: DataFrame, queries: pa.Table, folder: str, k: int) -> Dat
     words = queries["words"].combine_chunks()
     sizes = words.value_lengths().to_numpy(zero_copy_only=False)
     vocabulary, terms = np.unique(words.flatten().to_numpy(), return_inverse=True)
-    ends = np.cumsum(sizes)
     ids = queries["query_id"].to_numpy()
     (docs.withColumn("_w", counted_words(F.col("text"), vocabulary)).select("doc_id", "_w.*").write.parquet(f"{folder}/words"))
     counted = docs.sparkSession.read.parquet(f"{folder}/words")
@@ -151,14 +199,15 @@ def _search_pass(docs: DataFrame, queries: pa.Table, folder: str, k: int) -> Dat
             yield pa.Table.from_batches(held)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.zeros((len(ids), k))  # the best scores so far, in ascending order
         for table in shards(batches):
             own = [table[c].combine_chunks() for c in ("words", "counts")]
             shard = Shard(table["doc_id"].to_numpy(), table["length"].to_numpy(), own[0].value_lengths().to_numpy(),
                           *(x.flatten().to_numpy() for x in own), weights, mean_length)
-            for query_id, a, b in zip(ids, ends - sizes, ends, strict=True):
-                found, scores = shard.search(terms[a:b], k)
+            for i, (found, scores) in enumerate(shard.search(terms, sizes, k, best[:, 0].copy())):
                 if len(found):
-                    yield pa.RecordBatch.from_arrays([np.full(len(found), query_id), found, scores], schema=_RESULT)
+                    best[i] = np.sort(np.concatenate([best[i], scores]))[-k:]
+                    yield pa.RecordBatch.from_arrays([np.full(len(found), ids[i]), found, scores], schema=_RESULT)
 
     return counted.mapInArrow(search, "query_id bigint, doc_id bigint, score double")
 

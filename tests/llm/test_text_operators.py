@@ -350,3 +350,21 @@ def test_search_equals_plain_scores(spark, texts, monkeypatch):
             want = sorted((-round(s, 9), i) for s, i in scores if s > 0)[:7]
             assert [(i, round(s, 9)) for i, s in got.get(q, [])] == [(i, -s) for s, i in want]
     assert search.search(docs, queries.limit(0)).isEmpty()
+
+
+def test_search_scores_few_documents_exactly(monkeypatch):
+    rng = np.random.default_rng(3)
+    n, vocabulary = 2000, 300
+    held = rng.random((n, vocabulary)) < 1 / (2 + np.arange(vocabulary))
+    rows, words = np.nonzero(held)
+    weights = np.log(1 + (n - held.sum(0) + 0.5) / (held.sum(0) + 0.5))
+    shard = search.Shard(np.arange(n), held.sum(1), held.sum(1), words, np.ones(len(words), int), weights, held.sum(1).mean())
+    scored, plain = [], search.Shard._scored
+    monkeypatch.setattr(search.Shard, "_scored", lambda self, places, *rest: scored.append(len(places)) or plain(self, places, *rest))
+    asked = [np.flatnonzero(held[i]) for i in range(0, n, 40) if held[i].any()]
+    found = list(shard.search(np.concatenate(asked), np.array([len(a) for a in asked]), 5, np.zeros(len(asked))))
+    norm = 2.2 / (1 + 1.2 * (0.25 + 0.75 * held.sum(1) / held.sum(1).mean()))
+    for own, (ids, scores) in zip(asked, found, strict=True):
+        all_scores = (held[:, own] * weights[own]).sum(1) * norm
+        assert np.allclose(scores, np.sort(all_scores)[::-1][:5][:len(scores)]) and np.allclose(scores, all_scores[ids])
+    assert np.median(scored) < n / 20
