@@ -148,6 +148,19 @@ def test_merging_into_buckets_leaves_the_stored_offers_in_place(spark, scratch):
     assert above and not any("Exchange" in line for line in above)
 
 
+def test_large_snapshots_are_kept_in_buckets(spark, scratch, monkeypatch):
+    days = [DAY, DAY + dt.timedelta(days=1)]
+    files = [drop(site, d, [f"{i}-{d.day % 2}" for i in range(9)]) for site in (1, 2) for d in days]
+    run = lambda ws, last: sorted(map(tuple, daily.daily_etl_run(spark, drops(spark, *files), f"{scratch}/{ws}", DAY, last).collect()))
+    count = lambda ws: store.bucket_count(store.newest_version(spark, f"{scratch}/{ws}")[2])
+    plain = run("plain", days[-1])
+    monkeypatch.setattr(daily, "ROWS_PER_BUCKET", 4)
+    run("large", DAY)
+    first = count("large")
+    assert run("large", days[-1]) == plain
+    assert count("plain") is None and first == count("large") == 5
+
+
 @pytest.mark.parametrize("counted", [20_000, 2])
 def test_rows_are_counted_for_every_site(spark, scratch, monkeypatch, counted):
     monkeypatch.setattr(daily, "COUNTED_SITES", counted)
