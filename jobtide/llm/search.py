@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobtide.llm.buffers import slices
 from jobtide.llm.words import WORDS_PER_BLOCK, WordColumn
 from jobtide.sources.workspace import new_workspace
 from jobtide.udf import ship_by_value
@@ -23,6 +24,8 @@ from jobtide.udf import ship_by_value
 K = 10
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, BLOCK_DOCUMENTS = 16384, 32
+#: Words in a shard, each counted once per document. They bound its memory, however long the documents are.
+SHARD_WORDS = 1 << 20
 #: A word is common if this share of a shard's documents has it; only the most common ones count as such.
 COMMON, COMMON_WORDS = 1 / 16, 512
 #: Queries whose common words are looked up together.
@@ -58,8 +61,7 @@ def counted_words(text: Column, vocabulary: np.ndarray) -> Column:
     """The number of words of a text, and which words of a sorted vocabulary it has, how often."""
     ship_by_value()
 
-    @F.arrow_udf("struct<length: bigint, words: array<int>, counts: array<int>>")
-    def of(texts: pa.Array) -> pa.Array:
+    def counted(texts: pa.Array) -> pa.Array:
         column = WordColumn(texts)
         hashes, lengths = _hashes(column), np.diff(column.rows)
         at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
@@ -70,6 +72,11 @@ def counted_words(text: Column, vocabulary: np.ndarray) -> Column:
         lists = [pa.ListArray.from_arrays(places, pa.array(x, pa.int32())) for x in (keys % len(vocabulary), counts)]
         return pa.StructArray.from_arrays([pa.array(lengths), *lists], ["length", "words", "counts"])
 
+    @F.arrow_udf("struct<length: bigint, words: array<int>, counts: array<int>>")
+    def of(texts: pa.Array) -> pa.Array:
+        # Words take many times the memory of their text, so few texts are cut at a time.
+        return pa.concat_arrays([counted(part) for part in slices(texts)] or [counted(texts)])
+
     return of(text)
 
 
@@ -171,6 +178,26 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All documents in parts of at most SHARD_DOCUMENTS with at most SHARD_WORDS words; a document with more makes a part of its own."""
+    held, documents, words = [], 0, 0
+    for batch in batches:
+        ends = np.append(0, np.cumsum(batch["words"].value_lengths().to_numpy(zero_copy_only=False)))
+        first = 0
+        while first < len(batch):
+            last = min(first + SHARD_DOCUMENTS - documents, int(np.searchsorted(ends, ends[first] + SHARD_WORDS - words, side="right")) - 1)
+            last = max(last, first if held else first + 1)
+            if last > first:
+                held.append(batch.slice(first, last - first))
+                documents, words = documents + last - first, words + ends[last] - ends[first]
+            first = last
+            if first < len(batch):
+                yield pa.Table.from_batches(held)
+                held, documents, words = [], 0, 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _search_pass(docs: DataFrame, queries: pa.Table, folder: str, k: int) -> DataFrame:
     """The k best documents of every shard for each query (query_id, words)."""
     words = queries["words"].combine_chunks()
@@ -186,28 +213,18 @@ def _search_pass(docs: DataFrame, queries: pa.Table, folder: str, k: int) -> Dat
     weights = np.log(1 + (n - frequency + 0.5) / (frequency + 0.5))
     ship_by_value()
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        held, n_held = [], 0
-        for batch in batches:
-            for at in range(0, len(batch), SHARD_DOCUMENTS):
-                held.append(batch.slice(at, SHARD_DOCUMENTS))
-                n_held += len(held[-1])
-                if n_held >= SHARD_DOCUMENTS:
-                    yield pa.Table.from_batches(held)
-                    held, n_held = [], 0
-        if held:
-            yield pa.Table.from_batches(held)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.zeros((len(ids), k))  # the best scores so far, in ascending order
         for table in shards(batches):
             own = [table[c].combine_chunks() for c in ("words", "counts")]
             shard = Shard(table["doc_id"].to_numpy(), table["length"].to_numpy(), own[0].value_lengths().to_numpy(),
                           *(x.flatten().to_numpy() for x in own), weights, mean_length)
+            del table, own
             for i, (found, scores) in enumerate(shard.search(terms, sizes, k, best[:, 0].copy())):
                 if len(found):
                     best[i] = np.sort(np.concatenate([best[i], scores]))[-k:]
                     yield pa.RecordBatch.from_arrays([np.full(len(found), ids[i]), found, scores], schema=_RESULT)
+            del shard  # before the next one is built
 
     return counted.mapInArrow(search, "query_id bigint, doc_id bigint, score double")
 

@@ -352,6 +352,16 @@ def test_search_equals_plain_scores(spark, texts, monkeypatch):
     assert search.search(docs, queries.limit(0)).isEmpty()
 
 
+def test_search_bounds_the_words_of_a_shard(monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 6)
+    monkeypatch.setattr(search, "SHARD_WORDS", 10)
+    sizes = [3, 3, 4, 25, 0, 1, 1, 1, 1, 1, 1, 9, 2, 10, 0]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(sizes)), "words": [list(range(n)) for n in sizes]})
+    for step in (1, 4, 15):
+        parts = [t["doc_id"].to_pylist() for t in search.shards(batch.slice(i, step) for i in range(0, len(batch), step))]
+        assert parts == [[0, 1, 2], [3], [4, 5, 6, 7, 8, 9], [10, 11], [12], [13, 14]]
+
+
 def test_search_scores_few_documents_exactly(monkeypatch):
     rng = np.random.default_rng(3)
     n, vocabulary = 2000, 300
