@@ -14,6 +14,7 @@ from jobtide.plans.reports import with_province
 from jobtide.schema import SD, SNAPSHOT_COLUMNS, VALUE_COLUMNS
 from jobtide.sources.drops import skip_bad_drops
 from jobtide.sources.tables import read_table
+from jobtide.sources.workspace import stored
 
 
 def company_hiring(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,20 +88,35 @@ def pay_changes(spark: SparkSession, folder: str) -> DataFrame:
 _NAME = r"[\p{L}\p{Nd}+#]"
 
 
+def _tokens(c) -> Column:
+    return F.regexp_extract_all(fold_words(c), F.lit(f"(?s){_NAME}+|."), F.lit(0))
+
+
+def title_phrases(titles: DataFrame, lengths: DataFrame) -> DataFrame:
+    """(title, phrase): what each title says in as many tokens as any of `lengths`, a single row with that array, and where a skill may stand.
+
+    No phrase begins or ends with white space, as no skill does.
+    """
+    token = lambda i: F.get("_all", i)
+    inside = lambda i: F.coalesce(token(i).rlike(_NAME), F.lit(False))
+    # A token such as '.' may follow or precede a name directly; a name never touches another.
+    free = lambda i, n: (inside(i) | ~inside(i - 1)) & (inside(i + n - 1) | ~inside(i + n)) & (token(i) != " ") & (token(i + n - 1) != " ")
+    of_length = lambda n: F.transform(F.filter(F.sequence(F.lit(0), F.size("_all") - n), lambda i: free(i, n)), lambda i: F.array_join(F.slice("_all", i + 1, n), ""))
+    phrases = F.flatten(F.transform(F.filter("lengths", lambda n: n <= F.size("_all")), of_length))
+    cut = titles.select("title", _tokens("title").alias("_all")).crossJoin(F.broadcast(lengths))
+    return cut.select("title", F.explode(F.array_distinct(phrases)).alias("phrase"))
+
+
 def named_skills(titles: DataFrame, skills: DataFrame) -> DataFrame:
     """(title, skills): the known `skill`s that each `title` names as a whole, whatever its case, accents and white space.
 
-    Titles and skills are cut into tokens. A skill's first token finds the places where it may begin, so titles
-    and skills meet in a join on equal tokens; there the other tokens are compared.
+    Titles and skills are cut into tokens. Every phrase of a title that is as long as some skill is looked up as a whole, so
+    titles and skills meet in a join on equal texts, whose rows stay small however long a title is.
     """
-    tokens = lambda c: F.regexp_extract_all(fold_words(c), F.lit(f"(?s){_NAME}+|."), F.lit(0))
-    known = skills.select("skill", tokens("skill").alias("_own")).withColumn("_first", F.get("_own", 0))
-    places = titles.select("title", tokens("title").alias("_all")).select("title", "_all", F.posexplode("_all").alias("_at", "_first"))
-    same = F.slice("_all", F.col("_at") + 1, F.size("_own")) == F.col("_own")
-    inside = lambda i: F.coalesce(F.get("_all", i).rlike(_NAME), F.lit(False))
-    # A token such as '.' may follow or precede a name directly; a name never touches another.
-    free = (F.get("_own", 0).rlike(_NAME) | ~inside(F.col("_at") - 1)) & (F.element_at("_own", -1).rlike(_NAME) | ~inside(F.col("_at") + F.size("_own")))
-    return places.join(known, "_first").filter(same & free).groupBy("title").agg(F.collect_set("skill").alias("skills"))
+    known = skills.select("skill", _tokens("skill").alias("_own")).filter(F.size("_own") > 0)
+    lengths = known.agg(F.collect_set(F.size("_own")).alias("lengths"))
+    return (title_phrases(titles, lengths).join(known.select("skill", F.array_join("_own", "").alias("phrase")), "phrase")
+            .groupBy("title").agg(F.collect_set("skill").alias("skills")))
 
 
 def known_skills(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +129,8 @@ def skill_tags(spark: SparkSession, folder: str, run_date: str = jobs.RUN_DATE)
     """Live offers with the skills they ask for: those listed as requirements, and known ones that the title names."""
     live = jobs.merge_daily(spark, folder, run_date)
     titles = live.select(F.col("Oferta_Empleo").alias("title")).filter("title is not null").distinct()
-    tags = named_skills(titles, known_skills(spark, folder)).select(F.col("title").alias("Oferta_Empleo"), F.col("skills").alias("_named"))
+    # Stored, the known skills are seen to be few, so titles needn't be shuffled to meet them.
+    tags = named_skills(titles, stored(known_skills(spark, folder), "skills")).select(F.col("title").alias("Oferta_Empleo"), F.col("skills").alias("_named"))
     none = F.array().cast("array<string>")
     skills = F.array_sort(F.array_union(requirement_skills("Requisitos"), F.coalesce("_named", none)))
     return live.join(tags, "Oferta_Empleo", "left").select(*SNAPSHOT_COLUMNS, skills.alias("skills"))

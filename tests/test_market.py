@@ -124,6 +124,13 @@ def test_named_skills(spark):
     assert got == {t: sorted(own) for t in titles if (own := list(plain_named(t, skills)))}
 
 
+def test_title_phrases_are_short_and_never_blank(spark):
+    """A row for every token, with the whole title in it, would make blanks the key of half of all rows."""
+    titles = spark.createDataFrame([("Jefe de  obra .NET/C# " * 50,)], "title string")
+    found = market.title_phrases(titles, spark.createDataFrame([([1, 3],)], "lengths array<int>")).collect()
+    assert sorted(r.phrase for r in found) == ["c#", "c# jefe", "de", "de obra", "jefe", "jefe de", "net", "net/c#", "obra"]
+
+
 def test_skill_tags(spark, folder):
     skills = {r.skill for r in market.known_skills(spark, folder).collect()}
     live = jobs.merge_daily(spark, folder).collect()
