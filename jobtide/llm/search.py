@@ -34,6 +34,8 @@ QUERIES_AT_ONCE = 128
 ROUNDING = 1e-3
 #: Queries that are searched for in one pass over the documents.
 QUERIES_PER_PASS = 10_000
+#: Tasks that search, at most, for each core.
+TASKS_PER_CORE = 2
 
 _RESULT = pa.schema([("query_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())])
 
@@ -199,7 +201,7 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _search_pass(docs: DataFrame, queries: pa.Table, folder: str, k: int) -> DataFrame:
-    """The k best documents of every shard for each query (query_id, words)."""
+    """For each query (query_id, words), the k best documents of every task."""
     words = queries["words"].combine_chunks()
     sizes = words.value_lengths().to_numpy(zero_copy_only=False)
     vocabulary, terms = np.unique(words.flatten().to_numpy(), return_inverse=True)
@@ -214,19 +216,24 @@ def _search_pass(docs: DataFrame, queries: pa.Table, folder: str, k: int) -> Dat
     ship_by_value()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.zeros((len(ids), k))  # the best scores so far, in ascending order
+        # The best documents so far, in descending order; a score of 0 stands for none.
+        best, scores = np.zeros((len(ids), k), np.int64), np.zeros((len(ids), k))
         for table in shards(batches):
             own = [table[c].combine_chunks() for c in ("words", "counts")]
             shard = Shard(table["doc_id"].to_numpy(), table["length"].to_numpy(), own[0].value_lengths().to_numpy(),
                           *(x.flatten().to_numpy() for x in own), weights, mean_length)
             del table, own
-            for i, (found, scores) in enumerate(shard.search(terms, sizes, k, best[:, 0].copy())):
+            for i, (found, added) in enumerate(shard.search(terms, sizes, k, scores[:, -1].copy())):
                 if len(found):
-                    best[i] = np.sort(np.concatenate([best[i], scores]))[-k:]
-                    yield pa.RecordBatch.from_arrays([np.full(len(found), ids[i]), found, scores], schema=_RESULT)
+                    found, added = np.append(best[i], found), np.append(scores[i], added)
+                    first = np.lexsort((found, -added))[:k]
+                    best[i], scores[i] = found[first], added[first]
             del shard  # before the next one is built
+        rows, places = np.nonzero(scores)
+        yield pa.RecordBatch.from_arrays([ids[rows], best[rows, places], scores[rows, places]], schema=_RESULT)
 
-    return counted.mapInArrow(search, "query_id bigint, doc_id bigint, score double")
+    # Each task gives k documents for every query, so their number follows from the cores, not from the documents.
+    return counted.coalesce(TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(search, "query_id bigint, doc_id bigint, score double")
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:

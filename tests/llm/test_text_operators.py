@@ -352,6 +352,18 @@ def test_search_equals_plain_scores(spark, texts, monkeypatch):
     assert search.search(docs, queries.limit(0)).isEmpty()
 
 
+def test_search_tasks_give_only_their_best(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 5)
+    monkeypatch.setattr(search, "TASKS_PER_CORE", 1)
+    docs = spark.range(400).selectExpr("id as doc_id", "concat('river stone ', id % 7) as text")
+    asked = docs.where("doc_id < 3").select(F.col("doc_id").alias("query_id"), search.distinct_words(F.col("text")).alias("words")).toArrow()
+    cores = spark.sparkContext.defaultParallelism
+    rows = search._search_pass(docs.repartition(4 * cores), asked, scratch, 2).collect()
+    assert len(rows) <= 3 * 2 * cores
+    best = {q: sorted((-r.score, r.doc_id) for r in rows if r.query_id == q)[:2] for q in range(3)}
+    assert {q: [i for _, i in found] for q, found in best.items()} == {q: [q, q + 7] for q in range(3)}
+
+
 def test_search_bounds_the_words_of_a_shard(monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCUMENTS", 6)
     monkeypatch.setattr(search, "SHARD_WORDS", 10)
