@@ -149,3 +149,20 @@ def test_files_are_listed_without_opening_them(spark, scratch):
     at = "historico_scraping"
     assert got == [(f"sites/1/{at}/Randstad_2026-03-01.csv", 1, "Randstad", D1, 13), (f"sites/7/{at}/Randstad_copia.csv", 7, "Randstad", None, 1),
                    (f"sites/7/{at}/Tecnoempleo_2026-03-02.csv", 7, "Tecnoempleo", D2, 1)]
+
+
+def test_drops_are_computed_once(spark, scratch):
+    """Also when there are none, which leaves no file and no error for a reader."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(portal):
+        seen.add(1)
+        return portal
+
+    rows = frame(spark, [offer(1, D1, "a"), offer(1, D2, "b")]).coalesce(1)
+    root = f"{scratch}/drops"
+    drop_files.write_drops(rows.limit(0), root)
+    assert drop_files.read_drop_files(spark, root).isEmpty() and drop_files.list_drop_files(spark, root).isEmpty()
+    drop_files.write_drops(rows.filter(counted("Plataforma").isNotNull()), root)
+    assert seen.value == 2 and drop_files.read_drop_files(spark, root).count() == 2
