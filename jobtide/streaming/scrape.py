@@ -33,7 +33,10 @@ OFFER_KEY = ["site_id", "page_no", "card_pos"]
 
 
 def _overwrite_partitions(df: DataFrame, path: str, by) -> None:
+    """Replace the partitions that `df` has rows of. A partition is one file or, if it is large, several,
+    where every task would else write a small file for each partition."""
     spark = df.sparkSession
+    df = df.hint("rebalance", *map(F.col, by))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -86,8 +89,8 @@ def _refresh(spark: SparkSession, ws: str, touched, max_page: int) -> None:
         markers = fetches.select(F.col("platform").alias("portal"), F.col("crawl_date").alias("crawl_day")).distinct()
         rows = (offers.withColumn("portal", F.col("Plataforma")).withColumn("crawl_day", F.col("Fecha"))
                 .unionByName(markers, allowMissingColumns=True))
-        # Each task writes the (portal, day) partitions it holds; dynamic overwrite replaces a
-        # partition with all files this job writes to it, so no day is gathered into one task.
+        # Dynamic overwrite replaces a partition with all files this job writes to it, so a large
+        # day isn't gathered into one task.
         _overwrite_partitions(rows, f"{ws}/offers", ["portal", "crawl_day"])
         written = (spark.read.schema(_offers_schema()).parquet(f"{ws}/offers")
                    .filter(F.col("crawl_day").isin(sorted({d for _, d in touched}))
